@@ -1,0 +1,29 @@
+"""Size checks that guard broadcasts.
+
+A side is broadcast only when its size is bounded: either by construction
+(a day spine over a fixed date range) or by a cheap check that reads at most
+``max_rows + 1`` rows.  Beyond the bound the join stays a shuffle join, where
+adaptive execution may still convert it at run time from measured sizes and
+splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a key or dimension table broadcast without further thought; about
+# 40 MB for rows of a few short strings.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, proof: DataFrame | None = None,
+                         max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when ``proof`` (a frame at least as large, default ``df``) is small."""
+    probe = df if proof is None else proof
+    return F.broadcast(df) if has_at_most(probe, max_rows) else df
