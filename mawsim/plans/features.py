@@ -8,7 +8,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mawsim.functions.columns import date_of_key
 from mawsim.operators import calendar as cal
 from mawsim.operators import demand as dem
 from mawsim.operators import reports
@@ -28,7 +27,12 @@ class DemandPanel:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return reports.daily_demand(self.wh.fact_sales, self.wh.dim_product, tuple(self.keys))
+        """The sparse series, written once to the shared checkpoint folder.
+
+        It is a small aggregate of the fact that every later step reads, so
+        storing it keeps the fact's joins from running again for each step.
+        """
+        return reports.daily_demand(self.wh.fact_sales, self.wh.dim_product, tuple(self.keys)).checkpoint()
 
     @cached_property
     def dense(self) -> DataFrame:
@@ -40,8 +44,8 @@ class DemandPanel:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        bounds = self.wh.fact_sales.agg(date_of_key(F.min("date_key")).alias("lo"),
-                                        date_of_key(F.max("date_key")).alias("hi")).first()
+        # Every fact row has a product, so the series spans the fact's days.
+        bounds = self.daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
         if bounds["lo"] is None:
             return cal.calendar_features(self.spark, self.wh.src.calendar_events, dt.date(2000, 1, 2),
                                          dt.date(2000, 1, 1))
@@ -52,6 +56,11 @@ class DemandPanel:
         frame = dem.feature_frame(self.dense, self.codes, self.calendar, self.keys)
         return assert_no_pii(frame)
 
+    @cached_property
+    def stored_frame(self) -> DataFrame:
+        """The feature frame written to the shared checkpoint folder (cut lineage, reused by several steps)."""
+        return self.frame.checkpoint()
+
 
 def classify_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each calendar event with its kind (or NULL)."""
