@@ -79,8 +79,8 @@ def recurring_events(spark: SparkSession, events: DataFrame, years) -> DataFrame
     return nikah.unionByName(black_friday).join(existing, "event_name", "left_anti")
 
 
-def label_days(spark: SparkSession, events: DataFrame, start, end) -> DataFrame:
-    """One label per day of [start, end]: the covering event of best priority.
+def day_labels(events: DataFrame, start, end) -> DataFrame:
+    """(date, label, level) for the days of [start, end] that some labelling event covers.
 
     Levels: pre-Eid 1, Eid or Ramadan 2, Black Friday 3, wedding season 4;
     other events never label.  Ties go to the narrowest window, then the
@@ -94,8 +94,12 @@ def label_days(spark: SparkSession, events: DataFrame, start, end) -> DataFrame:
     pick = F.struct(*[c.alias(f"_t{i}") for i, c in enumerate(ties)],
                     F.col("event_name").alias("label"), F.col("level").alias("level"))
     best = days.groupBy("date").agg(F.min(pick).alias("_p"))
-    best = best.select("date", F.col("_p.label").alias("label"), F.col("_p.level").alias("level"))
-    return day_spine(spark, start, end).join(F.broadcast(best), "date", "left")
+    return best.select("date", F.col("_p.label").alias("label"), F.col("_p.level").alias("level"))
+
+
+def label_days(spark: SparkSession, events: DataFrame, start, end) -> DataFrame:
+    """One row per day of [start, end] with its label and level (NULL when no event labels it)."""
+    return day_spine(spark, start, end).join(F.broadcast(day_labels(events, start, end)), "date", "left")
 
 
 def _countdown_rows(classified: DataFrame, kind: str, feature: str, lo, hi) -> DataFrame:
