@@ -125,17 +125,31 @@ FROM fact_sales f JOIN dim_date d ON d.date_key = f.date_key
 GROUP BY d.date, d.year, d.month, d.week
 """)
 
+# The mean of per-line revenue per unit is computed exactly: every ratio is
+# scaled by L, the least common multiple of the quantities, so sums stay
+# integers and halves round away from zero without floating-point error.
 SALES_BY_CALENDAR_EVENT_SQL = _with("""
-SELECT e.event_name, e.event_type, d.year,
-       sum(f.revenue) AS total_revenue, sum(f.discount) AS total_discount,
-       sum(f.margin) AS total_margin, count(DISTINCT f.order_id) AS order_count,
-       sum(f.quantity) AS units_sold,
-       round(avg(CASE WHEN f.quantity <> 0 THEN CAST(f.revenue AS DOUBLE) / f.quantity END), 2)
+SELECT event_name, event_type, year, total_revenue, total_discount, total_margin, order_count, units_sold,
+       CAST(CASE WHEN n = 0 THEN NULL
+                 ELSE sign(num) * ((2 * abs(num) + n * l) // (2 * n * l)) END AS DECIMAL(38, 0)) / 100.0
            AS avg_unit_revenue
-FROM fact_sales f
-JOIN dim_calendar_event e ON e.calendar_event_key = f.calendar_event_key
-JOIN dim_date d ON d.date_key = f.date_key
-GROUP BY e.event_name, e.event_type, d.year
+FROM (
+    SELECT e.event_name, e.event_type, d.year,
+           sum(f.revenue) AS total_revenue, sum(f.discount) AS total_discount,
+           sum(f.margin) AS total_margin, count(DISTINCT f.order_id) AS order_count,
+           sum(f.quantity) AS units_sold,
+           count(*) FILTER (WHERE f.quantity <> 0) AS n,
+           any_value(q.l) AS l,
+           sum(CAST(round(f.revenue * 100) AS HUGEINT) * (q.l // nullif(f.quantity, 0)))
+               AS num
+    FROM fact_sales f
+    JOIN dim_calendar_event e ON e.calendar_event_key = f.calendar_event_key
+    JOIN dim_date d ON d.date_key = f.date_key
+    CROSS JOIN (SELECT CAST(coalesce(list_reduce(list(DISTINCT abs(quantity)) FILTER (WHERE quantity <> 0),
+                                                 lambda a, b: lcm(a, b)), 1) AS HUGEINT) AS l
+                FROM fact_sales) q
+    GROUP BY e.event_name, e.event_type, d.year
+)
 """)
 
 TOP_PRODUCTS_SQL = _with("""
