@@ -134,7 +134,7 @@ def revenue_by_event(fact: DataFrame, dim_event: DataFrame) -> DataFrame:
     events = dim_event.select("calendar_event_key", "event_name")
     return (per_key.join(F.broadcast(events), "calendar_event_key", "left")
             .groupBy(F.coalesce(F.col("event_name"), F.lit("Baseline")).alias("event_name"))
-            .agg(F.sum("revenue").alias("revenue"))
+            .agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
             .orderBy(F.col("revenue").desc(), "event_name"))
 
 
