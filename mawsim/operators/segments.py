@@ -37,7 +37,8 @@ def customer_features(fact: DataFrame, today) -> DataFrame:
         "customer_key", "frequency", "monetary", "units", "total_discount", "first_order", "last_order",
         F.greatest(F.datediff(F.lit(today), "last_order"), F.lit(0)).alias("recency_days"),
         F.greatest(F.datediff("last_order", "first_order"), F.lit(0)).alias("tenure_days"),
-        F.bround(F.try_divide(monetary, F.col("frequency").cast("double")), 2).alias("aov"),
+        # Exact decimal quotient, so halves round to even on the true value.
+        F.bround(F.try_divide(F.col("monetary"), F.col("frequency")), 2).cast("double").alias("aov"),
         F.least(F.lit(1.0), F.greatest(F.lit(0.0), rate)).alias("discount_rate"))
 
 

@@ -13,7 +13,7 @@ _CLASSIFIED = f"""classified AS (
     FROM (SELECT *, lower(event_name || ' ' || event_type) AS s FROM calendar_events)
 )"""
 
-_PANEL = """daily AS (
+PANEL_CTES = """daily AS (
     SELECT p.category, d.date, CAST(sum(f.quantity) AS DOUBLE) AS units
     FROM fact_sales f
     JOIN dim_product p ON p.product_key = f.product_key
@@ -115,9 +115,9 @@ _CAL_BODY = """calendar AS (
 
 CALENDAR_FEATURES_SQL = _with(_CLASSIFIED, _CAL_DAYS, _CAL_BODY, body="SELECT * FROM calendar")
 
-DENSE_DAILY_DEMAND_SQL = _with(_PANEL, body="SELECT category, date, units FROM dense")
+DENSE_DAILY_DEMAND_SQL = _with(PANEL_CTES, body="SELECT category, date, units FROM dense")
 
-_LAGS = """lags AS (
+LAG_CTES = """lags AS (
     SELECT category, date,
            lag(units, 7, 0.0) OVER w AS lag_7, lag(units, 14, 0.0) OVER w AS lag_14,
            lag(units, 30, 0.0) OVER w AS lag_30,
@@ -129,18 +129,18 @@ _LAGS = """lags AS (
     WINDOW w AS (PARTITION BY category ORDER BY date)
 )"""
 
-LAG_FEATURES_SQL = _with(_PANEL, _LAGS, body="SELECT category, date, lag_7, lag_14, lag_30 FROM lags")
+LAG_FEATURES_SQL = _with(PANEL_CTES, LAG_CTES, body="SELECT category, date, lag_7, lag_14, lag_30 FROM lags")
 
-ROLLING_FEATURES_SQL = _with(_PANEL, _LAGS, body="SELECT category, date, rolling_7d, rolling_30d FROM lags")
+ROLLING_FEATURES_SQL = _with(PANEL_CTES, LAG_CTES, body="SELECT category, date, rolling_7d, rolling_30d FROM lags")
 
 _CODES = """codes AS (
     SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS category_code
     FROM (SELECT DISTINCT category FROM dense)
 )"""
 
-ENCODE_CATEGORY_SQL = _with(_PANEL, _CODES, body="SELECT * FROM codes")
+ENCODE_CATEGORY_SQL = _with(PANEL_CTES, _CODES, body="SELECT * FROM codes")
 
-FEATURE_FRAME_SQL = _with(_PANEL, _LAGS, _CODES, _CLASSIFIED, _CAL_DAYS, _CAL_BODY, body="""
+FEATURE_FRAME_SQL = _with(PANEL_CTES, LAG_CTES, _CODES, _CLASSIFIED, _CAL_DAYS, _CAL_BODY, body="""
 SELECT l.category, l.date, c.category_code, l.lag_7, l.lag_14, l.lag_30, l.rolling_7d, l.rolling_30d,
        k.days_to_next_eid_fitr, k.days_to_next_eid_adha, k.days_to_ramadan_start, k.days_to_black_friday,
        k.in_ramadan, k.in_pre_eid_window, k.in_nikah_season, k.is_weekend, k.day_of_week, k.month,
@@ -151,7 +151,7 @@ JOIN codes c ON c.category = l.category
 JOIN calendar k ON k.date = l.date
 """)
 
-DEMAND_TREND_SQL = _with(_PANEL, body="""
+DEMAND_TREND_SQL = _with(PANEL_CTES, body="""
 SELECT category,
        CASE WHEN count(*) >= 16 AND coalesce(sum(units) FILTER (WHERE rn > 14), 0) > 0
             THEN round_even(100.0 * (sum(units) FILTER (WHERE rn <= 14)
@@ -163,14 +163,14 @@ WHERE rn <= 28
 GROUP BY category
 """)
 
-RECENT_HISTORY_SQL = _with(_PANEL, body="""
+RECENT_HISTORY_SQL = _with(PANEL_CTES, body="""
 SELECT category, date, units
 FROM (SELECT *, row_number() OVER (PARTITION BY category ORDER BY date DESC) AS rn
       FROM daily WHERE category IS NOT NULL)
 WHERE rn <= 90
 """)
 
-HOLDOUT_SPLIT_SQL = _with(_PANEL, body="""
+HOLDOUT_SPLIT_SQL = _with(PANEL_CTES, body="""
 SELECT category, date,
        CASE WHEN date <= (SELECT max(date) FROM dense) - 30 THEN 'train' ELSE 'validation' END AS split
 FROM dense

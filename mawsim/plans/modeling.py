@@ -188,7 +188,7 @@ def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 30, tod
     if not known:
         raise ValueError("no category has sales history")
     preds = fc.recursive_forecast(model, panel.dense, codes, panel.wh.src.calendar_events, panel.keys,
-                                  horizon, today)
+                                  horizon, today, panel.daily)
     per_key = metrics.filter(F.col("category").isNotNull()).withColumnRenamed("category", panel.keys[0])
     global_row = metrics.filter(F.col("category").isNull()).first()
     banded = fc.prediction_band(preds, per_key, panel.keys, global_row["rmse"] if global_row else None)
