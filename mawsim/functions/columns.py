@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def col_(c: str | Column) -> Column:
@@ -42,31 +41,3 @@ def utc_day(c: str | Column) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(c)) / micros_per_day).cast("int"))
-
-
-def weekday_monday0(c: str | Column) -> Column:
-    """0 = Monday .. 6 = Sunday."""
-    return F.weekday(col_(c))
-
-
-def is_weekend(c: str | Column) -> Column:
-    return F.weekday(col_(c)) >= 5
-
-
-def round_half_even(c: str | Column, places: int) -> Column:
-    """Round a double with halves to even (the rounding of Python's ``round``)."""
-    return F.bround(col_(c).cast("double"), places)
-
-
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Round with halves away from zero (the rounding of SQL ``ROUND``)."""
-    return F.round(col_(c), places)
-
-
-def safe_ratio(num: str | Column, den: str | Column) -> Column:
-    """num / den as a double, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))
-
-
-def dec(c: str | Column, precision: int, scale: int) -> Column:
-    return col_(c).cast(T.DecimalType(precision, scale))

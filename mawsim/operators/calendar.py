@@ -42,14 +42,6 @@ def day_spine(spark: SparkSession, start, end, day_col: str = "date") -> DataFra
     return spark.range(n).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(day_col))
 
 
-def day_spine_between(spark: SparkSession, bounds: DataFrame, lo_col: str, hi_col: str,
-                      day_col: str = "date") -> DataFrame:
-    """Day spine between two dates held in a one-row frame (a broadcast scalar pair)."""
-    row = bounds.select(F.col(lo_col).alias("lo"), F.col(hi_col).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return spark.range(0).select(F.lit(None).cast("date").alias(day_col))
-    return day_spine(spark, row["lo"], row["hi"], day_col)
-
 
 def classify_events(events: DataFrame) -> DataFrame:
     """Adds ``kind`` (ramadan, eid_fitr, eid_adha, nikah, black_friday or NULL) by keyword."""

@@ -176,9 +176,3 @@ def stock_by_category(stg_inventory: DataFrame, stg_products: DataFrame, dim_pro
                  F.sum(F.col("stock_quantity") * F.col("price_eur")).cast("decimal(30,2)")
                  .alias("stock_value_eur"))
             .orderBy(F.col("category").asc_nulls_first()))
-
-
-def with_date(df: DataFrame) -> DataFrame:
-    """Adds ``date`` from ``date_key``."""
-    return df.withColumn("date", date_of_key("date_key"))
-

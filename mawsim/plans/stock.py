@@ -75,15 +75,16 @@ def executive_snapshot(spark: SparkSession, source_dir: str, start=dt.date(2025,
 
 
 def executive_data_overview(spark: SparkSession, source_dir: str, days: int = 90,
-                            lead_time: int = stock.DEFAULT_LEAD_TIME) -> DataFrame:
+                            lead_time: int = stock.DEFAULT_LEAD_TIME, fallback=dt.date(2026, 1, 1)) -> DataFrame:
     """Briefing for the last ``days`` days up to the reporting 'today'.
 
     KPIs and rankings of the window, per-category stock signals, the dormant
     stock summary and upcoming events, checked for personal fields and also
-    serialised as one JSON document.
+    serialised as one JSON document.  'Today' is the day after the last sale
+    (``fallback`` without sales).
     """
     p = DemandPanel(spark, source_dir)
-    today = reports.data_frontier(p.wh.fact_sales, dt.date.today()).first()["today"]
+    today = reports.data_frontier(p.wh.fact_sales, fallback).first()["today"]
     start = today - dt.timedelta(days=days)
     snap = briefing.executive_snapshot(p.wh.fact_sales, p.wh.dim_product, p.wh.dim_channel, start, today)
     signals = _signals(p, lead_time).select(*p.keys, "stock_units", "stock_value", "trend_pct",

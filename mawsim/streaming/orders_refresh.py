@@ -138,3 +138,28 @@ def orders_stream_refresh(spark: SparkSession, source_dir: str, root: str | None
     job = StreamingFact(spark, source_dir, root, buckets)
     job.run(max_files_per_trigger)
     return job.fact()
+
+
+def count_arrivals(spark: SparkSession, source_dir: str, root: str, since: dt.datetime | None = None,
+                   max_files_per_trigger: int | None = None) -> int:
+    """Count order rows that arrived since ``since`` by reading the orders as a stream.
+
+    Each micro-batch appends its count under ``root`` keyed by batch id (a
+    replayed batch rewrites its own row), so the total equals the batch count.
+    """
+    counts = f"{root.rstrip('/')}/counts"
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        rows = batch if since is None else batch.filter(F.col("created_at") >= F.lit(since))
+        out = rows.agg(F.count("*").alias("n")).withColumn("batch", F.lit(batch_id).cast("long"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(counts))
+
+    query = (read_stream(spark, source_dir, "shop_orders", max_files_per_trigger)
+             .writeStream.foreachBatch(record)
+             .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    total = sinks.read_or_empty(spark, counts, T.StructType([T.StructField("n", T.LongType()),
+                                                             T.StructField("batch", T.LongType())]))
+    return int(total.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])

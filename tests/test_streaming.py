@@ -88,3 +88,13 @@ def test_daily_manifest_covers_whole_days(spark, sf_small):
     orders = read_source(spark, sf_small, "shop_orders")
     assert sum(r["count"] for r in rows) == orders.select(F.lower("order_id")).distinct().count()
     assert all(r["count"] == len(r["order_ids"]) and r["order_ids"] == sorted(r["order_ids"]) for r in rows)
+
+
+def test_arrival_count_as_stream_equals_batch(spark, split_sources):
+    from mawsim.plans import refresh
+    from mawsim.streaming.orders_refresh import count_arrivals
+    since = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+    batch = refresh.new_orders_since(spark, split_sources, since).first()["rows_processed"]
+    root = tempfile.mkdtemp(prefix="mawsim-arrivals-")
+    assert count_arrivals(spark, split_sources, root, since, max_files_per_trigger=1) == batch
+    assert count_arrivals(spark, split_sources, root, since, max_files_per_trigger=1) == batch
