@@ -3,9 +3,10 @@
 Plan shape (see ``fact_sales``): the order lines are shuffled once by order_id
 and that partitioning serves de-duplication, the per-order line count and the
 join with their (de-duplicated) order headers.  Existence checks against
-customers and products are semi-joins, broadcast when a bounded check proves
-the key table small and otherwise shuffle joins that adaptive execution splits
-when one customer or product is hot.  The calendar lookup is a broadcast
+customers and products are broadcast when a bounded check proves the key
+table small; otherwise they are shuffle joins (the joined lines move once more,
+by product id) that adaptive execution splits when one customer or product is
+hot.  The calendar lookup is a broadcast
 equi-join on the order day against a per-day table bounded by the date range.
 """
 
@@ -92,7 +93,10 @@ def fact_sales(stg_lines: DataFrame, stg_orders: DataFrame, customer_ids: DataFr
     """
     start, end = _as_date(start), _as_date(end)
     lines = count_lines_per_order(stg_lines)
-    known_products = broadcast_if_bounded(product_ids.select("product_id"), product_proof)
+    # De-duplicated, so the inner join below is an existence check.  Written as
+    # an inner join after the order join (a semi-join would be pushed below it
+    # and cost the lines an extra shuffle when products are too big to broadcast).
+    known_products = broadcast_if_bounded(product_ids.select("product_id").distinct(), product_proof)
     known_customers = broadcast_if_bounded(customer_ids.select("customer_id"), customer_proof)
 
     orders = (stg_orders
@@ -102,7 +106,7 @@ def fact_sales(stg_lines: DataFrame, stg_orders: DataFrame, customer_ids: DataFr
                       "shipping_cost", "acquisition_channel"))
 
     joined = (lines.join(orders, "order_id", "inner")
-              .join(known_products, "product_id", "left_semi"))
+              .join(known_products, "product_id", "inner"))
 
     events = F.broadcast(event_key_by_day(stg_events, start, end))
     with_event = joined.join(events, "order_day", "left")

@@ -95,6 +95,10 @@ class Registry:
     def record(self, row: tuple) -> None:
         sinks.append(self.spark.createDataFrame([row], RETRAIN_SCHEMA), self.events_path)
 
+    def versions(self, keep: int = 5) -> DataFrame:
+        """Every stored version with its current and retained flags (newest ``keep`` promoted plus current)."""
+        return mon.model_versions(self.events(), keep)
+
 
 def _validation_metrics(model: PipelineModel, valid: DataFrame, keys: list[str]) -> DataFrame:
     scored = fc.score(model, valid)
