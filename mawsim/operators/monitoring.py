@@ -153,6 +153,13 @@ def newest(df: DataFrame, order_cols: list[str], value_cols: list[str]) -> DataF
         *[F.col(f"_n.{c}").alias(c) for c in value_cols], "_rows")
 
 
+def latest_rows(log: DataFrame, time_col: str, n: int = 1, where=None, tie_col: str | None = None) -> DataFrame:
+    """The newest ``n`` rows of a log (optionally filtered), newest first: a bounded top-k."""
+    rows = log if where is None else log.filter(where)
+    order = [F.col(time_col).desc()] + ([F.col(tie_col).desc()] if tie_col else [])
+    return rows.orderBy(*order).limit(n)
+
+
 def retrain_decision(metrics: DataFrame) -> DataFrame:
     """Alerts and action from the newest metrics reading; 'no_action' when there is none."""
     latest = newest(metrics, ["measured_at", "metric_id"], ["metric_id", "drift_score", "mape", "breached"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
@@ -145,9 +146,13 @@ def train_version(spark: SparkSession, source_dir: str, params: dict | None = No
         metrics = stored_metrics.checkpoint()
     else:
         train, valid, _ = fc.time_split(frame, HOLDOUT_DAYS)
-        candidate = fc.train_forecaster(train, params)
+        # The holdout fit and the all-rows fit are independent; boosting runs
+        # many small jobs, so submitting both at once roughly halves the wait.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            candidate_fit = pool.submit(fc.train_forecaster, train, params)
+            final_fit = pool.submit(fc.train_forecaster, frame, params)
+            candidate, final = candidate_fit.result(), final_fit.result()
         metrics = _validation_metrics(candidate, valid, panel.keys).checkpoint()
-        final = fc.train_forecaster(frame, params)
     new_mape = metrics.filter(F.col("category").isNull()).first()["mape"]
     events = source_events if source_events is not None else panel.wh.src.retrain_events
     current = _current_mape(spark, events, registry)

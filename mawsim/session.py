@@ -42,25 +42,26 @@ def build_session(app_name: str = "mawsim", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (set on the context if needed).
 
     On a cluster the folder must be set by the operator of the cluster; a job
     refuses to invent one.  In local mode, where every task runs on this
-    machine, a fresh folder is created when none is set.
+    machine, a folder under the system temporary directory is used when none
+    is set, the same one for every session, so job state (model registry,
+    stream checkpoints) carries over between sessions as it would on a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
-        return current
+        # RDD checkpoints go to <folder>/<context id>; job state lives in <folder>.
+        return current.rstrip("/").rsplit("/", 1)[0]
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="mawsim-checkpoint-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        configured = os.path.join(tempfile.gettempdir(), "mawsim-checkpoint")
+    sc.setCheckpointDir(configured)
+    return checkpoint_root(spark)
 
 
 def work_dir(spark: SparkSession, source_dir: str, name: str) -> str:

@@ -73,3 +73,24 @@ class VersionedTable:
         now = now or dt.datetime.now(dt.timezone.utc)
         append(self.spark.createDataFrame([(v, now)], COMMIT_SCHEMA), self._commits)
         return v
+
+
+def materialize(df: DataFrame, root: str, layer: str, name: str, kind: str = "table") -> DataFrame:
+    """Publish ``df`` in a layer: as a temporary view (``kind='view'``) or by replacing a Parquet table.
+
+    Returns what readers of the layer see: the view itself or the written table.
+    """
+    qualified = f"{layer}_{name}"
+    if kind == "view":
+        df.createOrReplaceTempView(qualified)
+        return df
+    if kind != "table":
+        raise ValueError(f"unknown kind {kind!r}")
+    path = f"{root.rstrip('/')}/{layer}/{name}"
+    overwrite(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def insert_if_absent(target: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` (one per key) whose keys are not in ``target``: appending them is replay-safe."""
+    return new.dropDuplicates(keys).join(target.select(*keys).distinct(), keys, "left_anti")

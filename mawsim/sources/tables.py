@@ -38,3 +38,11 @@ class Sources:
         if name.startswith("_") or name not in SOURCE_SCHEMAS:
             raise AttributeError(name)
         return self[name]
+
+
+def read_query(spark: SparkSession, sql: str, params: dict | None = None,
+               views: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run parameterised SQL (named ``:markers``) over the given frames registered as temporary views."""
+    for name, df in (views or {}).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=params or {})

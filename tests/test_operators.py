@@ -182,3 +182,16 @@ def test_personal_fields_are_rejected(spark):
     with pytest.raises(governance.PersonalDataError):
         governance.assert_no_pii(df)
     governance.assert_no_pii(df.select("event_name"))
+
+
+def test_generic_sources_and_sinks(spark, tmp_path):
+    from mawsim.sources import sinks, tables
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    out = tables.read_query(spark, "SELECT k FROM t WHERE v > :floor", {"floor": 1}, {"t": df})
+    assert [r["k"] for r in out.collect()] == ["b"]
+    published = sinks.materialize(df, str(tmp_path), "gold", "things")
+    assert published.count() == 2
+    new = spark.createDataFrame([("b", 9), ("c", 3), ("c", 3)], "k string, v int")
+    assert [r["k"] for r in sinks.insert_if_absent(published, new, ["k"]).collect()] == ["c"]
+    log = spark.createDataFrame([(1, 10), (2, 30), (3, 20)], "id int, t int")
+    assert [r["id"] for r in monitoring.latest_rows(log, "t", 2).collect()] == [2, 3]
