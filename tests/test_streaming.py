@@ -98,3 +98,10 @@ def test_arrival_count_as_stream_equals_batch(spark, split_sources):
     root = tempfile.mkdtemp(prefix="mawsim-arrivals-")
     assert count_arrivals(spark, split_sources, root, since, max_files_per_trigger=1) == batch
     assert count_arrivals(spark, split_sources, root, since, max_files_per_trigger=1) == batch
+
+
+def test_landing_job_matches_reference_sql(spark, sf_small):
+    from mawsim.streaming.jobs_sql import ORDER_LANDING_CATCH_UP_SQL
+    from tests.oracle import assert_frames_match
+    landed = jobs.order_landing_catch_up(spark, sf_small, root=tempfile.mkdtemp(prefix="mawsim-landing-"))
+    assert_frames_match(landed, ORDER_LANDING_CATCH_UP_SQL, sf_small)
