@@ -245,3 +245,49 @@ SELECT c.category, c.stock_units, CAST(round_even(c.value_eur, 0) AS DOUBLE) AS
        coalesce(c.days_of_cover > 45, false) AS dormant, coalesce(t.trend_pct <= -15, false) AS sales_drop
 FROM cover c LEFT JOIN trend t ON t.category = c.category
 """)
+
+DORMANT_STOCK_SUMMARY_SQL = _with(PANEL_CTES, _BASELINE, _COVER, _TREND, body="""
+SELECT coalesce(round_even(sum(stock_value) FILTER (WHERE dormant), 0), 0.0) AS dormant_value,
+       coalesce(list(category ORDER BY category) FILTER (WHERE dormant AND category IS NOT NULL), [])
+           AS dormant_categories,
+       coalesce(list(category ORDER BY category) FILTER (WHERE sales_drop AND category IS NOT NULL), [])
+           AS falling_categories
+FROM (SELECT c.category, CAST(round_even(c.value_eur, 0) AS DOUBLE) AS stock_value,
+             coalesce(c.days_of_cover > 45, false) AS dormant, coalesce(t.trend_pct <= -15, false) AS sales_drop
+      FROM cover c LEFT JOIN trend t ON t.category = c.category)
+""")
+
+FORECAST_SNAPSHOT_SQL = _with(PANEL_CTES, _BASELINE, body="""
+SELECT h.category,
+       CAST(h.s AS DOUBLE) AS history_units, round_even(h.m, 2) AS history_mean,
+       coalesce(round_even(f.s, 1), 0.0) AS forecast_total, coalesce(round_even(f.m, 2), 0.0) AS forecast_mean,
+       coalesce(round_even(f.p, 1), 0.0) AS forecast_peak,
+       (SELECT coalesce(list({'event_name': event_name, 'event_type': event_type,
+                              'days_until': CAST(start_date - DATE '2026-01-01' AS INTEGER)}
+                             ORDER BY start_date, calendar_event_id), [])
+        FROM calendar_events
+        WHERE start_date BETWEEN DATE '2026-01-01' AND DATE '2026-01-31') AS events
+FROM (SELECT category, sum(units) AS s, avg(units) AS m
+      FROM (SELECT *, row_number() OVER (PARTITION BY category ORDER BY date DESC) AS rn
+            FROM daily WHERE category IS NOT NULL) WHERE rn <= 30 GROUP BY category) h
+LEFT JOIN (SELECT category, sum(prediction) AS s, avg(prediction) AS m, max(prediction) AS p
+           FROM baseline GROUP BY category) f ON f.category = h.category
+""")
+
+EXECUTIVE_SNAPSHOT_SQL = _with(body="""
+SELECT (SELECT {'revenue': coalesce(sum(revenue), 0), 'orders': count(DISTINCT order_id),
+                'units': coalesce(sum(quantity), 0),
+                'aov': CASE WHEN count(DISTINCT order_id) = 0 THEN 0
+                            ELSE round(coalesce(sum(revenue), 0) / count(DISTINCT order_id), 6) END}
+        FROM fact_sales WHERE date_key BETWEEN 20251003 AND 20251231) AS kpis,
+       (SELECT coalesce(list({'category': category, 'revenue': revenue, 'units': units}
+                             ORDER BY revenue DESC, category ASC NULLS LAST), [])
+        FROM (SELECT p.category, sum(f.revenue) AS revenue, sum(f.quantity) AS units
+              FROM fact_sales f JOIN dim_product p ON p.product_key = f.product_key
+              WHERE f.date_key BETWEEN 20251003 AND 20251231 GROUP BY p.category)) AS categories,
+       (SELECT coalesce(list({'channel_name': channel_name, 'revenue': revenue}
+                             ORDER BY revenue DESC, channel_name ASC NULLS LAST), [])
+        FROM (SELECT c.channel_name, sum(f.revenue) AS revenue
+              FROM fact_sales f JOIN dim_channel c ON c.channel_key = f.channel_key
+              WHERE f.date_key BETWEEN 20251003 AND 20251231 GROUP BY c.channel_name)) AS channels
+""")

@@ -8,3 +8,26 @@ SELECT DISTINCT ON (lower(order_id))
 FROM shop_orders
 WHERE created_at <= TIMESTAMPTZ '2026-02-01 00:00:00+00'
 """
+
+# One record per UTC order day: its label (as for day labels) and its sorted distinct order ids.
+BRONZE_DAILY_MANIFEST_SQL = """
+WITH days AS (
+    SELECT CAST(timezone('UTC', order_date) AS DATE) AS date, list(DISTINCT lower(order_id)) AS ids
+    FROM shop_orders GROUP BY 1
+),
+leveled AS (
+    SELECT *, CASE WHEN contains(s, 'pre-eid') THEN 1
+                   WHEN contains(s, 'eid') OR contains(s, 'ramadan') THEN 2
+                   WHEN contains(s, 'black') THEN 3
+                   WHEN contains(s, 'nikah') THEN 4 END AS level
+    FROM (SELECT *, lower(event_name || ' ' || event_type) AS s FROM calendar_events)
+)
+SELECT d.date, x.event_name AS event, list_sort(d.ids) AS order_ids, CAST(len(d.ids) AS BIGINT) AS count
+FROM days d
+LEFT JOIN LATERAL (
+    SELECT e.event_name FROM leveled e
+    WHERE e.level IS NOT NULL AND d.date BETWEEN e.start_date AND e.end_date
+    ORDER BY e.level, e.end_date - e.start_date, e.start_date DESC, lower(e.calendar_event_id)
+    LIMIT 1
+) x ON true
+"""

@@ -24,6 +24,14 @@ def duckdb_frame(sql: str, source_dir: str) -> pd.DataFrame:
 
 
 def _norm(value):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if hasattr(value, "asDict"):
+        return tuple(_norm(v) for v in value.asDict().values())
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and not hasattr(value, "item")):
+        return tuple(_norm(v) for v in list(value))
+    if hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0:
+        return tuple(_norm(v) for v in value.tolist())
     if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
@@ -45,6 +53,8 @@ def _rows(frame: pd.DataFrame) -> list[tuple]:
 
 
 def _close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):

@@ -81,6 +81,8 @@ def test_landing_catch_up_adds_each_order_once(spark, sf_small):
 
 
 def test_daily_manifest_covers_whole_days(spark, sf_small):
+    from mawsim.streaming.jobs_sql import BRONZE_DAILY_MANIFEST_SQL
+    from tests.oracle import assert_frames_match
     path = os.path.join(tempfile.mkdtemp(prefix="mawsim-bronze-"), "manifests")
     rows = jobs.bronze_daily_manifest(spark, sf_small, path=path).collect()
     again = jobs.bronze_daily_manifest(spark, sf_small, path=path).collect()
@@ -88,6 +90,7 @@ def test_daily_manifest_covers_whole_days(spark, sf_small):
     orders = read_source(spark, sf_small, "shop_orders")
     assert sum(r["count"] for r in rows) == orders.select(F.lower("order_id")).distinct().count()
     assert all(r["count"] == len(r["order_ids"]) and r["order_ids"] == sorted(r["order_ids"]) for r in rows)
+    assert_frames_match(jobs.read_manifests(spark, path), BRONZE_DAILY_MANIFEST_SQL, sf_small)
 
 
 def test_arrival_count_as_stream_equals_batch(spark, split_sources):
