@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mawsim.functions.columns import date_key, hash_key, text_key
-from mawsim.operators.sizing import broadcast_if_bounded
 
 DEFAULT_DATE_START = dt.date(2023, 1, 1)
 DEFAULT_DATE_END = dt.date(2027, 12, 31)
@@ -53,7 +52,6 @@ def dim_customer(stg_customers: DataFrame, rule: str = "consent") -> DataFrame:
 def dim_product(stg_products: DataFrame, stg_categories: DataFrame) -> DataFrame:
     """Products with a hashed key and their category name (NULL without a category)."""
     cats = stg_categories.select("category_id", F.col("category_name").alias("category"))
-    cats = broadcast_if_bounded(cats)
     return (stg_products.join(cats, "category_id", "left")
             .select(hash_key("product_id").alias("product_key"),
                     "product_id", "sku", "product_name", "category", "seasonality_tag"))

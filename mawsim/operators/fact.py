@@ -3,10 +3,10 @@
 Plan shape (see ``fact_sales``): the order lines are shuffled once by order_id
 and that partitioning serves de-duplication, the per-order line count and the
 join with their (de-duplicated) order headers.  Existence checks against
-customers and products are broadcast when a bounded check proves the key
-table small; otherwise they are shuffle joins (the joined lines move once more,
-by product id) that adaptive execution splits when one customer or product is
-hot.  The calendar lookup is a broadcast
+customers and products are broadcast when their size is known to be small
+(the planner's statistics, or an explicit bounded check); otherwise they are
+shuffle joins (the joined lines move once more, by product id) that adaptive
+execution splits when one customer or product is hot.  The calendar lookup is a broadcast
 equi-join on the order day against a per-day table bounded by the date range.
 """
 
@@ -87,8 +87,8 @@ def fact_sales(stg_lines: DataFrame, stg_orders: DataFrame, customer_ids: DataFr
 
     ``stg_orders`` may already be restricted to the date range (recommended:
     :func:`orders_in_day_range` on the raw orders).  ``customer_ids`` and
-    ``product_ids`` hold the known lower-case ids; ``*_proof`` are raw frames
-    at least as large, used for the cheap broadcast size check.
+    ``product_ids`` hold the known lower-case ids; ``*_proof``, when given, are
+    frames at least as large whose row count bounds a forced broadcast.
     No status filter is applied: cancelled and refunded orders count.
     """
     start, end = _as_date(start), _as_date(end)
@@ -96,8 +96,16 @@ def fact_sales(stg_lines: DataFrame, stg_orders: DataFrame, customer_ids: DataFr
     # De-duplicated, so the inner join below is an existence check.  Written as
     # an inner join after the order join (a semi-join would be pushed below it
     # and cost the lines an extra shuffle when products are too big to broadcast).
-    known_products = broadcast_if_bounded(product_ids.select("product_id").distinct(), product_proof)
-    known_customers = broadcast_if_bounded(customer_ids.select("customer_id"), customer_proof)
+    # Whether either key table is broadcast is left to the planner's size
+    # check (file statistics against spark.sql.autoBroadcastJoinThreshold, and
+    # measured shuffle sizes under adaptive execution); an explicit size
+    # check is done only when ``*_proof`` frames are given.
+    known_products = product_ids.select("product_id").distinct()
+    known_customers = customer_ids.select("customer_id")
+    if product_proof is not None:
+        known_products = broadcast_if_bounded(known_products, product_proof)
+    if customer_proof is not None:
+        known_customers = broadcast_if_bounded(known_customers, customer_proof)
 
     orders = (stg_orders
               .filter(F.col("order_day").between(F.lit(start), F.lit(end)))

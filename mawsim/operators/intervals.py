@@ -31,11 +31,10 @@ def explode_days(intervals: DataFrame, start_col: str, end_col: str,
     """
     first = F.col(start_col) if lo is None else F.greatest(F.col(start_col), _d(lo))
     last = F.col(end_col) if hi is None else F.least(F.col(end_col), _d(hi))
-    return (intervals
-            .withColumn("_first", first).withColumn("_last", last)
-            .filter(F.col("_first") <= F.col("_last"))
-            .withColumn(day_col, F.explode(F.sequence(F.col("_first"), F.col("_last"))))
-            .drop("_first", "_last"))
+    cols = intervals.columns
+    bounded = intervals.select(*cols, first.alias("_first"), last.alias("_last"))
+    return (bounded.filter(F.col("_first") <= F.col("_last"))
+            .select(*cols, F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias(day_col)))
 
 
 def covering_interval_by_day(intervals: DataFrame, start_col: str, end_col: str,

@@ -120,7 +120,7 @@ def top_categories(fact: DataFrame, dim_product: DataFrame, start, end) -> DataF
 
 def top_channels(fact: DataFrame, dim_channel: DataFrame, start, end) -> DataFrame:
     """Revenue per acquisition channel over the range, highest first."""
-    channels = F.broadcast(dim_channel.select("channel_key", "channel_name"))
+    channels = dim_channel.select("channel_key", "channel_name")
     return (fact_in_range(fact, start, end)
             .join(channels, "channel_key")
             .groupBy("channel_name")

@@ -102,9 +102,11 @@ class Warehouse:
         products = self.src.products.select(F.lower("product_id").alias("product_id"))
         return fact_ops.fact_sales(
             self.stg_order_lines, self.staged_orders_in_range(),
-            customers.distinct(), products.distinct(), self.stg_calendar_events,
-            self.start, self.end,
-            customer_proof=self.src.shop_customers, product_proof=self.src.products)
+            customers, products, self._events_for_lookup(), self.start, self.end)
+
+    def _events_for_lookup(self) -> DataFrame:
+        """Calendar windows with lower-case ids; repeated rows pick the same window, so no de-duplication."""
+        return self.src.calendar_events.withColumn("calendar_event_id", F.lower("calendar_event_id"))
 
     def product_costs(self) -> DataFrame:
         """(product_key, cost_eur) for the actual-cost margin."""

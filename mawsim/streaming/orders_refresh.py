@@ -87,11 +87,10 @@ class StreamingFact:
         orders = staging.stg_orders(fact_ops.orders_in_day_range(
             self._landed("orders", "shop_orders", buckets), self.wh.start, self.wh.end))
         lines = staging.stg_order_lines(self._landed("lines", "order_lines", buckets))
-        customers = self.wh.src.shop_customers.select(F.lower("customer_id").alias("customer_id")).distinct()
-        products = self.wh.src.products.select(F.lower("product_id").alias("product_id")).distinct()
+        customers = self.wh.src.shop_customers.select(F.lower("customer_id").alias("customer_id"))
+        products = self.wh.src.products.select(F.lower("product_id").alias("product_id"))
         fact = fact_ops.fact_sales(lines, orders, customers, products, self.wh.stg_calendar_events,
-                                   self.wh.start, self.wh.end, customer_proof=self.wh.src.shop_customers,
-                                   product_proof=self.wh.src.products)
+                                   self.wh.start, self.wh.end)
         (fact.withColumn("bucket", bucket_of(F.col("order_id"), self.buckets))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.fact_path))
