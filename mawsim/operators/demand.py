@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mawsim.operators.calendar import CALENDAR_FEATURES
-from mawsim.operators.sizing import broadcast_if_bounded
 
 LAGS = (7, 14, 30)
 ROLLING = (7, 30)
@@ -140,12 +139,13 @@ def feature_frame(dense: DataFrame, codes: DataFrame, calendar: DataFrame,
                   keys: list[str], code_col: str = "category_code") -> DataFrame:
     """The training frame: codes, lags, rolling means, calendar features and the target.
 
-    ``calendar`` has one row per date (bounded), so it is broadcast; the code
-    table is broadcast when a size check allows (one row per series).  Any
-    NULL becomes 0.
+    ``calendar`` has one row per date (bounded), so it is broadcast.  The
+    panel is already hash-partitioned by the series key, so joining the code
+    table (one row per series) moves only the codes unless adaptive
+    execution broadcasts them.  Any NULL becomes 0.
     """
     panel = rolling_features(lag_features(dense, keys), keys)
-    panel = (panel.join(broadcast_if_bounded(codes), keys, "left")
+    panel = (panel.join(codes, keys, "left")
              .join(F.broadcast(calendar), "date", "left"))
     cols = [*keys, "date", F.coalesce(F.col(code_col), F.lit(0)).cast("int").alias(code_col)]
     cols += [F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c)
