@@ -35,6 +35,10 @@ from mawsim.sources.schemas import SOURCE_SCHEMAS
 from mawsim.sources.tables import source_path
 
 DEFAULT_BUCKETS = 64
+# Buckets per shuffle partition when the count is derived from the session: a
+# micro-batch of N orders touches at most N buckets, so more buckets keep each
+# rebuild closer to the size of the batch.
+BUCKETS_PER_PARTITION = 4
 
 
 def bucket_of(order_id_col, buckets: int):
@@ -55,13 +59,42 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_t
 class StreamingFact:
     """Landing folders, the bucketed fact and the per-batch rebuild."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str, buckets: int | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.buckets = self._bucket_count(buckets)
         self.wh = Warehouse(spark, source_dir)
 
+    def _bucket_count(self, requested: int | None) -> int:
+        """The bucket count of this state folder: stored on first use, fixed afterwards.
+
+        Landed rows are partitioned by bucket, so the count cannot change
+        once data has landed; a different explicit request is refused.
+        """
+        path = f"{self.root}/_settings"
+        schema = T.StructType([T.StructField("buckets", T.IntegerType())])
+        row = sinks.read_or_empty(self.spark, path, schema).first()
+        if row is not None:
+            if requested is not None and requested != row["buckets"]:
+                raise ValueError(f"state folder uses {row['buckets']} buckets, not {requested}")
+            return row["buckets"]
+        if requested is None and self._has_landed_rows():
+            # Rows landed before the count was stored used the fixed default.
+            requested = DEFAULT_BUCKETS
+        if requested is None:
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            requested = max(DEFAULT_BUCKETS, BUCKETS_PER_PARTITION * partitions)
+        sinks.overwrite(self.spark.createDataFrame([(int(requested),)], schema), path)
+        return int(requested)
+
+    def _has_landed_rows(self) -> bool:
+        try:
+            return any(self.spark.read.parquet(self.landing(feed)).limit(1).count() > 0
+                       for feed in ("orders", "lines"))
+        except AnalysisException:
+            return False
+
     def landing(self, feed: str) -> str:
         return f"{self.root}/landing/{feed}"
 
@@ -131,8 +164,12 @@ class StreamingFact:
 
 
 def orders_stream_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
-                          buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the streaming refresh until both feeds are drained; return the published fact."""
+                          buckets: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the streaming refresh until both feeds are drained; return the published fact.
+
+    ``buckets`` defaults to a count derived from the shuffle partitions on
+    first use of the state folder and is kept from then on.
+    """
     root = root or work_dir(spark, source_dir, "orders_stream")
     job = StreamingFact(spark, source_dir, root, buckets)
     job.run(max_files_per_trigger)

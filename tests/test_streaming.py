@@ -108,3 +108,12 @@ def test_landing_job_matches_reference_sql(spark, sf_small):
     from tests.oracle import assert_frames_match
     landed = jobs.order_landing_catch_up(spark, sf_small, root=tempfile.mkdtemp(prefix="mawsim-landing-"))
     assert_frames_match(landed, ORDER_LANDING_CATCH_UP_SQL, sf_small)
+
+
+def test_bucket_count_is_fixed_per_state_folder(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="mawsim-buckets-")
+    first = StreamingFact(spark, sf_small, root)
+    assert first.buckets >= 64
+    assert StreamingFact(spark, sf_small, root).buckets == first.buckets
+    with pytest.raises(ValueError):
+        StreamingFact(spark, sf_small, root, buckets=first.buckets + 1)
