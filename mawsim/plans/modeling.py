@@ -193,8 +193,7 @@ def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 30, tod
     """Recursive daily forecast per category with a prediction band, from the current model."""
     panel = DemandPanel(spark, source_dir)
     _, model, codes, metrics = current_model(spark, source_dir, params)
-    known = {r[panel.keys[0]] for r in codes.select(panel.keys[0]).collect()}
-    if not known:
+    if codes.limit(1).count() == 0:
         raise ValueError("no category has sales history")
     preds = fc.recursive_forecast(model, panel.dense, codes, panel.wh.src.calendar_events, panel.keys,
                                   horizon, today, panel.daily)
