@@ -30,21 +30,22 @@ def densify(daily: DataFrame, keys: list[str], value_col: str = "units") -> Data
     """Every key on every day of the global date range; missing days get 0.0.
 
     NULL keys are dropped and repeated (key, date) rows are summed.  Each
-    distinct key is expanded to its days with ``sequence`` (no cross join);
-    both sides of the fill join are hash-partitioned by the key only, which
-    also serves later windows over each series.
+    distinct key is expanded to its days with ``sequence`` (no cross join) as
+    rows of 0.0; these are unioned with the sales rows, hash-partitioned once
+    by the key and summed per (key, date).  That single partitioning also
+    serves the later windows over each series and the join with the codes.
     """
     clean = daily.dropna(subset=keys)
     lo, hi = date_bounds(clean)
     spark = daily.sparkSession
     if lo is None:
         return spark.createDataFrame([], clean.select(*keys, "date", value_col).schema)
-    summed = (clean.repartition(*keys)
-              .groupBy(*keys, "date").agg(F.sum(value_col).cast("double").alias(value_col)))
-    grid = (clean.select(*keys).distinct().repartition(*keys)
-            .select(*keys, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date")))
-    dense = grid.join(summed, [*keys, "date"], "left")
-    return dense.select(*keys, "date", F.coalesce(F.col(value_col), F.lit(0.0)).alias(value_col))
+    sales = clean.select(*keys, "date", F.col(value_col).cast("double").alias(value_col))
+    grid = (clean.select(*keys).distinct()
+            .select(*keys, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date"),
+                    F.lit(0.0).alias(value_col)))
+    return (sales.unionByName(grid).repartition(*keys)
+            .groupBy(*keys, "date").agg(F.sum(value_col).alias(value_col)))
 
 
 def _series_window(keys: list[str]):
