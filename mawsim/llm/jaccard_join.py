@@ -4,9 +4,10 @@ Two texts are linked when the Jaccard similarity of their sets of word n-grams
 ("shingles") reaches a threshold.  The join loses no link:
 
 1. Texts with equal sets form one class and are compared once.
-2. The shingles of a class are ordered rarest first.  Similar sets share one of
-   the first ``n - ceil(threshold x n) + 1``, so classes that share such a
-   shingle meet in a cell, named by the smallest class among them.
+2. The shingles of a class are ordered rarest first.  Similar sets share
+   several of the first ones (see ``_reach``), so classes that share such a
+   shingle meet in a cell, named by the smallest class among them, and a class
+   that shares too few with others is left out at once.
 3. A cell is searched through inverted lists.  A partner must occur in at least
    T of a set's lists.  The short lists are merged and counted, the long ones
    are only probed, by binary search, for the partners still possible
@@ -43,6 +44,8 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 # At most so many frequent shingles are put last; the number affects speed only.
 FREQUENT = 1 << 17
+# A frequent shingle is dealt into so many parts.
+SALTS = 32
 # Shingles that one task compares at a time.
 BLOCK = 1 << 20
 
@@ -112,13 +115,24 @@ def _frequent(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     return np.stack([found[order], counts[order].astype(np.uint64)])
 
 
-def _rare_first(s: np.ndarray, frequent: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` rarest shingles of a set."""
+def _rare_first(s: np.ndarray, frequent: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``length`` rarest shingles of a set, and whether each is frequent all the same."""
     if not frequent.shape[1]:
-        return s[:length]
+        return s[:length], np.zeros(len(s[:length]), bool)
     at = np.minimum(np.searchsorted(frequent[0], s), frequent.shape[1] - 1)
     counts = np.where(frequent[0][at] == s, frequent[1][at], U(0))
-    return s[np.lexsort((s, counts))[:length]]
+    first = np.lexsort((s, counts))[:length]
+    return s[first], counts[first] > 0
+
+
+def _reach(threshold: float, n: int) -> int:
+    """How many of the rarest shingles of a set of ``n`` are shared out.
+
+    Similar sets agree in ``threshold x n`` shingles at least.  Of their first
+    ``n - ceil(threshold x n) + k`` they share k or more, where k is that of the
+    smaller set; here k is a tenth of a set, plus one.
+    """
+    return n - math.ceil(threshold * n - 1e-9) + n // 10 + 1
 
 
 class Lists:
@@ -182,6 +196,21 @@ def forest(nodes: list[int], sets: list[np.ndarray], threshold: float) -> list[t
     return [(order[i], order[root(i)]) for i in range(len(order)) if root(i) != i]
 
 
+def _with_partners(members: DataFrame, threshold: float, passes: int = 2) -> DataFrame:
+    """Drop classes that share too few shingles to have a partner, and cells in which one is left alone."""
+    # The partner may be smaller by the threshold, and its k with it.
+    least = F.floor(F.floor(F.lit(threshold) * F.col("n_shingles")) / 10) + 1
+    for _ in range(passes):
+        # Only classes of similar size count as company: sizes agree within the threshold.
+        band = F.floor(F.log("n_shingles") / -math.log(threshold)).cast("int")
+        near = members.withColumn("band", F.explode(F.array(band - 1, band, band + 1)))
+        company = near.groupBy("cell", "band").agg(F.count("*").alias("company")).filter("company > 1")
+        members = members.withColumn("band", band).join(company, ["cell", "band"]).drop("band", "company")
+        enough = members.groupBy("node", "n_shingles").agg(F.sum("n").alias("shared")).filter(F.col("shared") >= least)
+        members = members.join(enough.select("node"), "node").checkpoint()
+    return members
+
+
 def _cells(docs: DataFrame, classes: DataFrame, threshold: float, size: int, id_col: str, text_col: str) -> DataFrame:
     """``(__id, cells)``: for one text of each class that may have partners, the cells it belongs to."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, text_col, size))
@@ -189,22 +218,29 @@ def _cells(docs: DataFrame, classes: DataFrame, threshold: float, size: int, id_
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in arrow_text.slices(batches, text_col):
-            shingles, nodes = [], []
+            shingles, parts, nodes = [], [], []
             for s in shingle_sets(batch.column(text_col), size):
                 node = _key(s) if len(s) else None
                 if node is None or node in seen:
                     continue
                 seen.add(node)
-                shingles.append(_rare_first(s, frequent.value, len(s) - math.ceil(threshold * len(s) - 1e-9) + 1))
-                nodes.append(np.full(len(shingles[-1]), node, np.int64))
+                rare, often = _rare_first(s, frequent.value, _reach(threshold, len(s)))
+                shingles.append(rare)
+                parts.append(np.where(often, 1 + node % SALTS, 0).astype(np.int32))
+                nodes.append(np.full(len(rare), node, np.int64))
             if nodes:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)),
-                                                  pa.array(np.concatenate(nodes))], ["s", "node"])
-
-    postings = docs.select(text_col).mapInArrow(post, "s long, node long")
-    hubs = (postings.groupBy("s").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
-            .filter("cell < last").drop("last"))
-    members = postings.join(hubs, "s").select("node", "cell").distinct().join(classes, "node").checkpoint()
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(parts)),
+                                                  pa.array(np.concatenate(nodes))], ["s", "part", "node"])
+
+    # Dealt once by shingle, the frequent ones in several parts; both uses below read that one exchange.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    postings = docs.select(text_col).mapInArrow(post, "s long not null, part int not null, node long not null").repartition(partitions, "s", "part")
+    groups = (postings.groupBy("s", "part").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+              .filter("low < high or part > 0"))
+    hubs = groups.groupBy("s").agg(F.min("low").alias("cell"), F.max("high").alias("last")).filter("cell < last")
+    shared = postings.join(groups.join(hubs, "s").select("s", "part", "cell"), ["s", "part"])
+    members = shared.groupBy("node", "cell").agg(F.count_distinct("s").alias("n")).join(classes, "node").checkpoint()
+    members = _with_partners(members, threshold)
     blocks = members.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     # A member of block i takes part in the searches of i with every block.
     own = F.pmod("node", "blocks").cast("int")
