@@ -148,12 +148,16 @@ def _repeat(nodes: list) -> list:
 def structure(page: str) -> list:
     """The wrapper of a single page."""
     root: list = []
+    before: tuple[str, ...] = ()
     for path, _ in blocks(page):
         level = root
-        for name in path:
+        for depth, name in enumerate(path, 1):
             if not level or level[-1][0] != name:
                 level.append([name, "", []])
+            elif depth == len(path) and path == before:
+                level[-1][1] = "+"
             level = level[-1][2]
+        before = path
         if not level or level[-1][0] != "#":
             level.append(["#", "", []])
     return root
@@ -162,7 +166,7 @@ def structure(page: str) -> list:
 def expression(nodes: list) -> str:
     """The wrapper as a regular expression over elements."""
     def one(name: str, mark: str, inner: list) -> str:
-        text = "#" if name == "#" else f"<{name.rstrip('-*123')}>{expression(inner)}</>"
+        text = "#" if name == "#" else f"<{re.sub(r'-$|[*].$', '', name)}>{expression(inner)}</>"
         return f"({text}){mark}" if mark else text
 
     return "".join(one(*n) for n in nodes)

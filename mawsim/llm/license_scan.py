@@ -17,7 +17,8 @@ block with every template:
 Blocks overlap by half, so any passage as long as the template lies in one.
 
 Defined results: null or wordless text has no words, places or labels and a
-score of 0; equal rows get equal results.
+score of 0; equal rows get equal results; input columns named like a result are
+replaced.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def _ordered_templates(words: DataFrame, templates, threshold: float) -> tuple[l
     Only the frequencies of template words reach the driver.
     """
     vocabulary = sorted({w for _, text in templates for w in _template_words(text)})
-    counts = (words.select(F.explode(F.array_intersect("_words", F.array(*map(F.lit, vocabulary)))).alias("w"))
+    counts = (words.select(F.explode(F.array_intersect("__words", F.array(*map(F.lit, vocabulary)))).alias("w"))
               .groupBy("w").count().collect())
     frequency = {r["w"]: r["count"] for r in counts}
     ranked, out = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)), []
@@ -123,10 +124,11 @@ def _matches(words: Column, template: _Template, order: Column) -> Column:
 def scan_licenses(docs: DataFrame, text_col: str = "text", phrases=PHRASES, templates=TEMPLATES,
                   threshold: float = 0.9) -> DataFrame:
     """Adds ``n_words``, ``phrases`` (label, start) and ``templates`` (label, start of block, share held)."""
-    words = docs.withColumn("_words", words_of(F.col(text_col)))
+    docs = docs.drop("n_words", "phrases", "templates", "__words")
+    words = docs.withColumn("__words", words_of(F.col(text_col)))
     ordered, ranked = _ordered_templates(words, templates, threshold)
     order = F.array(*map(F.lit, ranked))
     return words.select(
-        *docs.columns, F.size("_words").cast("long").alias("n_words"),
-        F.concat(*[_places(F.col("_words"), p, label) for p, label in phrases]).alias("phrases"),
-        F.concat(*[_matches(F.col("_words"), t, order) for t in ordered]).alias("templates"))
+        *docs.columns, F.size("__words").cast("long").alias("n_words"),
+        F.concat(*[_places(F.col("__words"), p, label) for p, label in phrases]).alias("phrases"),
+        F.concat(*[_matches(F.col("__words"), t, order) for t in ordered]).alias("templates"))

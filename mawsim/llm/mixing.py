@@ -8,7 +8,8 @@ order of a seeded hash until the source's target is reached.
 
 Defined results: a document with null or blank text has size 0 and nothing is
 taken from it; a null source is a source of its own, ranked last; equal rows
-are taken or left together; an empty table gives an empty mix.
+are taken or left together; an empty table gives an empty mix; input columns
+named like a result are replaced.
 """
 
 from __future__ import annotations
@@ -68,6 +69,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     if rows with equal ids straddle the boundary).
     """
     checkpoint_root(docs.sparkSession)
+    docs = docs.drop("size", "source_size", "target", "repeats", "taken", "_source", "_spot", "_whole", "_edge")
     spot = F.xxhash64(F.lit(seed), F.col(id_col))
     sized = docs.select("*", word_count(F.col(text_col)).alias("size"), spot.alias("_spot"))
     small = sized.select(F.col(source_col).alias("_source"), "size", "_spot",

@@ -14,7 +14,8 @@ Benjamini-Hochberg step over the candidates of a document, with weights in
 proportion to length, bounds the share of false findings.
 
 Defined results: null text is scanned as empty; equal rows get equal results;
-positions count code points and ends are exclusive.
+positions count code points and ends are exclusive; an input column named
+``secrets`` is replaced.
 """
 
 from __future__ import annotations
