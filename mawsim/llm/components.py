@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mawsim.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``; a component is named by its smallest node.
@@ -16,6 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def stamp(e: DataFrame) -> tuple:
         return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
+    checkpoint_root(edges.sparkSession)
     links = (edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
     seen = stamp(links)

@@ -28,6 +28,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mawsim.session import checkpoint_root
+
 DICTIONARY_MAGIC = 0x184D2A5D
 ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -149,6 +151,7 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 1000, id_col: str = "page
 def write_archives(pages: DataFrame, folder: str, date: str, archive_bytes: int = 32 << 20, id_col: str = "page_id",
                    url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Write one record per page into archives under ``folder``; returns the manifest of finished archives."""
+    checkpoint_root(pages.sparkSession)
     marked = mark_revisits(pages, id_col=id_col, html_col=html_col).select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), "digest", "refers_to",
         F.encode(F.coalesce(html_col, F.lit("")), "UTF-8").alias("payload"))
