@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from mawsim.functions.columns import date_key, hash_key, text_key
 from mawsim.operators.dimensions import DEFAULT_DATE_END, DEFAULT_DATE_START
 from mawsim.operators.intervals import covering_interval_by_day, shortest_latest_first
-from mawsim.operators.sizing import broadcast_if_bounded
 
 DEFAULT_COGS_RATE = Decimal("0.6")
 
@@ -80,15 +79,12 @@ def count_lines_per_order(stg_lines: DataFrame) -> DataFrame:
 def fact_sales(stg_lines: DataFrame, stg_orders: DataFrame, customer_ids: DataFrame,
                product_ids: DataFrame, stg_events: DataFrame,
                start=DEFAULT_DATE_START, end=DEFAULT_DATE_END,
-               cogs_rate: Decimal = DEFAULT_COGS_RATE,
-               customer_proof: DataFrame | None = None,
-               product_proof: DataFrame | None = None) -> DataFrame:
+               cogs_rate: Decimal = DEFAULT_COGS_RATE) -> DataFrame:
     """Build the sales fact from staged lines and orders.
 
     ``stg_orders`` may already be restricted to the date range (recommended:
     :func:`orders_in_day_range` on the raw orders).  ``customer_ids`` and
-    ``product_ids`` hold the known lower-case ids; ``*_proof``, when given, are
-    frames at least as large whose row count bounds a forced broadcast.
+    ``product_ids`` hold the known lower-case ids.
     No status filter is applied: cancelled and refunded orders count.
     """
     start, end = _as_date(start), _as_date(end)
@@ -98,14 +94,9 @@ def fact_sales(stg_lines: DataFrame, stg_orders: DataFrame, customer_ids: DataFr
     # and cost the lines an extra shuffle when products are too big to broadcast).
     # Whether either key table is broadcast is left to the planner's size
     # check (file statistics against spark.sql.autoBroadcastJoinThreshold, and
-    # measured shuffle sizes under adaptive execution); an explicit size
-    # check is done only when ``*_proof`` frames are given.
+    # measured shuffle sizes under adaptive execution).
     known_products = product_ids.select("product_id").distinct()
     known_customers = customer_ids.select("customer_id")
-    if product_proof is not None:
-        known_products = broadcast_if_bounded(known_products, product_proof)
-    if customer_proof is not None:
-        known_customers = broadcast_if_bounded(known_customers, customer_proof)
 
     orders = (stg_orders
               .filter(F.col("order_day").between(F.lit(start), F.lit(end)))

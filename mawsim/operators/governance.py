@@ -55,8 +55,8 @@ def pii_columns(spark: SparkSession, tables: dict[str, DataFrame], forbidden=FOR
 
 
 # Governance vocabulary: classes C1 (public) to C4 (restricted); personal data is C3.
-OWNER_ROLE = "Head of Operations"
-STEWARD_ROLE = "Data Steward - Commerce"
+OWNER_ROLE = "data owner"
+STEWARD_ROLE = "data steward"
 # Retention in days: personal data 5 years, marketing events 3 years, other reference data 10 years.
 RETENTION_PERSONAL = 1825
 RETENTION_MARKETING = 1095

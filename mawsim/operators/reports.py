@@ -55,7 +55,7 @@ def sales_by_calendar_event(fact: DataFrame, dim_event: DataFrame, dim_date: Dat
     years = dim_date.select("date_key", "year")
     ratio = F.try_divide(F.col("revenue"), F.when(F.col("quantity") != 0, F.col("quantity")))
     grouped = (fact.filter(F.col("calendar_event_key").isNotNull())
-               .join(F.broadcast(events), "calendar_event_key")
+               .join(events, "calendar_event_key")
                .join(F.broadcast(years), "date_key")
                .groupBy("event_name", "event_type", "year")
                .agg(F.sum("revenue").alias("total_revenue"),
@@ -132,7 +132,7 @@ def revenue_by_event(fact: DataFrame, dim_event: DataFrame) -> DataFrame:
     """Revenue per event name; sales outside every event form the row 'Baseline'."""
     per_key = fact.groupBy("calendar_event_key").agg(F.sum("revenue").alias("revenue"))
     events = dim_event.select("calendar_event_key", "event_name")
-    return (per_key.join(F.broadcast(events), "calendar_event_key", "left")
+    return (per_key.join(events, "calendar_event_key", "left")
             .groupBy(F.coalesce(F.col("event_name"), F.lit("Baseline")).alias("event_name"))
             .agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
             .orderBy(F.col("revenue").desc(), "event_name"))

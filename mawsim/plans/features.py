@@ -13,6 +13,7 @@ from mawsim.operators import demand as dem
 from mawsim.operators import reports
 from mawsim.operators.governance import assert_no_pii
 from mawsim.plans.warehouse import Warehouse
+from mawsim.session import checkpoint_root
 from mawsim.sources.tables import Sources
 
 
@@ -22,6 +23,7 @@ class DemandPanel:
     def __init__(self, spark: SparkSession, source_dir: str, keys: tuple[str, ...] = ("category",)):
         self.spark = spark
         self.source_dir = source_dir
+        checkpoint_root(spark)
         self.keys = list(keys)
         self.wh = Warehouse(spark, source_dir)
 

@@ -11,12 +11,10 @@ atomic append.  Retention is a flag; nothing is deleted.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,24 +72,13 @@ class Registry:
         return model, codes, metrics
 
     def save(self, version: str, model: PipelineModel, codes: DataFrame, metrics: DataFrame,
-             frame: DataFrame, fingerprint: str) -> None:
+             frame: DataFrame, holdout_model: PipelineModel) -> None:
         base = self.version_dir(version)
         model.write().overwrite().save(f"{base}/model")
         sinks.overwrite(codes, f"{base}/codes")
         sinks.overwrite(metrics, f"{base}/metrics")
         sinks.overwrite(frame, f"{self.root}/snapshots/version={version}")
-        sinks.overwrite(self.spark.createDataFrame([(version, fingerprint)], "version string, fingerprint string"),
-                        f"{base}/info")
-
-    def trained_on(self, fingerprint: str) -> str | None:
-        """A stored version trained on an identical frame with identical settings, if any."""
-        try:
-            info = self.spark.read.schema("version string, fingerprint string").parquet(
-                f"{self.root}/versions/*/info")
-        except AnalysisException:
-            return None
-        row = info.filter(F.col("fingerprint") == fingerprint).orderBy(F.col("version").desc()).first()
-        return row["version"] if row else None
+        holdout_model.write().overwrite().save(f"{base}/holdout_model")
 
     def record(self, row: tuple) -> None:
         sinks.append(self.spark.createDataFrame([row], RETRAIN_SCHEMA), self.events_path)
@@ -106,19 +93,6 @@ def _validation_metrics(model: PipelineModel, valid: DataFrame, keys: list[str])
     return mon.error_metrics(scored, keys).select(F.col(keys[0]).alias("category"), "n", "mape", "smape", "rmse")
 
 
-def frame_fingerprint(frame: DataFrame, params: dict | None) -> str:
-    """Content hash of a training frame plus the model settings.
-
-    Rows are hashed and combined with an order-independent XOR and sum, so
-    the fingerprint does not depend on partitioning.
-    """
-    h = F.xxhash64(*[F.col(c) for c in frame.columns])
-    row = frame.agg(F.count("*").alias("n"), F.bit_xor(h).alias("x"),
-                    F.sum((h % 1_000_003).cast("bigint")).alias("s")).first()
-    settings = json.dumps({**fc.DEFAULT_PARAMS, **(params or {})}, sort_keys=True)
-    return f"{row['n']}:{row['x']}:{row['s']}:{settings}"
-
-
 def _current_mape(spark: SparkSession, source_events: DataFrame, registry: Registry) -> float | None:
     events = source_events.unionByName(registry.events())
     row = (events.filter(F.coalesce(F.col("promoted"), F.lit(False)))
@@ -137,22 +111,14 @@ def train_version(spark: SparkSession, source_dir: str, params: dict | None = No
             return spark.createDataFrame([], out_schema)
     frame = panel.stored_frame
     registry = Registry(spark, source_dir)
-    fingerprint = frame_fingerprint(frame, params)
-    earlier = registry.trained_on(fingerprint)
-    if earlier is not None:
-        # Training is deterministic (fixed seed), so an identical frame and
-        # settings give the stored models again; reuse them.
-        final, _, stored_metrics = registry.load(earlier)
-        metrics = stored_metrics.checkpoint()
-    else:
-        train, valid, _ = fc.time_split(frame, HOLDOUT_DAYS)
-        # The holdout fit and the all-rows fit are independent; boosting runs
-        # many small jobs, so submitting both at once roughly halves the wait.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            candidate_fit = pool.submit(fc.train_forecaster, train, params)
-            final_fit = pool.submit(fc.train_forecaster, frame, params)
-            candidate, final = candidate_fit.result(), final_fit.result()
-        metrics = _validation_metrics(candidate, valid, panel.keys).checkpoint()
+    train, valid, _ = fc.time_split(frame, HOLDOUT_DAYS)
+    # The holdout fit and the all-rows fit are independent; boosting runs
+    # many small jobs, so submitting both at once roughly halves the wait.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        candidate_fit = pool.submit(fc.train_forecaster, train, params)
+        final_fit = pool.submit(fc.train_forecaster, frame, params)
+        candidate, final = candidate_fit.result(), final_fit.result()
+    metrics = _validation_metrics(candidate, valid, panel.keys).checkpoint()
     new_mape = metrics.filter(F.col("category").isNull()).first()["mape"]
     events = source_events if source_events is not None else panel.wh.src.retrain_events
     current = _current_mape(spark, events, registry)
@@ -166,7 +132,7 @@ def train_version(spark: SparkSession, source_dir: str, params: dict | None = No
         promoted, reason = False, "held: worse than the current model by more than 5%"
     now = _now()
     version = f"v{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}"
-    registry.save(version, final, panel.codes, metrics, frame, fingerprint)
+    registry.save(version, final, panel.codes, metrics, frame, candidate)
     event_id = int(now.timestamp() * 1000)
     registry.record((event_id, now, version, current, new_mape, promoted, reason))
     return spark.createDataFrame([(version, current, new_mape, promoted, reason)], out_schema)
@@ -189,14 +155,22 @@ def current_model(spark: SparkSession, source_dir: str, params: dict | None = No
 
 
 def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 30, today: dt.date | None = None,
-                    params: dict | None = None) -> DataFrame:
-    """Recursive daily forecast per category with a prediction band, from the current model."""
+                    params: dict | None = None, category: str | None = None) -> DataFrame:
+    """Recursive daily forecast per category with a prediction band, from the current model.
+
+    With ``category`` only that one is forecast; one without sales raises an error.
+    """
     panel = DemandPanel(spark, source_dir)
+    daily, dense = panel.daily, panel.dense
+    if category is not None:
+        daily, dense = (df.filter(F.col(panel.keys[0]) == category) for df in (daily, dense))
+        if daily.limit(1).count() == 0:
+            raise ValueError(f"category {category!r} has no sales history")
     _, model, codes, metrics = current_model(spark, source_dir, params)
     if codes.limit(1).count() == 0:
         raise ValueError("no category has sales history")
-    preds = fc.recursive_forecast(model, panel.dense, codes, panel.wh.src.calendar_events, panel.keys,
-                                  horizon, today, panel.daily)
+    preds = fc.recursive_forecast(model, dense, codes, panel.wh.src.calendar_events, panel.keys,
+                                  horizon, today, daily)
     per_key = metrics.filter(F.col("category").isNotNull()).withColumnRenamed("category", panel.keys[0])
     global_row = metrics.filter(F.col("category").isNull()).first()
     banded = fc.prediction_band(preds, per_key, panel.keys, global_row["rmse"] if global_row else None)
@@ -204,9 +178,12 @@ def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 30, tod
 
 
 def one_step_backtest(spark: SparkSession, source_dir: str, params: dict | None = None) -> DataFrame:
-    """Holdout accuracy of the current model version (fitted on the training rows)."""
-    _, _, _, metrics = current_model(spark, source_dir, params)
-    return metrics.select("category", "n", "mape", "smape", "rmse")
+    """Accuracy on the newest 30 days of the current model's twin that was fitted without its holdout."""
+    version, _, _, _ = current_model(spark, source_dir, params)
+    model = PipelineModel.load(f"{Registry(spark, source_dir).version_dir(version)}/holdout_model")
+    panel = DemandPanel(spark, source_dir)
+    _, valid, _ = fc.time_split(panel.stored_frame, HOLDOUT_DAYS)
+    return _validation_metrics(model, valid, panel.keys)
 
 
 def model_monitoring(spark: SparkSession, source_dir: str, params: dict | None = None,

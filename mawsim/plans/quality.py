@@ -11,7 +11,7 @@ from mawsim.operators import governance, quality
 from mawsim.operators.quality import ORDER_STATUSES, PAYMENT_STATUSES, SHIPMENT_STATUSES
 from mawsim.plans.warehouse import Warehouse
 from mawsim.sources.schemas import ID_COLUMNS, SOURCE_SCHEMAS
-from mawsim.sources.tables import Sources
+from mawsim.sources.tables import Sources, source_path
 
 # Required (not-null) columns of the raw source tables.
 REQUIRED_COLUMNS = {
@@ -141,10 +141,14 @@ def event_uplift_check(spark: SparkSession, source_dir: str,
     return quality.event_uplift(Sources(spark, source_dir).shop_orders, window, baseline, ratio)
 
 
+def _stored_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Every source table with the schema its files really have, undeclared columns included."""
+    return {name: spark.read.parquet(source_path(source_dir, name)) for name in SOURCE_SCHEMAS}
+
+
 def pii_column_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal-data columns of every source table (no rows: the table may feed models)."""
-    src = Sources(spark, source_dir)
-    return governance.pii_columns(spark, {name: src[name] for name in SOURCE_SCHEMAS})
+    return governance.pii_columns(spark, _stored_tables(spark, source_dir))
 
 
 def quality_checks(wh: Warehouse) -> DataFrame:
@@ -222,5 +226,4 @@ def quality_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def governance_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Governance tags of every column of every source table (also attached as metadata)."""
-    src = Sources(spark, source_dir)
-    return governance.governance_catalog(spark, {name: src[name] for name in SOURCE_SCHEMAS})
+    return governance.governance_catalog(spark, _stored_tables(spark, source_dir))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mawsim.operators import dimensions as dims
 from mawsim.operators import fact as fact_ops
-from mawsim.operators import reports
+from mawsim.operators import marketing, reports
 from mawsim.plans.warehouse import Warehouse
+from mawsim.sources.tables import Sources, source_path
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,26 +87,26 @@ def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_kpis(spark: SparkSession, source_dir: str, start=dt.date(2025, 1, 1),
                end=dt.date(2025, 3, 31)) -> DataFrame:
     """Headline KPIs of a date range (default: first quarter of 2025)."""
-    return reports.sales_kpis(Warehouse(spark, source_dir).fact_sales, start, end)
+    return reports.sales_kpis(Warehouse(spark, source_dir, start, end).fact_sales, start, end)
 
 
 def revenue_by_day(spark: SparkSession, source_dir: str, start=dt.date(2024, 11, 1),
                    end=dt.date(2024, 12, 31)) -> DataFrame:
     """Daily revenue and units of a date range (default: the 2024 holiday season)."""
-    return reports.revenue_by_day(Warehouse(spark, source_dir).fact_sales, start, end)
+    return reports.revenue_by_day(Warehouse(spark, source_dir, start, end).fact_sales, start, end)
 
 
 def top_categories(spark: SparkSession, source_dir: str, start=dt.date(2025, 1, 1),
                    end=dt.date(2025, 6, 30)) -> DataFrame:
     """Category ranking of a date range (default: first half of 2025)."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse(spark, source_dir, start, end)
     return reports.top_categories(wh.fact_sales, wh.dim_product, start, end)
 
 
 def top_channels(spark: SparkSession, source_dir: str, start=dt.date(2025, 1, 1),
                  end=dt.date(2025, 6, 30)) -> DataFrame:
     """Channel ranking of a date range (default: first half of 2025)."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse(spark, source_dir, start, end)
     return reports.top_channels(wh.fact_sales, wh.dim_channel, start, end)
 
 
@@ -142,3 +143,17 @@ def stock_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return reports.stock_by_category(wh.stg_inventory, wh.stg_products, wh.dim_product)
 
+
+def marketing_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Impressions, clicks, conversions and their rates per marketing source and campaign."""
+    return marketing.funnel(Sources(spark, source_dir).marketing_events)
+
+
+def shipment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered share, transit days and impossible dates per carrier."""
+    return marketing.carrier_performance(Sources(spark, source_dir).shipments)
+
+
+def stg_rag_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Questions that customers put to the chat assistant."""
+    return marketing.assistant_questions(spark.read.parquet(source_path(source_dir, "conversations")))
