@@ -84,7 +84,8 @@ def log_checks(spark: SparkSession, results: DataFrame, log_path: str, run_id: s
 def upsert_run_log(spark: SparkSession, root: str, records: DataFrame) -> DataFrame:
     """Apply run-status records to the versioned run log and commit the new version."""
     table = sinks.VersionedTable(spark, f"{root}/run_log", SOURCE_SCHEMAS["pipeline_runs"])
-    merged = upsert(table.current(), records.select(*RUN_LOG_COLUMNS), ["run_id"], RUN_UPDATE_COLUMNS)
+    merged = upsert(table.current(), records.select(*RUN_LOG_COLUMNS), ["run_id"],
+                    [*RUN_UPDATE_COLUMNS, "error_message"])
     table.commit(merged.checkpoint())
     return table.current()
 
@@ -111,19 +112,25 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, now: dt.datetime | N
     """Full rebuild of silver and gold, with checks and a run-log entry; returns the fact.
 
     The run is marked 'failed' when any check has violations (the published
-    tables stay, so the failure can be inspected), else 'success'.
+    tables stay, so the failure can be inspected) or the rebuild breaks off,
+    else 'success'.
     """
     started = now or _now()
     run_id = f"warehouse_refresh__{started:%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
     root = work_dir(spark, source_dir, "")
     upsert_run_log(spark, root, _run_record(spark, run_id, "warehouse_refresh", "running", None,
                                             started, None, started, started))
-    wh = Warehouse(spark, source_dir)
-    gold_root = f"{root}gold"
-    published = publish_gold(wh, gold_root)
-    results = quality_checks(_use_published(wh, published))
-    logged = log_checks(spark, results, f"{root}check_log", run_id, _now())
-    failed = logged.filter(~F.col("passed")).limit(1).count() > 0
+    try:
+        wh = Warehouse(spark, source_dir)
+        published = publish_gold(wh, f"{root}gold")
+        results = quality_checks(_use_published(wh, published))
+        logged = log_checks(spark, results, f"{root}check_log", run_id, _now())
+        failed = logged.filter(~F.col("passed")).limit(1).count() > 0
+    except Exception as problem:
+        ended = _now()
+        upsert_run_log(spark, root, _run_record(spark, run_id, "warehouse_refresh", "failed", None, None, ended,
+                                                started, ended, f"{type(problem).__name__}: {problem}"[:2000]))
+        raise
     fact = published["fact_sales"]
     n_rows = fact.count()
     ended = _now()

@@ -1,4 +1,4 @@
-"""Model jobs with few trees: training, backtest, forecasts and the personal-data guard."""
+"""Jobs as a whole: models with few trees, the personal-data guard, and a refresh that breaks off."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from mawsim.plans import modeling, quality
+from mawsim.plans import modeling, quality, refresh
+from mawsim.session import work_dir
 from mawsim.sources.schemas import SOURCE_SCHEMAS
 
 FEW = {"maxIter": 3}
@@ -39,3 +40,15 @@ def test_guard_reports_columns_the_files_really_have(spark, sf_small, tmp_path):
     assert ("stock_levels", "Phone") in found
     tags = quality.governance_tags(spark, str(tmp_path)).filter("table_name = 'stock_levels' and lower(column_name) = 'phone'")
     assert tags.first()["pii"]
+
+
+def test_refresh_that_breaks_off_is_logged_as_failed(spark, sf_small, monkeypatch):
+    def broken(*_):
+        raise RuntimeError("disk full")
+
+    monkeypatch.setattr(refresh, "publish_gold", broken)
+    with pytest.raises(RuntimeError, match="disk full"):
+        refresh.warehouse_refresh(spark, sf_small)
+    log = refresh.sinks.VersionedTable(spark, f"{work_dir(spark, sf_small, '')}/run_log", SOURCE_SCHEMAS["pipeline_runs"]).current()
+    last = log.orderBy(F.desc("created_at"), F.desc("run_at")).first()
+    assert last["status"] == "failed" and "disk full" in last["error_message"]
