@@ -9,6 +9,8 @@ the range, so its size is bounded by the calendar, not by sales volume.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def date_bounds(df: DataFrame, date_col: str = "date"):
     return row["lo"], row["hi"]
 
 
-def densify(daily: DataFrame, keys: list[str], value_col: str = "units") -> DataFrame:
+def densify(daily: DataFrame, keys: list[str], value_col: str = "units", days: int | None = None) -> DataFrame:
     """Every key on every day of the global date range; missing days get 0.0.
 
     NULL keys are dropped and repeated (key, date) rows are summed.  Each
@@ -34,13 +36,17 @@ def densify(daily: DataFrame, keys: list[str], value_col: str = "units") -> Data
     rows of 0.0; these are unioned with the sales rows, hash-partitioned once
     by the key and summed per (key, date).  That single partitioning also
     serves the later windows over each series and the join with the codes.
+    With ``days`` only the newest days of the range are built, still for every
+    key ever sold.
     """
     clean = daily.dropna(subset=keys)
     lo, hi = date_bounds(clean)
     spark = daily.sparkSession
     if lo is None:
         return spark.createDataFrame([], clean.select(*keys, "date", value_col).schema)
-    sales = clean.select(*keys, "date", F.col(value_col).cast("double").alias(value_col))
+    if days is not None:
+        lo = max(lo, hi - dt.timedelta(days=days - 1))
+    sales = clean.filter(F.col("date") >= F.lit(lo)).select(*keys, "date", F.col(value_col).cast("double").alias(value_col))
     grid = (clean.select(*keys).distinct()
             .select(*keys, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date"),
                     F.lit(0.0).alias(value_col)))

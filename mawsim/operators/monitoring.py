@@ -20,6 +20,7 @@ DRIFT_P_VALUE = 0.05
 DRIFT_RELATIVE_SHIFT = 0.30
 DRIFT_BREACH = 0.5
 MAPE_BREACH = 0.30
+CURRENT_DAYS, REFERENCE_DAYS = 30, 90
 KS_BUCKETS = 64
 KS_TERMS = 200
 
@@ -32,7 +33,7 @@ def _ts(value) -> dt.datetime:
     return value
 
 
-def drift_windows(frame: DataFrame, current: int = 30, reference: int = 90) -> DataFrame:
+def drift_windows(frame: DataFrame, current: int = CURRENT_DAYS, reference: int = REFERENCE_DAYS) -> DataFrame:
     """Adds ``window_label``: 'current' for (m-current, m], 'reference' for the ``reference`` days before.
 
     ``m`` is the latest date of the whole frame; rows outside both windows are dropped.

@@ -18,13 +18,18 @@ from mawsim.sources.tables import Sources
 
 
 class DemandPanel:
-    """The demand series of one source folder at a chosen grain (default: category)."""
+    """The demand series of one source folder at a chosen grain (default: category).
 
-    def __init__(self, spark: SparkSession, source_dir: str, keys: tuple[str, ...] = ("category",)):
+    ``days`` cuts the dense panel and the features to the newest days.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, keys: tuple[str, ...] = ("category",),
+                 days: int | None = None):
         self.spark = spark
         self.source_dir = source_dir
         checkpoint_root(spark)
         self.keys = list(keys)
+        self.days = days
         self.wh = Warehouse(spark, source_dir)
 
     @cached_property
@@ -38,11 +43,12 @@ class DemandPanel:
 
     @cached_property
     def dense(self) -> DataFrame:
-        return dem.densify(self.daily, self.keys)
+        return dem.densify(self.daily, self.keys, days=self.days)
 
     @cached_property
     def codes(self) -> DataFrame:
-        return dem.dense_index(self.dense, self.keys[0], "category_code")
+        # The sparse series has the same keys in far fewer rows.
+        return dem.dense_index(self.daily.dropna(subset=self.keys), self.keys[0], "category_code")
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -22,6 +22,7 @@ from mawsim.operators import forecast as fc
 from mawsim.operators import monitoring as mon
 from mawsim.operators.runlog import merge_run_records
 from mawsim.plans.features import DemandPanel
+from mawsim.plans.monitoring import window_panel
 from mawsim.session import work_dir
 from mawsim.sources import sinks
 from mawsim.sources.schemas import SOURCE_SCHEMAS
@@ -189,9 +190,8 @@ def one_step_backtest(spark: SparkSession, source_dir: str, params: dict | None
 def model_monitoring(spark: SparkSession, source_dir: str, params: dict | None = None,
                      retrain: bool = True) -> DataFrame:
     """Drift and current-window error of the current model; logs a metrics row, retrains on breach."""
-    panel = DemandPanel(spark, source_dir)
     version, model, _, _ = current_model(spark, source_dir, params)
-    windows = mon.drift_windows(panel.stored_frame)
+    windows = mon.drift_windows(window_panel(spark, source_dir).stored_frame)
     drift = mon.drift_score(mon.ks_two_sample(windows, mon.MONITORED_FEATURES + [mon.TARGET]))
     current = fc.score(model, windows.filter(F.col("window_label") == "current"))
     health = mon.model_health(drift, mon.error_metrics(current)).first()

@@ -15,6 +15,13 @@ from mawsim.plans.warehouse import Warehouse
 from mawsim.sources.tables import Sources
 
 KS_COLUMNS = mon.MONITORED_FEATURES + [mon.TARGET]
+# Both windows, and the days before them that their lags and rolling means reach back to.
+WINDOW_DAYS = mon.CURRENT_DAYS + mon.REFERENCE_DAYS + max(*dem.LAGS, *dem.ROLLING)
+
+
+def window_panel(spark: SparkSession, source_dir: str) -> DemandPanel:
+    """The demand panel of the two drift windows."""
+    return DemandPanel(spark, source_dir, days=WINDOW_DAYS)
 
 
 def _windows(panel: DemandPanel) -> DataFrame:
@@ -23,18 +30,18 @@ def _windows(panel: DemandPanel) -> DataFrame:
 
 def drift_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature-frame rows of the current 30-day window and the 90-day reference before it."""
-    p = DemandPanel(spark, source_dir)
+    p = window_panel(spark, source_dir)
     return _windows(p).select(*p.keys, "date", "window_label")
 
 
 def ks_drift_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """KS statistic, p-value and means per monitored column, reference against current."""
-    return mon.ks_two_sample(_windows(DemandPanel(spark, source_dir)), KS_COLUMNS)
+    return mon.ks_two_sample(_windows(window_panel(spark, source_dir)), KS_COLUMNS)
 
 
 def drift_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of drifted features and target drift."""
-    ks = mon.ks_two_sample(_windows(DemandPanel(spark, source_dir)), KS_COLUMNS)
+    ks = mon.ks_two_sample(_windows(window_panel(spark, source_dir)), KS_COLUMNS)
     return mon.drift_score(ks)
 
 
@@ -53,7 +60,7 @@ def forecast_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drift, current-window error of the lag-7 stand-in and the breach flag."""
-    windows = _windows(DemandPanel(spark, source_dir))
+    windows = _windows(window_panel(spark, source_dir))
     drift = mon.drift_score(mon.ks_two_sample(windows, KS_COLUMNS))
     current = lag7_scored(windows.filter(F.col("window_label") == "current"))
     return mon.model_health(drift, mon.error_metrics(current))
@@ -66,8 +73,7 @@ def drift_profile(spark: SparkSession, source_dir: str, scored: DataFrame | None
     lag-7 stand-in predicts.  One row per column: KS statistic and p-value,
     both means, the drift flag, and the prediction error of each window.
     """
-    p = DemandPanel(spark, source_dir)
-    frame = scored if scored is not None else lag7_scored(p.stored_frame)
+    frame = scored if scored is not None else lag7_scored(window_panel(spark, source_dir).stored_frame)
     windows = mon.drift_windows(frame)
     cols = dem.FEATURE_COLUMNS + [mon.TARGET, "prediction"]
     ks = mon.ks_two_sample(windows, cols)

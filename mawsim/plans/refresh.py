@@ -1,16 +1,19 @@
 """Warehouse refresh, quality suite, lake export and run-log jobs.
 
-A refresh publishes the gold layer as Parquet under the job's working folder
-(full rebuild), computes the gold views from the published fact instead of
-re-deriving it, runs the declared checks on the published tables, logs every
-check result, and upserts one run-log row carrying the real status.
+A refresh writes the gold layer as Parquet under the job's working folder (full
+rebuild) and computes the gold views from the written fact instead of deriving
+it again.  It writes beside the published gold, runs the declared checks on the
+new tables, and publishes them only if all pass.  Every check result is logged,
+and one run-log row carries the real status.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +22,7 @@ from mawsim.operators import reports
 from mawsim.operators.runlog import RUN_LOG_COLUMNS, RUN_UPDATE_COLUMNS, merge_run_records, upsert
 from mawsim.plans.quality import quality_checks
 from mawsim.plans.warehouse import Warehouse
-from mawsim.session import fresh_dir, work_dir
+from mawsim.session import work_dir
 from mawsim.sources import sinks
 from mawsim.sources.schemas import SOURCE_SCHEMAS
 from mawsim.sources.tables import Sources
@@ -36,6 +39,10 @@ CHECK_LOG_SCHEMA = T.StructType([
 ])
 
 
+# Which of the two gold folders readers use: the newest row counts.
+PUBLISHED_SCHEMA = T.StructType([T.StructField("folder", T.StringType()), T.StructField("published_at", T.TimestampType())])
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -98,47 +105,70 @@ def _run_record(spark: SparkSession, run_id: str, dag_id: str, status: str, rows
         SOURCE_SCHEMAS["pipeline_runs"])
 
 
-def run_quality_suite(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
-    """Publish gold, run the declared checks on it and log one row per check."""
-    run_id = run_id or f"quality__{uuid.uuid4().hex[:12]}"
-    wh = Warehouse(spark, source_dir)
-    published = publish_gold(wh, fresh_dir(spark, source_dir, "gold"))
-    results = quality_checks(_use_published(wh, published))
-    logged = log_checks(spark, results, work_dir(spark, source_dir, "check_log"), run_id, _now())
-    return logged.select("kind", "table_name", "column_name", "violations", "passed")
+def published_gold(spark: SparkSession, source_dir: str) -> str | None:
+    """The folder of the gold tables that last passed their checks, or None before the first."""
+    root = work_dir(spark, source_dir, "gold")
+    newest = sinks.read_or_empty(spark, f"{root}/published", PUBLISHED_SCHEMA).orderBy(F.desc("published_at")).first()
+    return f"{root}/{newest['folder']}" if newest else None
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Full rebuild of silver and gold, with checks and a run-log entry; returns the fact.
+def _logged_run(spark: SparkSession, source_dir: str, job: str, started: dt.datetime,
+                build: Callable[[], Warehouse]) -> tuple[Warehouse, DataFrame, bool]:
+    """Build the gold tables, check them, and log every check and the run with its real status.
 
-    The run is marked 'failed' when any check has violations (the published
-    tables stay, so the failure can be inspected) or the rebuild breaks off,
-    else 'success'.
+    Returns the warehouse, the logged checks and whether all passed.  A run
+    that breaks off is logged as failed before the error is raised again.
     """
-    started = now or _now()
-    run_id = f"warehouse_refresh__{started:%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
+    run_id = f"{job}__{started:%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
     root = work_dir(spark, source_dir, "")
-    upsert_run_log(spark, root, _run_record(spark, run_id, "warehouse_refresh", "running", None,
-                                            started, None, started, started))
+    upsert_run_log(spark, root, _run_record(spark, run_id, job, "running", None, started, None, started, started))
     try:
-        wh = Warehouse(spark, source_dir)
-        published = publish_gold(wh, f"{root}gold")
-        results = quality_checks(_use_published(wh, published))
-        logged = log_checks(spark, results, f"{root}check_log", run_id, _now())
-        failed = logged.filter(~F.col("passed")).limit(1).count() > 0
+        wh = build()
+        logged = log_checks(spark, quality_checks(wh), f"{root}check_log", run_id, _now())
+        passed = logged.filter(~F.col("passed")).limit(1).count() == 0
+        rows = wh.fact_sales.count()
     except Exception as problem:
         ended = _now()
-        upsert_run_log(spark, root, _run_record(spark, run_id, "warehouse_refresh", "failed", None, None, ended,
+        upsert_run_log(spark, root, _run_record(spark, run_id, job, "failed", None, None, ended,
                                                 started, ended, f"{type(problem).__name__}: {problem}"[:2000]))
         raise
-    fact = published["fact_sales"]
-    n_rows = fact.count()
     ended = _now()
-    error = "quality checks failed" if failed else None
-    upsert_run_log(spark, root, _run_record(spark, run_id, "warehouse_refresh",
-                                            "failed" if failed else "success", n_rows, None, ended,
-                                            started, ended, error))
-    return fact
+    upsert_run_log(spark, root, _run_record(spark, run_id, job, "success" if passed else "failed", rows, None, ended,
+                                            started, ended, None if passed else "quality checks failed"))
+    return wh, logged, passed
+
+
+def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the declared checks on freshly built gold tables, which are not kept; one row per check."""
+    wh = Warehouse(spark, source_dir)
+    fact = wh.fact_sales.persist(StorageLevel.DISK_ONLY)
+    try:
+        _, logged, _ = _logged_run(spark, source_dir, "quality_check_suite", _now(),
+                                   lambda: _use_published(wh, {**{n: getattr(wh, n) for n in DIMENSIONS}, "fact_sales": fact}))
+    finally:
+        fact.unpersist()
+    return logged.select("kind", "table_name", "column_name", "violations", "passed")
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Full rebuild of silver and gold, with checks and a run-log entry; returns the new fact.
+
+    Two gold folders take turns.  The new tables go to the one that is not
+    published, and become the published ones (see ``published_gold``) only when
+    every check passes.  Otherwise the run is marked 'failed', readers keep the
+    former tables, and the new ones stay for inspection until the next run.
+    """
+    root = work_dir(spark, source_dir, "gold")
+    folder = "b" if published_gold(spark, source_dir) == f"{root}/a" else "a"
+
+    def build() -> Warehouse:
+        wh = Warehouse(spark, source_dir)
+        return _use_published(wh, publish_gold(wh, f"{root}/{folder}"))
+
+    wh, _, passed = _logged_run(spark, source_dir, "warehouse_refresh", now or _now(), build)
+    if passed:
+        sinks.append(spark.createDataFrame([(folder, _now())], PUBLISHED_SCHEMA), f"{root}/published")
+    return wh.fact_sales
 
 
 def lake_export(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

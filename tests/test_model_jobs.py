@@ -8,7 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from mawsim.plans import modeling, quality, refresh
+from mawsim.operators import monitoring as mon
+from mawsim.plans import features, modeling, monitoring, quality, refresh
 from mawsim.session import work_dir
 from mawsim.sources.schemas import SOURCE_SCHEMAS
 
@@ -49,6 +50,40 @@ def test_refresh_that_breaks_off_is_logged_as_failed(spark, sf_small, monkeypatc
     monkeypatch.setattr(refresh, "publish_gold", broken)
     with pytest.raises(RuntimeError, match="disk full"):
         refresh.warehouse_refresh(spark, sf_small)
-    log = refresh.sinks.VersionedTable(spark, f"{work_dir(spark, sf_small, '')}/run_log", SOURCE_SCHEMAS["pipeline_runs"]).current()
-    last = log.orderBy(F.desc("created_at"), F.desc("run_at")).first()
+    last = _last_run(spark, sf_small)
     assert last["status"] == "failed" and "disk full" in last["error_message"]
+
+
+def _last_run(spark, source_dir):
+    log = refresh.sinks.VersionedTable(spark, f"{work_dir(spark, source_dir, '')}/run_log", SOURCE_SCHEMAS["pipeline_runs"])
+    return log.current().orderBy(F.desc("created_at"), F.desc("run_at")).first()
+
+
+def test_gold_that_fails_its_checks_is_not_published(spark, sf_small, monkeypatch):
+    def checks(violations):
+        return lambda wh: spark.createDataFrame(
+            [("not_null", "fact_sales", "order_id", violations, violations == 0)],
+            "kind string, table_name string, column_name string, violations long, passed boolean")
+
+    monkeypatch.setattr(refresh, "quality_checks", checks(0))
+    rows = refresh.warehouse_refresh(spark, sf_small).count()
+    good = refresh.published_gold(spark, sf_small)
+    assert _last_run(spark, sf_small)["status"] == "success"
+    monkeypatch.setattr(refresh, "quality_checks", checks(3))
+    for _ in range(2):
+        refresh.warehouse_refresh(spark, sf_small)
+        assert _last_run(spark, sf_small)["status"] == "failed"
+    assert refresh.published_gold(spark, sf_small) == good
+    assert spark.read.parquet(f"{good}/fact_sales").count() == rows > 0
+
+
+def test_quality_suite_logs_a_failed_run_for_violations(spark, sf_small):
+    results = {(r["kind"], r["table_name"], r["column_name"]): r for r in quality.quality_check_suite(spark, sf_small).collect()}
+    assert not results["accepted_values", "shop_orders", "order_status"]["passed"]
+    assert results["unique", "fact_sales", "sale_key"]["passed"]
+    assert _last_run(spark, sf_small)["status"] == "failed"
+
+
+def test_drift_panel_of_the_newest_days_equals_the_whole_one(spark, sf_small):
+    windows = lambda panel: {tuple(r) for r in mon.drift_windows(panel.frame).collect()}
+    assert windows(monitoring.window_panel(spark, sf_small)) == windows(features.DemandPanel(spark, sf_small))
