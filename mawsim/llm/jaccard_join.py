@@ -43,6 +43,8 @@ LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256)
 BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+# Powers for texts, or slices of short texts, of up to a million bytes.
+POWERS = {base: np.cumprod(np.full(1 << 20, base, np.uint64)) for base in (BASE, INVERSE)}
 # At most so many frequent shingles are put last; the number affects speed only.
 FREQUENT = 1 << 17
 # A frequent shingle is dealt into so many parts.
@@ -57,6 +59,17 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from the first on."""
+    return POWERS[base][:n] if n <= len(POWERS[base]) else np.cumprod(np.full(n, base, np.uint64))
+
+
+def _distinct(s: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for whole numbers, sorting is faster than the hash table of ``np.unique``."""
+    s = np.sort(s)
+    return s[np.append(True, s[1:] != s[:-1])] if len(s) else s
+
+
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Sorted distinct hashes of the word n-grams of each text."""
     data, offsets = arrow_text.utf8(texts)
@@ -70,9 +83,8 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     starts, ends = np.flatnonzero(~white & before), np.flatnonzero(~white & after) + 1
     # Polynomial hash of each word from running sums over all bytes.
     running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTES[data] * np.cumprod(np.full(len(data), BASE, np.uint64)), out=running[1:])
-    back = np.cumprod(np.full(len(data), INVERSE, np.uint64))
-    words = _mix((running[ends] - running[starts]) * back[starts])
+    np.cumsum(BYTES[data] * _powers(BASE, len(data)), out=running[1:])
+    words = _mix((running[ends] - running[starts]) * _powers(INVERSE, len(data))[starts])
     first = np.searchsorted(starts, offsets)
     grams = np.zeros(max(len(words) - size + 1, 0), np.uint64)
     for k in range(size):
@@ -80,7 +92,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     grams = _mix(grams)
     for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
         if b - a >= size:
-            sets[i] = np.unique(grams[a:b - size + 1])
+            sets[i] = _distinct(grams[a:b - size + 1])
         elif b > a:
             whole = U(b - a)
             for w in words[a:b]:
@@ -159,8 +171,10 @@ class Lists:
         # Lists left out of the merge: the more, the fewer counts a candidate needs.
         skipped = min(int(needed / (0.02 * math.log2(self.lengths[codes[-1]] + 1) + 1)) // 2, needed - 1)
         short, long = codes[:len(codes) - skipped], codes[len(codes) - skipped:]
-        counts = np.bincount(np.concatenate([self.owners[a:b] for a, b in zip(self.starts[short].tolist(), self.ends[short].tolist())]),
-                             minlength=query + 1)[:query]
+        lengths = self.lengths[short]
+        ends = np.cumsum(lengths)
+        entries = np.arange(ends[-1]) + np.repeat(self.starts[short] - (ends - lengths), lengths)
+        counts = np.bincount(self.owners[entries], minlength=query + 1)[:query]
         found = np.flatnonzero(counts >= needed - skipped)
         found = found[self.sizes[found] >= self.threshold * size - 1e-9]
         counts = counts[found]
