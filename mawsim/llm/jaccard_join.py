@@ -51,6 +51,8 @@ FREQUENT = 1 << 17
 SALTS = 32
 # Shingles that one task compares at a time.
 BLOCK = 1 << 20
+# Bits of the filter that keeps texts without a partner from being moved (16 MB).
+FILTER_BITS = 27
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -240,7 +242,8 @@ def _cells(docs: DataFrame, classes: DataFrame, threshold: float, size: int, id_
                     continue
                 seen.add(node)
                 rare, often = _rare_first(s, frequent.value, _reach(threshold, len(s)))
-                shingles.append(rare)
+                # 48 bits suffice to bring texts together; whether they are similar is decided on whole hashes.
+                shingles.append(rare >> U(16))
                 parts.append(np.where(often, 1 + node % SALTS, 0).astype(np.int32))
                 nodes.append(np.full(len(rare), node, np.int64))
             if nodes:
@@ -252,8 +255,13 @@ def _cells(docs: DataFrame, classes: DataFrame, threshold: float, size: int, id_
     postings = docs.select(text_col).mapInArrow(post, "s long not null, part int not null, node long not null").repartition(partitions, "s", "part")
     groups = (postings.groupBy("s", "part").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .filter("low < high or part > 0"))
-    hubs = groups.groupBy("s").agg(F.min("low").alias("cell"), F.max("high").alias("last")).filter("cell < last")
-    shared = postings.join(groups.join(hubs, "s").select("s", "part", "cell"), ["s", "part"])
+    # The parts of a shingle as bits of one number, so that they need not be read again.
+    part_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("part"))
+    hubs = (groups.groupBy("s").agg(F.min("low").alias("cell"), F.max("high").alias("last"), F.bit_or(part_bit).alias("parts"))
+            .filter("cell < last"))
+    parts = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.filter(
+        F.sequence(F.lit(0), F.lit(SALTS)), lambda p: F.call_function("getbit", F.col("parts"), p) == 1))
+    shared = postings.join(hubs.select("s", "cell", F.explode(parts).alias("part")), ["s", "part"])
     members = shared.groupBy("node", "cell").agg(F.count_distinct("s").alias("n")).join(classes, "node").checkpoint()
     members = _with_partners(members, threshold)
     blocks = members.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
@@ -265,14 +273,18 @@ def _cells(docs: DataFrame, classes: DataFrame, threshold: float, size: int, id_
             .groupBy(id_col).agg(F.flatten(F.collect_list("pairs")).alias("cells")))
 
 
+def _likely(docs: DataFrame, wanted: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``wanted``, and a few others: a filter of fixed size, applied where rows are read."""
+    spot = F.shiftrightunsigned(F.xxhash64(id_col), 64 - FILTER_BITS)
+    group, place = F.shiftright(spot, 15), spot.bitwiseAND(F.lit((1 << 15) - 1))
+    bits = wanted.groupBy(group.alias("__group")).agg(F.bitmap_construct_agg(place).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    held = F.call_function("getbit", byte, place.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return docs.join(F.broadcast(bits), group == F.col("__group")).filter(held).select(docs.columns)
+
+
 def _links(docs: DataFrame, cells: DataFrame, threshold: float, size: int, id_col: str, text_col: str) -> DataFrame:
     """A spanning forest ``(a, b)`` of the links between classes."""
-    def sets(texts: pa.Array) -> list[pa.Array]:
-        found = shingle_sets(texts, size)
-        ends = np.cumsum([0, *map(len, found)])
-        return [pa.array([_key(s) if len(s) else None for s in found], pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))]
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, found, total, last = [], [], 0, None
 
@@ -280,23 +292,23 @@ def _links(docs: DataFrame, cells: DataFrame, threshold: float, size: int, id_co
             edges = forest(nodes, found, threshold)
             return pa.RecordBatch.from_arrays([pa.array([e[k] for e in edges], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-        for batch in batches:
-            lists = batch.column("shingles")
-            flat, ends = lists.flatten().to_numpy().view(np.uint64), np.cumsum([0, *lists.value_lengths().to_pylist()])
-            for i, (cell, node) in enumerate(zip(batch.column("cell").to_pylist(), batch.column("node").to_pylist())):
+        for batch in arrow_text.slices(batches, "text"):
+            for cell, shingles in zip(batch.column("cell").to_pylist(), shingle_sets(batch.column("text"), size)):
+                if not len(shingles):
+                    continue
                 # Small cells are searched together; their texts may be linked across cells as well.
                 if cell != last and total >= BLOCK:
                     yield finish()
                     nodes, found, total = [], [], 0
                 last = cell
-                nodes.append(node)
-                found.append(flat[ends[i]:ends[i + 1]].copy())
-                total += len(found[-1])
+                nodes.append(_key(shingles))
+                found.append(shingles)
+                total += len(shingles)
         yield finish()
 
-    texts = docs.select(id_col, text_col).join(cells, id_col)
-    members = (arrow_text.add_columns(texts, text_col, "node long, shingles array<long>", sets, keep=["cells"])
-               .select(F.explode("cells").alias("cell"), "node", "shingles").filter("node is not null"))
+    # Texts are moved rather than their shingles, which take twice the room.
+    members = (_likely(docs.select(id_col, text_col), cells, id_col).join(cells, id_col)
+               .select(F.explode("cells").alias("cell"), F.col(text_col).alias("text")))
     return members.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "a long, b long")
 
 
