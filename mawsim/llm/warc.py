@@ -58,7 +58,7 @@ def _record(page: dict, date: str) -> bytes:
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def _dictionary(records: list[bytes], size: int = 32 << 10, sample: int = 4 << 20) -> bytes:
+def _dictionary(records: list[bytes], size: int = 32 << 10, sample: int = 1 << 20) -> bytes:
     """A dictionary trained on the archive's first records, or their plain start where these are too few."""
     chosen, used = [], 0
     for r in records:
@@ -79,14 +79,15 @@ def write_archive(path: str, records: list[bytes]) -> int:
     system, place = _filesystem(path)
     system.create_dir(place.rsplit("/", 1)[0], recursive=True)
     packed = zstandard.ZstdCompressor(level=9).compress(dictionary)
-    with system.open_output_stream(place) as out:
+    # The stream must not compress by itself, as it would for this file name.
+    with system.open_output_stream(place, compression=None) as out:
         out.write(struct.pack("<II", DICTIONARY_MAGIC, len(packed)) + packed)
         for record in records:
             out.write(coder.compress(record))
         return out.tell()
 
 
-def frames(data: bytes, step: int = 1 << 16) -> Iterator[bytes]:
+def frames(data: bytes, step: int = 1 << 14) -> Iterator[bytes]:
     """The records of an archive, one Zstandard frame each, decoded with the dictionary in its first frame."""
     view, at, decoder = memoryview(data), 0, zstandard.ZstdDecompressor()
     if len(data) >= 8 and struct.unpack_from("<I", data)[0] == DICTIONARY_MAGIC:
@@ -183,7 +184,7 @@ def read_archives(manifest: DataFrame, payloads: bool = True) -> DataFrame:
         for batch in batches:
             for path in batch.column("archive").to_pylist():
                 system, place = _filesystem(path)
-                with system.open_input_stream(place) as f:
+                with system.open_input_stream(place, compression=None) as f:
                     data = f.read()
                 rows, size = [], 0
                 for record in frames(data):

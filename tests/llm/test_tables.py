@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from mawsim.llm import html_wrappers, jaccard_join, mixing, neighbours, warc
@@ -123,6 +124,21 @@ def test_archive_round_trip(spark, tmp_path):
         assert r["payload"] == (None if i < 3 else payload)
 
 
+def test_archive_file_is_a_dictionary_and_a_frame_per_record(tmp_path):
+    records = [b"WARC/1.1\r\n" + f"record {i} ".encode() * 300 for i in range(200)]
+    size = warc.write_archive(f"{tmp_path}/a.warc.zst", records)
+    data = (tmp_path / "a.warc.zst").read_bytes()
+    assert len(data) == size and int.from_bytes(data[:4], "little") == warc.DICTIONARY_MAGIC
+    first = 8 + int.from_bytes(data[4:8], "little")
+    dictionary = zstandard.ZstdCompressionDict(zstandard.ZstdDecompressor().decompress(data[8:first]))
+    found, at = [], first
+    while at < size:
+        frame = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
+        found.append(frame.decompress(data[at:]))
+        at = size - len(frame.unused_data)
+    assert found == records == list(warc.frames(data))
+
+
 def test_damaged_records_are_named():
     good = warc._record({"page_id": 1, "url": "u", "payload": b"text", "refers_to": None, "digest": hashlib.sha1(b"text").hexdigest()}, "d")
     assert warc.parse(good)["problem"] is None
