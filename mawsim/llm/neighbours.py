@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 LINES = 96
 FIRST_HALF_WIDTH, WIDEN = 0.6, 1.15
+# One vector in so many is counted to find the width at which a query's windows hold enough.
+SAMPLE = 8
 # Queries that widen their windows together.
 TOGETHER = 64
 RESULT = "query_id long, vec_id long, score double"
@@ -38,30 +40,39 @@ class LineIndex:
         scaled = vectors / longest
         rest = np.sqrt(np.maximum(1 - (scaled ** 2).sum(axis=1), 0))
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, LINES))
-        spots = (np.column_stack([scaled, rest]) @ self.lines).T
-        order = np.argsort(spots, axis=1, kind="stable")
+        spots = np.ascontiguousarray((np.column_stack([scaled, rest]) @ self.lines).T)
+        order = np.argsort(spots, axis=1)
         self.sorted = np.take_along_axis(spots, order, axis=1)
         # Place of each vector in the sorted array of each line.
         self.place = np.empty(order.shape, np.uint16)
         np.put_along_axis(self.place, order, np.arange(order.shape[1], dtype=np.uint16)[None, :], axis=1)
+        self.sample = np.ascontiguousarray(self.place[:, ::SAMPLE])
+
+    def _inside(self, places: np.ndarray, spots: np.ndarray, half: np.ndarray, threshold: float) -> np.ndarray:
+        """Whether each of the vectors at ``places`` lies in a query's windows on ``threshold`` of the lines."""
+        counts = np.zeros((len(spots), places.shape[1]), np.uint8)
+        for place, line, spot in zip(places, self.sorted, spots.T):
+            low, high = np.searchsorted(line, spot - half), np.searchsorted(line, spot + half, "right")
+            # Places before the window wrap around to large numbers.
+            counts += (place - low.astype(np.uint16)[:, None]) < (high - low).astype(np.uint16)[:, None]
+        return counts >= threshold * LINES
 
     def candidates(self, queries: np.ndarray, threshold: float, least: int) -> list[np.ndarray]:
         """For each query the vectors inside its window on ``threshold`` of the lines, once there are ``least``."""
         spots = (queries / np.sqrt((queries ** 2).sum(axis=1, keepdims=True))) @ self.lines[:-1]
-        size, half = self.place.shape[1], FIRST_HALF_WIDTH
+        half = np.full(len(queries), FIRST_HALF_WIDTH)
         found: list[np.ndarray] = [np.empty(0, np.int64)] * len(queries)
-        waiting = np.arange(len(queries))
-        while len(waiting):
-            counts = np.zeros((len(waiting), size), np.uint8)
-            for place, line, spot in zip(self.place, self.sorted, spots[waiting].T):
-                low, high = np.searchsorted(line, spot - half), np.searchsorted(line, spot + half, "right")
-                # Places before the window wrap around to large numbers.
-                counts += (place - low.astype(np.uint16)[:, None]) < (high - low).astype(np.uint16)[:, None]
-            inside = counts >= threshold * LINES
-            done = inside.sum(axis=1) >= min(least, size)
-            for row in np.flatnonzero(done):
-                found[waiting[row]] = np.flatnonzero(inside[row])
-            waiting, half = waiting[~done], half * WIDEN
+        # A sample tells how wide the windows must be; then all vectors are counted, mostly once.
+        for places, step in ((self.sample, SAMPLE), (self.place, 1)):
+            waiting = np.arange(len(queries))
+            while len(waiting):
+                inside = self._inside(places, spots[waiting], half[waiting], threshold)
+                done = inside.sum(axis=1) >= min(least / step, inside.shape[1])
+                if step == 1:
+                    for row in np.flatnonzero(done):
+                        found[waiting[row]] = np.flatnonzero(inside[row])
+                waiting = waiting[~done]
+                half[waiting] *= WIDEN
         return found
 
 
@@ -78,6 +89,9 @@ def _search(queries: pd.DataFrame, vectors: pd.DataFrame, k: int, threshold: flo
             found = found[ids[found] != query_id]
             # Row by row, so that equal vectors get exactly equal scores.
             scores = (data[found] * query).sum(axis=1)
+            if len(found) > k:
+                good = scores >= np.partition(scores, -k)[-k]
+                found, scores = found[good], scores[good]
             best = np.lexsort((ids[found], -scores))[:k]
             out.append((np.full(len(best), query_id), ids[found][best], scores[best]))
     return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*out)))))
