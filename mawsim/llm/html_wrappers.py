@@ -38,6 +38,8 @@ TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z][^>]*+(?:>|\Z)", re.I | re.S)
 ATTRIBUTE = re.compile(r"([a-z:-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+VALUE = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)")
+HIDDEN = re.compile(r"(?<![^\s=/])hidden(?![^\s=/])", re.I)
 WORD = re.compile(r"[a-z]+")
 
 # Elements that stand inside a line of text.
@@ -53,26 +55,35 @@ ASIDE_NAMES = frozenset(
     "notice notices popup modal overlay newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs "
     "header masthead footer sidebar widget related recommended share sharing social comment comments disqus replies respond "
     "pagination pager toolbar tags".split())
+ASIDE_COMPOUNDS = frozenset("site-header site-footer page-footer site-navigation post-navigation main-navigation main-nav main-menu "
+                            "related-posts related-articles recommended-posts comment-list comments-area share-buttons".split())
 # What marks the main region, strongest first.
 MAIN_NAMES = frozenset("article content post entry story main".split())
 
 
-def _names(attributes: dict[str, str]) -> set[str]:
-    return set(WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()))
+def _names_aside(names: str) -> bool:
+    """Whether a whole class name or id says so: ``cookie-notice`` does, ``has-sidebar`` tells of the layout around it."""
+    return any(name in ASIDE_COMPOUNDS or (words := WORD.findall(name)) and ASIDE_NAMES.issuperset(words) for name in names.split())
+
+
+def _hidden(rest: str) -> bool:
+    """Whether ``hidden`` is an attribute of its own, not part of a name or value."""
+    return "hidden" in rest.lower() and bool(HIDDEN.search(VALUE.sub("=", rest)))
 
 
 def _key(tag: str, rest: str) -> str:
     """Name of an element in a wrapper: its tag, and what its role, class and id say about its region."""
     attributes = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(rest)} if "=" in rest else {}
-    names, role = _names(attributes), attributes.get("role", "").lower()
-    aside = tag in ASIDE or role in ASIDE_ROLES or names & ASIDE_NAMES or re.search(r"\bhidden\b(?!\s*=)", rest, re.I)
-    if aside:
+    names, role = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower(), attributes.get("role", "").lower()
+    if tag in ("html", "body"):
+        return tag  # all text of the page stands in these
+    if tag in ASIDE or role in ASIDE_ROLES or _hidden(rest) or tag not in ("main", "article") and _names_aside(names):
         return f"{tag}-"
     if tag == "article" or attributes.get("itemprop", "").lower() == "articlebody":
         return f"{tag}*3"
     if tag == "main" or role == "main":
         return f"{tag}*2"
-    return f"{tag}*1" if names & MAIN_NAMES and tag not in ("body", "html") else tag
+    return f"{tag}*1" if not MAIN_NAMES.isdisjoint(WORD.findall(names)) else tag
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:

@@ -169,3 +169,12 @@ def test_main_text_of_different_templates(spark):
 def test_wrapper_has_optional_and_repeated_groups():
     one, two = (html_wrappers.structure(p) for p in ("<div><h1>a</h1><p>b</p><p>c</p></div>", "<div><p>b</p></div>"))
     assert html_wrappers.expression(html_wrappers.align(one, two)) == "<div>(<h1>#</>)?(<p>#</>)+</>"
+
+
+def test_layout_class_names_do_not_hide_the_text():
+    for page in ('<body class="has-sidebar"><p>Text</p></body>', '<div class="content no-header"><p>Text</p></div>',
+                 '<article class="overflow-hidden"><p>Text</p></article>', '<main class="sidebar"><p>Text</p></main>',
+                 '<div data-state="not hidden" aria-hidden="false"><p>Text</p></div>'):
+        assert html_wrappers.main_text(page, set()) == "Text"
+    for page in ('<div hidden><p>Text</p></div>', '<div class="x" hidden=""><p>Text</p></div>', '<div class="wide cookie-notice">Text</div>'):
+        assert html_wrappers.main_text(page, set()) == ""
