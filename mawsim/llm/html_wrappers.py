@@ -5,18 +5,18 @@ union-free regular expression over elements: text slots, optional groups ``?``
 and repeated groups ``+``.  It is inferred by aligning page after page: equal
 elements match, neighbouring equal elements become a repeated group, elements
 that only one side has become optional, and texts become slots (after Crescenzi,
-Mecca and Merialdo, 2001).  The slots of the main region are then chosen once
-per host, from element names, roles and class names, and every page is read
-through them.
+Mecca and Merialdo, 2001).  Every page is read through the slots of its host.
+Its main region is the marked element, by element name, role or class name,
+whose slots hold most of its text.
 
 Equal page structures of a host are counted once before they are aligned, and
 alignment goes through partial wrappers, so a host may hold any share of all
 pages.
 
 Defined results: null or empty html gives an empty text; a page without an url
-belongs to the host ''; a page that fills no slot of the main region is read
-through all slots that are not menus, adverts and the like; equal rows get
-equal results.
+belongs to the host ''; a page without a marked element that
+holds most of its text is read through all slots that are not menus, adverts
+and the like; equal rows get equal results.
 """
 
 from __future__ import annotations
@@ -57,8 +57,9 @@ ASIDE_NAMES = frozenset(
     "pagination pager toolbar tags".split())
 ASIDE_COMPOUNDS = frozenset("site-header site-footer page-footer site-navigation post-navigation main-navigation main-nav main-menu "
                             "related-posts related-articles recommended-posts comment-list comments-area share-buttons".split())
-# What marks the main region, strongest first.
+# Class names that mark a main region; main and article elements are stronger marks.
 MAIN_NAMES = frozenset("article content post entry story main".split())
+NEARLY_ALL = 0.8
 
 
 def _names_aside(names: str) -> bool:
@@ -197,21 +198,31 @@ def _aside(name: str, path: tuple[str, ...]) -> bool:
     return name.endswith("-") and not (name == "header-" and any(p.endswith("*3") for p in path))
 
 
-def main_slots(wrapper: list) -> list[tuple[str, ...]]:
-    """Slots inside the strongest mark of a main region, or all if there is none."""
-    found = list(dict.fromkeys(slots(wrapper)))
-    strength = lambda path: max((int(name[-1]) for name in path if "*" in name), default=0)
-    top = max(map(strength, found), default=0)
-    return [p for p in found if strength(p) == top]
+def main_region(found: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
+    """Path of the element that holds the main text among ``found``; empty if no marked element holds most of it.
+
+    Elements nest, so the largest marked one is narrowed to a stronger mark inside it that holds nearly as much.
+    """
+    held: dict[tuple[str, ...], int] = {}
+    for path, text in found:
+        for depth, name in enumerate(path, 1):
+            if "*" in name:
+                held[path[:depth]] = held.get(path[:depth], 0) + len(text)
+    largest = max(held, key=held.get, default=())
+    if not largest or 2 * held[largest] <= sum(len(text) for _, text in found):
+        return ()
+    inner = [p for p in held if p[:len(largest)] == largest and held[p] >= NEARLY_ALL * held[largest]]
+    return max(inner, key=lambda p: (p[-1][-1], -len(p)))
 
 
 def main_text(page: str | None, chosen: set[tuple[str, ...]]) -> str:
-    """Text of the page in the chosen slots, one block a line."""
+    """Text of the page in the main region of the chosen slots, one block a line."""
     found = list(blocks(page or ""))
-    kept = [text for path, text in found if path in chosen]
+    kept = [(path, text) for path, text in found if path in chosen]
     if not kept:
-        kept = [text for path, text in found if not any(_aside(n, path[:i]) for i, n in enumerate(path))]
-    return "\n".join(kept)
+        kept = [(path, text) for path, text in found if not any(_aside(n, path[:i]) for i, n in enumerate(path))]
+    region = main_region(kept)
+    return "\n".join(text for path, text in kept if path[:len(region)] == region)
 
 
 def host(url) -> F.Column:
@@ -252,7 +263,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
             texts = []
             for page, at, wrapper in zip(*(batch.column(c).to_pylist() for c in ("__html", "__host", "__wrapper"))):
                 if at not in known:
-                    known[at] = set(main_slots(json.loads(wrapper)))
+                    known[at] = set(slots(json.loads(wrapper)))
                 texts.append(main_text(page, known[at]))
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, "text"])
 

@@ -178,3 +178,11 @@ def test_layout_class_names_do_not_hide_the_text():
         assert html_wrappers.main_text(page, set()) == "Text"
     for page in ('<div hidden><p>Text</p></div>', '<div class="x" hidden=""><p>Text</p></div>', '<div class="wide cookie-notice">Text</div>'):
         assert html_wrappers.main_text(page, set()) == ""
+
+
+def test_main_region_is_chosen_by_its_text(spark):
+    text, teaser = "The text of this page is long enough to matter.", "<article><p>Read on</p></article>"
+    rows = [("http://a.example/1", f"<main><p>{text}</p></main>{teaser}"), ("http://a.example/2", f"<main><p>{text}</p></main><p>Else</p>"),
+            ("http://a.example/3", f"<div class='content'><p>{text}</p></div>"), ("http://a.example/4", f"<main><article><p>{text}</p></article><p>x</p></main>")]
+    out = html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert [r["text"] for r in out] == [text] * 4
