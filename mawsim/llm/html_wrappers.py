@@ -4,16 +4,21 @@ Pages of one host are filled from few templates.  A template is written as a
 union-free regular expression over elements: text slots, optional groups ``?``
 and repeated groups ``+``.  It is inferred by aligning page after page: equal
 elements match, neighbouring equal elements become a repeated group, elements
-that only one side has become optional, and texts become slots (after Crescenzi,
-Mecca and Merialdo, 2001).  Every page is read through the slots of its host.
+that only one side has become optional, equal texts stay as they are, and texts
+that differ become slots (after Crescenzi, Mecca and Merialdo, 2001).  Notices and
+slogans that stay the same from page to page are thus part of the template, not
+of the main text.  Every page is read through the slots of its host.
 Its main region is the marked element, by element name, role or class name,
 whose slots hold most of its text.
 
-Equal page structures of a host are counted once before they are aligned, and
-alignment goes through partial wrappers, so a host may hold any share of all
-pages.
+A text can only stay constant if nearly all pages with its place hold it, so
+texts are counted first and all others enter the alignment as slots.  This
+leaves few different structures per host.  Each is aligned once, through partial
+wrappers, so a host may hold any share of all pages.
 
-Defined results: null or empty html gives an empty text; a page without an url
+Defined results: a text counts as constant from three pages on, as two pages may
+be versions of one text; a page with nothing but constant texts keeps them; null
+or empty html gives an empty text; a page without an url
 belongs to the host ''; a page without a marked element that
 holds most of its text is read through all slots that are not menus, adverts
 and the like; equal rows get equal results.
@@ -21,6 +26,7 @@ and the like; equal rows get equal results.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -60,6 +66,8 @@ ASIDE_COMPOUNDS = frozenset("site-header site-footer page-footer site-navigation
 # Class names that mark a main region; main and article elements are stronger marks.
 MAIN_NAMES = frozenset("article content post entry story main".split())
 NEARLY_ALL = 0.8
+# A constant text stands on this share of the pages that have its place, and on this many pages.
+CONSTANT_SHARE, CONSTANT_PAGES = 0.9, 3
 
 
 def _names_aside(names: str) -> bool:
@@ -120,7 +128,33 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from flush()
 
 
-# A wrapper is a list of nodes [name, mark, children]; the mark is "", "?", "+" or "*" (both), and "#" is a text slot.
+def place(path: tuple[str, ...], text: str = "") -> int:
+    """Number that stands for a path, or for a text at that path."""
+    return int.from_bytes(hashlib.blake2b("\0".join((*path, "", text)).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+# A wrapper is a list of nodes [name, mark, children]; the mark is "", "?", "+" or "*" (both).  "#" is a text slot, and
+# "=" with a number is a constant text.
+
+def _is_text(name: str) -> bool:
+    return name[0] in "#="
+
+
+def _constant(node: list) -> bool:
+    """Whether a node holds no slot."""
+    return node[0] != "#" and all(map(_constant, node[2]))
+
+
+def _alike(a: list, b: list) -> int:
+    """2 for equal nodes, 1 for those that differ only within or in their text, else 0."""
+    if a[0] == b[0]:
+        return 2 if a[2] == b[2] else 1
+    return int(_is_text(a[0]) and _is_text(b[0]))
+
+
+def _both(a: list, b: list, mark: str) -> list:
+    return [a[0] if a[0] == b[0] else "#", mark, align(a[2], b[2])]
+
 
 def _join(a: str, b: str) -> str:
     return "*" if {"?", "+"} <= {a, b} or "*" in (a, b) else a or b
@@ -128,14 +162,17 @@ def _join(a: str, b: str) -> str:
 
 def align(left: list, right: list) -> list:
     """The wrapper that covers whatever either side covers."""
+    if left == right:
+        return _repeat(left)
+    alike = [[_alike(a, b) for b in right] for a in left]
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in range(len(left) - 1, -1, -1):
         for j in range(len(right) - 1, -1, -1):
-            best[i][j] = best[i + 1][j + 1] + 1 if left[i][0] == right[j][0] else max(best[i + 1][j], best[i][j + 1])
+            best[i][j] = max(best[i + 1][j], best[i][j + 1], alike[i][j] and best[i + 1][j + 1] + alike[i][j])
     out, i, j = [], 0, 0
     while i < len(left) or j < len(right):
-        if i < len(left) and j < len(right) and left[i][0] == right[j][0]:
-            out.append([left[i][0], _join(left[i][1], right[j][1]), align(left[i][2], right[j][2])])
+        if i < len(left) and j < len(right) and alike[i][j] and best[i][j] == best[i + 1][j + 1] + alike[i][j]:
+            out.append(_both(left[i], right[j], _join(left[i][1], right[j][1])))
             i, j = i + 1, j + 1
         elif j == len(right) or i < len(left) and best[i + 1][j] >= best[i][j + 1]:
             out.append([left[i][0], _join(left[i][1], "?"), left[i][2]])
@@ -147,38 +184,50 @@ def align(left: list, right: list) -> list:
 
 
 def _repeat(nodes: list) -> list:
-    """Neighbouring equal elements as one repeated group."""
+    """Neighbouring equal elements as one repeated group; constant texts stay apart from others."""
     out: list = []
     for node in nodes:
-        if out and out[-1][0] == node[0]:
-            out[-1] = [node[0], _join(_join(out[-1][1], node[1]), "+"), align(out[-1][2], node[2])]
+        if out and out[-1][0] == node[0] and (out[-1][2] == node[2] or not _constant(out[-1]) and not _constant(node)):
+            out[-1] = _both(out[-1], node, _join(_join(out[-1][1], node[1]), "+"))
         else:
             out.append(node)
     return out
 
 
+def outline(page: str) -> list[tuple[tuple[str, ...], int]]:
+    """Path and number of every text of a page; texts of menus and the like have the number 0."""
+    return [(path, 0 if _outside(path) else place(path, text)) for path, text in blocks(page)]
+
+
 def structure(page: str) -> list:
     """The wrapper of a single page."""
+    return wrapper_of(outline(page), frozenset())
+
+
+def wrapper_of(texts: list[tuple[tuple[str, ...], int]], constants: frozenset[int]) -> list:
+    """The wrapper of one outline, in which only ``constants`` are no slots."""
     root: list = []
-    before: tuple[str, ...] = ()
-    for path, _ in blocks(page):
+    before: tuple[tuple[str, ...], str] = (), ""
+    for path, text in texts:
+        token = f"={text}" if text in constants else "#"
         level = root
         for depth, name in enumerate(path, 1):
-            if not level or level[-1][0] != name:
+            again = depth == len(path) and path == before[0]
+            if not level or level[-1][0] != name or again and token != before[1]:
                 level.append([name, "", []])
-            elif depth == len(path) and path == before:
+            elif again:
                 level[-1][1] = "+"
             level = level[-1][2]
-        before = path
-        if not level or level[-1][0] != "#":
-            level.append(["#", "", []])
+        before = path, token
+        if not level or level[-1][0] != token:
+            level.append([token, "", []])
     return root
 
 
 def expression(nodes: list) -> str:
     """The wrapper as a regular expression over elements."""
     def one(name: str, mark: str, inner: list) -> str:
-        text = "#" if name == "#" else f"<{re.sub(r'-$|[*].$', '', name)}>{expression(inner)}</>"
+        text = name if _is_text(name) else f"<{re.sub(r'-$|[*].$', '', name)}>{expression(inner)}</>"
         return f"({text}){mark}" if mark else text
 
     return "".join(one(*n) for n in nodes)
@@ -187,12 +236,26 @@ def expression(nodes: list) -> str:
 def slots(nodes: list, path: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
     """Paths of all text slots outside menus, adverts and the like."""
     for name, _, inner in nodes:
-        if name == "#":
-            yield path
+        if _is_text(name):
+            if name == "#":
+                yield path
         elif not _aside(name, path):
             yield from slots(inner, (*path, name))
 
 
+def constants_of(nodes: list) -> Iterator[int]:
+    """The texts that the wrapper holds itself."""
+    for name, _, inner in nodes:
+        if name[0] == "=":
+            yield int(name[1:])
+        yield from constants_of(inner)
+
+
+def _outside(path: tuple[str, ...]) -> bool:
+    """Whether a path leads through a menu, an advert or the like."""
+    return any(_aside(name, path[:i]) for i, name in enumerate(path))
+
+
 def _aside(name: str, path: tuple[str, ...]) -> bool:
     # The header of an article holds its title.
     return name.endswith("-") and not (name == "header-" and any(p.endswith("*3") for p in path))
@@ -215,12 +278,13 @@ def main_region(found: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
     return max(inner, key=lambda p: (p[-1][-1], -len(p)))
 
 
-def main_text(page: str | None, chosen: set[tuple[str, ...]]) -> str:
-    """Text of the page in the main region of the chosen slots, one block a line."""
+def main_text(page: str | None, chosen: set[tuple[str, ...]], constants: frozenset[int] = frozenset()) -> str:
+    """Text of the page in the main region of the chosen slots, without ``constants``, one block a line."""
     found = list(blocks(page or ""))
-    kept = [(path, text) for path, text in found if path in chosen]
+    kept = [(path, text) for path, text in found
+            if path in chosen and not (constants and place(path, text) in constants)]
     if not kept:
-        kept = [(path, text) for path, text in found if not any(_aside(n, path[:i]) for i, n in enumerate(path))]
+        kept = [(path, text) for path, text in found if not _outside(path)]
     region = main_region(kept)
     return "\n".join(text for path, text in kept if path[:len(region)] == region)
 
@@ -229,11 +293,43 @@ def host(url) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
+def constant_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html", parts: int = 32) -> DataFrame:
+    """``(host, constants)``: the texts outside menus that stand on nearly all pages of a host with their place."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for at, page in zip(*(c.to_pylist() for c in batch.columns)):
+                found = {(path, text) for path, text in outline(page or "") if text}
+                paths = {path: place(path) for path, _ in found}
+                rows += [(at, k, None) for k in paths.values()]
+                rows += [(at, paths[path], text) for path, text in found]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(kind)], schema=kind)
+
+    kind = pa.schema([("host", pa.string()), ("path", pa.int64()), ("text", pa.int64())])
+    counted = (pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
+               .mapInArrow(read, "host string, path bigint, text bigint").groupBy("host", "path", "text").count()
+               .filter(F.col("count") >= CONSTANT_PAGES))
+    # The count of pages with a path goes to every part of its texts.
+    part = F.when(F.col("text").isNull(), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(
+        F.array(F.pmod("text", F.lit(parts)).cast("int")))
+    return (counted.withColumn("part", F.explode(part)).groupBy("host", "path", "part")
+            .agg(F.max(F.when(F.col("text").isNull(), F.col("count"))).alias("pages"),
+                 F.collect_list(F.when(F.col("text").isNotNull(), F.struct("text", "count"))).alias("texts"))
+            .select("host", F.explode(F.filter("texts", lambda t: t["count"] >= CONSTANT_SHARE * F.col("pages"))).alias("t"))
+            .groupBy("host").agg(F.collect_list("t.text").alias("constants")))
+
+
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html", parts: int = 32) -> DataFrame:
     """``(host, wrapper)`` for every host, the wrapper as JSON (see ``expression``)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(h, json.dumps(structure(p or ""))) for h, p in zip(*(c.to_pylist() for c in batch.columns))}
+            texts = [json.dumps(outline(p or "")) for p in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["host", "outline"])
+
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {(h, json.dumps(wrapper_of([(tuple(p), t) for p, t in json.loads(o)], frozenset(c or ()))))
+                     for h, o, c in zip(*(c.to_pylist() for c in batch.columns))}
             yield pa.RecordBatch.from_pylist([{"host": h, "wrapper": w} for h, w in sorted(found)], schema=kind)
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
@@ -243,8 +339,13 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
         return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(wrapper)]})
 
     kind = pa.schema([("host", pa.string()), ("wrapper", pa.string())])
+    # Outlines meet the constant texts of their host in many parts, so that no task gets all pages of a large host.
+    constants = constant_texts(pages, url_col, html_col, parts).withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     single = (pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-              .mapInArrow(read, "host string, wrapper string").distinct())
+              .mapInArrow(read, "host string, outline string").withColumn("part", F.pmod(F.xxhash64("outline"), F.lit(parts)))
+              .join(constants, ["host", "part"], "left").select("host", "outline", "constants")
+              .mapInArrow(wrap, "host string, wrapper string").distinct())
     partial = (single.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(parts))).groupBy("host", "part")
                .applyInPandas(merge, "host string, wrapper string"))
     return partial.groupBy("host").applyInPandas(merge, "host string, wrapper string")
@@ -258,13 +359,14 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     joined = pages.select(*names, F.col(html_col).alias("__html"), host(F.col(url_col)).alias("__host")).join(wrappers, "__host", "left")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, set] = {}
+        known: dict[str, tuple[set, frozenset]] = {}
         for batch in batches:
             texts = []
             for page, at, wrapper in zip(*(batch.column(c).to_pylist() for c in ("__html", "__host", "__wrapper"))):
                 if at not in known:
-                    known[at] = set(slots(json.loads(wrapper)))
-                texts.append(main_text(page, known[at]))
+                    nodes = json.loads(wrapper)
+                    known[at] = set(slots(nodes)), frozenset(constants_of(nodes))
+                texts.append(main_text(page, *known[at]))
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], [*names, "text"])
 
     return joined.mapInArrow(read, T.StructType([*kept, T.StructField("text", T.StringType())]))

@@ -186,3 +186,11 @@ def test_main_region_is_chosen_by_its_text(spark):
             ("http://a.example/3", f"<div class='content'><p>{text}</p></div>"), ("http://a.example/4", f"<main><article><p>{text}</p></article><p>x</p></main>")]
     out = html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
     assert [r["text"] for r in out] == [text] * 4
+
+
+def test_texts_that_stay_the_same_are_no_main_text(spark):
+    # Page 5 lacks the notice and page 6 the last line; all pages but one share their heading.
+    rows = [(f"http://a.example/{i}", f"<h1>{'Home' if i else 'Start'}</h1>" + "<div class='x'>Best prices</div>" * (i != 5)
+             + "".join(f"<p>Text {i} {k}</p>" for k in range(1 + i % 3)) + "<p>Read more</p>" * (i != 6)) for i in range(20)]
+    out = {r["url"]: r["text"] for r in html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert out == {u: "\n".join(["Home" if i else "Start", *(f"Text {i} {k}" for k in range(1 + i % 3))]) for i, (u, _) in enumerate(rows)}
