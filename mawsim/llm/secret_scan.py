@@ -29,8 +29,11 @@ SHAPES = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 )
-# Key characters; a lone run of digits or of one letter case is a number or a word.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+# Key characters of at least two kinds.  A lone run of digits or of one letter case is a number or a word, and so are
+# words that only begin with a capital, alone or joined.
+LEAST = 12
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{%d})(?=[A-Za-z+/_=-]*(?:[0-9]|[A-Za-z][A-Z]))"
+             r"(?=[0-9+/_=-]*[A-Za-z])(?=[A-Z+/_=-]*[a-z0-9])[A-Za-z0-9+/_=-]+" % LEAST)
 SPAN = "struct<kind:string,start:bigint,stop:bigint>"
 
 # How ordinary words and identifiers behave: chance that two symbols agree, that
@@ -69,7 +72,9 @@ def _randomness(word: Column) -> Column:
     expected = alphabet * (1 + (n - 1) * PAIR_AGREE) - n
     spread = alphabet / n * F.sqrt(2 * pairs * PAIR_AGREE * (1 - PAIR_AGREE)
                                    + 4 * pairs * (n - 2) * (TRIPLE_AGREE - PAIR_AGREE ** 2))
-    kinds = F.length(F.regexp_replace(word, "[0-9]+|[a-z]+|[A-Z]+|[^0-9A-Za-z]+", "x"))
+    # A joiner belongs to the part after it and, where there are only words, a capital to its word.
+    kinds = F.length(F.when(~word.rlike("[0-9]|[A-Z](?![a-z])"), F.regexp_replace(word, "[+/_=-]*[A-Z]?[a-z]+", "x"))
+                     .otherwise(F.regexp_replace(word, "[+/_=-]?([0-9]+|[a-z]+|[A-Z]+)|[+/_=-]+", "x")))
     changes = (kinds - 1 - (n - 1) * KIND_CHANGE) / F.sqrt((n - 1) * KIND_CHANGE * (1 - KIND_CHANGE))
     codes = F.transform(symbols, lambda s: F.ascii(s).cast("double"))
     mean = F.aggregate(codes, F.lit(0.0), lambda acc, x: acc + x) / n
@@ -103,7 +108,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", false_rate: float = 0.
     additional spans of kind ``random`` in each document.
     """
     text = F.coalesce(F.col("_text"), F.lit(""))
-    shapes = [*SHAPES, ("random", CANDIDATE, 0, 20)]
+    shapes = [*SHAPES, ("random", CANDIDATE, 0, LEAST)]
     found = docs.withColumn("_text", F.coalesce(F.col(text_col), F.lit("")))
     # Each regular expression runs once per text: matches first, then gaps where there are any.
     found = found.withColumns({f"_m_{k}": F.regexp_extract_all("_text", F.lit(p), F.lit(0)) if k != "hex"
