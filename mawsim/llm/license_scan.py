@@ -7,13 +7,16 @@ block with every template:
 
 * the words of all templates are ordered by how many documents hold them,
   rarest first;
+* only documents that hold enough of a template's words are cut into blocks;
 * prefix filter: a matching block must hold one of a template's first
-  ``|T| - required + 1`` words, so only documents with such a word are cut into
-  blocks at all;
+  ``|T| - required + 1`` words;
 * length filter: a block with fewer template words than required cannot match;
 * positional filter: after the first common word, the shorter remainder of the
   two ordered word lists bounds the overlap still possible.
 
+Relatives such as the GPL and the LGPL share nearly all words, so their notices
+must also hold the consecutive words that tell them apart.
+
 Blocks overlap by half, so any passage as long as the template lies in one.
 
 Defined results: null or wordless text has no words, places or labels and a
@@ -39,7 +42,6 @@ TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software."),
@@ -48,7 +50,36 @@ TEMPLATES = (
                 "or (at your option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                "or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+                 "License, or (at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"CC-{code}-4.0", text) for code, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for text in (f"Licensed under CC {code} 4.0.", f"Licensed under a Creative Commons {name} 4.0 International License.")),
 )
+# Consecutive words that tell relatives apart: a notice that holds one of its template's must hold it too.
+TELLING = ("gnu general", "lesser general", "affero general", "version 2 of", "version 2 1", "version 3",
+           *(f"{kind} 4 0" for kind in ("cc by", "by sa", "by nd", "by nc", "nc sa", "nc nd", "commons attribution",
+                                        "attribution sharealike", "attribution noderivatives", "attribution noncommercial",
+                                        "noncommercial sharealike", "noncommercial noderivatives")))
 
 
 @dataclass(frozen=True)
@@ -57,6 +88,7 @@ class _Template:
     words: tuple[str, ...]
     required: int
     block: int
+    telling: tuple[str, ...]
 
 
 def _template_words(text: str) -> list[str]:
@@ -94,12 +126,13 @@ def _ordered_templates(words: DataFrame, templates, threshold: float) -> tuple[l
     for label, text in templates:
         tokens = _template_words(text)
         order = tuple(w for w in ranked if w in set(tokens))
-        out.append(_Template(label, order, math.ceil(threshold * len(order)), len(tokens)))
+        out.append(_Template(label, order, math.ceil(threshold * len(order)), len(tokens),
+                             tuple(t for t in TELLING if f" {t} " in f" {' '.join(tokens)} ")))
     return out, ranked
 
 
-def _matches(words: Column, template: _Template, order: Column) -> Column:
-    """Blocks of ``words`` that hold enough of one template."""
+def _matches(words: Column, present: Column, template: _Template, order: Column) -> Column:
+    """Blocks of ``words`` that hold enough of one template; ``present`` are all template words among them."""
     prefix = F.array(*map(F.lit, template.words[:len(template.words) - template.required + 1]))
     tokens, size = F.array(*map(F.lit, template.words)), len(template.words)
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - template.block, F.lit(0)), F.lit(template.block))
@@ -116,19 +149,28 @@ def _matches(words: Column, template: _Template, order: Column) -> Column:
     counted = F.transform(near, lambda b: F.struct(
         F.lit(template.label).alias("label"), b["start"].alias("start"),
         (F.size(F.array_intersect(tokens, b["held"])) / size).alias("share")))
-    held = F.filter(counted, lambda m: m["share"] >= template.required / size)
-    return F.when(F.arrays_overlap(words, prefix), held).otherwise(
+    text = lambda m: F.concat(F.lit(" "), F.array_join(F.slice(words, m["start"].cast("int") + 1, 2 * template.block), " "), F.lit(" "))
+
+    def matching(m):
+        enough = m["share"] >= template.required / size
+        for phrase in template.telling:
+            enough = enough & F.contains(text(m), F.lit(f" {phrase} "))
+        return enough
+
+    held = F.filter(counted, matching)
+    return F.when(F.size(F.array_intersect(present, tokens)) >= template.required, held).otherwise(
         F.array().cast("array<struct<label:string,start:bigint,share:double>>"))
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", phrases=PHRASES, templates=TEMPLATES,
                   threshold: float = 0.9) -> DataFrame:
     """Adds ``n_words``, ``phrases`` (label, start) and ``templates`` (label, start of block, share held)."""
-    docs = docs.drop("n_words", "phrases", "templates", "__words")
+    docs = docs.drop("n_words", "phrases", "templates", "__words", "__present")
     words = docs.withColumn("__words", words_of(F.col(text_col)))
     ordered, ranked = _ordered_templates(words, templates, threshold)
     order = F.array(*map(F.lit, ranked))
+    words = words.withColumn("__present", F.array_intersect(order, "__words"))
     return words.select(
         *docs.columns, F.size("__words").cast("long").alias("n_words"),
         F.concat(*[_places(F.col("__words"), p, label) for p, label in phrases]).alias("phrases"),
-        F.concat(*[_matches(F.col("__words"), t, order) for t in ordered]).alias("templates"))
+        F.concat(*[_matches(F.col("__words"), F.col("__present"), t, order) for t in ordered]).alias("templates"))
