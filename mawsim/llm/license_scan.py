@@ -17,7 +17,8 @@ block with every template:
 Relatives such as the GPL and the LGPL share nearly all words, so their notices
 must also hold the consecutive words that tell them apart.
 
-Blocks overlap by half, so any passage as long as the template lies in one.
+Blocks are twice as long as the template and start at every half of its length,
+so a notice with up to half as many words inserted lies in one wherever it starts.
 
 Defined results: null or wordless text has no words, places or labels and a
 score of 0; equal rows get equal results; input columns named like a result are
@@ -135,7 +136,7 @@ def _matches(words: Column, present: Column, template: _Template, order: Column)
     """Blocks of ``words`` that hold enough of one template; ``present`` are all template words among them."""
     prefix = F.array(*map(F.lit, template.words[:len(template.words) - template.required + 1]))
     tokens, size = F.array(*map(F.lit, template.words)), len(template.words)
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - template.block, F.lit(0)), F.lit(template.block))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - template.block, F.lit(0)), F.lit(max(template.block // 2, 1)))
     # array_intersect keeps the order of its first argument: the block's template words, rarest first.
     blocks = F.transform(starts, lambda i: F.struct(
         i.cast("long").alias("start"), F.array_intersect(order, F.slice(words, i + 1, 2 * template.block)).alias("held")))
