@@ -7,7 +7,8 @@ finds the exact hits of all pieces; around each hit the bit-parallel edit
 distance of Myers decides.
 
 Items are read in blocks of bounded size.  Each block costs one pass over the
-documents, so a benchmark of any size is searched in full.
+documents, whose result is stored before the next block is read, so a benchmark
+of any size is searched in full with the memory of one block.
 
 Defined results: null or empty texts and items match nothing; equal rows get
 equal results; of several places of one item in a text the closest is
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mawsim.llm import arrow_text
+from mawsim.session import checkpoint_root
 
 WORD = re.compile(r"[^\W_]+")
 LEAK = "item_id bigint, start bigint, stop bigint, distance bigint"
@@ -146,6 +148,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
     kept = [c for c in (keep or docs.columns) if c.lower() != "leaks"]
     parts: list[str] = []
     for block in _blocks(benchmark, item_id_col, item_text_col, block_chars):
+        if parts:
+            checkpoint_root(spark)
+            docs = docs.checkpoint()  # else the automata of all blocks would be in memory at once
         parts.append(f"__leaks_{len(parts)}")
         docs = search_in(spark.sparkContext.broadcast(block), parts[-1], docs, [*kept, text_col, *parts[:-1]])
     none = F.array().cast(f"array<struct<{LEAK.replace(' ', ':').replace(',:', ',')}>>")
