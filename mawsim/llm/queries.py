@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mawsim.llm import (decontamination, html_wrappers, jaccard_join, license_scan, mixing, neighbours,
-                        secret_scan, token_counts, toxicity, warc)
+from mawsim.llm import (decontamination, filter_audit, html_wrappers, jaccard_join, language_mix, license_scan, mixing,
+                        neighbours, secret_scan, token_counts, toxicity, warc, whitening)
 from mawsim.session import work_dir
 from mawsim.sources.tables import source_path
 
@@ -102,3 +102,36 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = _table(spark, source_dir, "pages").select("page_id", "url", "html")
     texts = html_wrappers.extract_main_text(pages, keep=["page_id", "url"])
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings on their eight leading components, each with unit variance."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, components=8)
+    explained = F.array(*[F.lit(float(v)) for v in model.explained]) if model else F.array().cast("array<double>")
+    rows = whitening.whiten(vectors, model).select(
+        "vec_id", F.posexplode("whitened").alias("place", "whitened"), "deviation")
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                       "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+                       F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main language of every document and its share of the words, learned without the held-out fifth."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language_mix.train(docs.filter(~held_out))
+    found = language_mix.mixtures(docs.drop("lang"), model, keep=["doc_id"])
+    main = F.get("languages", F.lit(0))
+    return found.select("doc_id", held_out.alias("held_out"), F.coalesce(main["lang"], F.lit("und")).alias("lang_pred"),
+                        F.coalesce(main["share"], F.lit(0.0)).alias("score"), "languages")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of every order."""
+    judged = filter_audit.judge(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+    names = ["few_words", "repeated_words", "capitals", "symbols", "copy"]
+    found = filter_audit.edges(judged, names, "part", {"good": F.col("good"), "toxic": F.col("toxic")})
+    return filter_audit.order_steps(found, "ABCDE").select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+        F.col("removed_good").alias("good_lost"), F.col("removed_toxic").alias("toxic_lost"), "shapley")
