@@ -7,7 +7,8 @@ elements match, neighbouring equal elements become a repeated group, elements
 that only one side has become optional, equal texts stay as they are, and texts
 that differ become slots (after Crescenzi, Mecca and Merialdo, 2001).  Notices and
 slogans that stay the same from page to page are thus part of the template, not
-of the main text.  Every page is read through the slots of its host.
+of the main text.  Inside a marked main region every text is a slot: versions of
+one article share most of it.  Every page is read through the slots of its host.
 Its main region is the marked element, by element name, role or class name,
 whose slots hold most of its text.
 
@@ -17,7 +18,9 @@ leaves few different structures per host.  Each is aligned once, through partial
 wrappers, so a host may hold any share of all pages.
 
 Defined results: a text counts as constant from three pages on, as two pages may
-be versions of one text; a page with nothing but constant texts keeps them; null
+be versions of one text; a page that would lose nearly all of its text as constant
+keeps it; pages are read whole, however long; an input column named ``text`` is
+replaced; an empty table gives an empty result; null
 or empty html gives an empty text; a page without an url
 belongs to the host ''; a page without a marked element that
 holds most of its text is read through all slots that are not menus, adverts
@@ -63,16 +66,30 @@ ASIDE_NAMES = frozenset(
     "pagination pager toolbar tags".split())
 ASIDE_COMPOUNDS = frozenset("site-header site-footer page-footer site-navigation post-navigation main-navigation main-nav main-menu "
                             "related-posts related-articles recommended-posts comment-list comments-area share-buttons".split())
+# Words that say where such an element stands or what holds it: ``comment-section`` is one as ``comments`` is.
+PLACES = frozenset("section box slot left right reader readers container wrapper wrap block area list top bottom inner outer panel "
+                   "link links unit bar item items group column".split())
+# These also name parts of an article when a place stands beside them, as in ``section-header``.
+ALONE = frozenset("header footer banner tags".split())
 # Class names that mark a main region; main and article elements are stronger marks.
 MAIN_NAMES = frozenset("article content post entry story main".split())
 NEARLY_ALL = 0.8
+# A page on which constant texts would leave less than this share of its text keeps them.
+LEAST_LEFT = 0.25
 # A constant text stands on this share of the pages that have its place, and on this many pages.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.9, 3
+# Parts into which the pages of each host are dealt.
+PARTS = 32
 
 
 def _names_aside(names: str) -> bool:
     """Whether a whole class name or id says so: ``cookie-notice`` does, ``has-sidebar`` tells of the layout around it."""
-    return any(name in ASIDE_COMPOUNDS or (words := WORD.findall(name)) and ASIDE_NAMES.issuperset(words) for name in names.split())
+    def aside(name: str) -> bool:
+        words = set(WORD.findall(name))
+        named = words - PLACES
+        return name in ASIDE_COMPOUNDS or bool(named) and named <= ASIDE_NAMES and (named == words or not named & ALONE)
+
+    return any(map(aside, names.split()))
 
 
 def _hidden(rest: str) -> bool:
@@ -195,8 +212,11 @@ def _repeat(nodes: list) -> list:
 
 
 def outline(page: str) -> list[tuple[tuple[str, ...], int]]:
-    """Path and number of every text of a page; texts of menus and the like have the number 0."""
-    return [(path, 0 if _outside(path) else place(path, text)) for path, text in blocks(page)]
+    """Path and number of every text of a page; texts that can't be constant have the number 0.
+
+    These are texts of menus and the like, and those inside a marked main region.
+    """
+    return [(path, 0 if _outside(path) or any("*" in name for name in path) else place(path, text)) for path, text in blocks(page)]
 
 
 def structure(page: str) -> list:
@@ -283,8 +303,9 @@ def main_text(page: str | None, chosen: set[tuple[str, ...]], constants: frozens
     found = list(blocks(page or ""))
     kept = [(path, text) for path, text in found
             if path in chosen and not (constants and place(path, text) in constants)]
-    if not kept:
-        kept = [(path, text) for path, text in found if not _outside(path)]
+    inside = [(path, text) for path, text in found if not _outside(path)]
+    if sum(len(text) for _, text in kept) < LEAST_LEFT * sum(len(text) for _, text in inside):
+        kept = inside
     region = main_region(kept)
     return "\n".join(text for path, text in kept if path[:len(region)] == region)
 
@@ -293,7 +314,7 @@ def host(url) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def constant_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html", parts: int = 32) -> DataFrame:
+def constant_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html", parts: int = PARTS) -> DataFrame:
     """``(host, constants)``: the texts outside menus that stand on nearly all pages of a host with their place."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,7 +340,7 @@ def constant_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html
             .groupBy("host").agg(F.collect_list("t.text").alias("constants")))
 
 
-def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html", parts: int = 32) -> DataFrame:
+def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html", parts: int = PARTS) -> DataFrame:
     """``(host, wrapper)`` for every host, the wrapper as JSON (see ``expression``)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -356,7 +377,10 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     kept = [f for f in pages.schema.fields if f.name.lower() != "text" and (keep is None or f.name in keep)]
     names = [f.name for f in kept]
     wrappers = infer_wrappers(pages, url_col, html_col).withColumnRenamed("host", "__host").withColumnRenamed("wrapper", "__wrapper")
-    joined = pages.select(*names, F.col(html_col).alias("__html"), host(F.col(url_col)).alias("__host")).join(wrappers, "__host", "left")
+    # Pages meet their wrapper in many parts, so that no task gets all pages of a large host.
+    wrappers = wrappers.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    joined = pages.select(*names, F.col(html_col).alias("__html"), host(F.col(url_col)).alias("__host"),
+                          F.pmod(F.xxhash64(html_col), F.lit(PARTS)).cast("int").alias("__part")).join(wrappers, ["__host", "__part"], "left")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[set, frozenset]] = {}

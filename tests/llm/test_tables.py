@@ -194,3 +194,36 @@ def test_texts_that_stay_the_same_are_no_main_text(spark):
              + "".join(f"<p>Text {i} {k}</p>" for k in range(1 + i % 3)) + "<p>Read more</p>" * (i != 6)) for i in range(20)]
     out = {r["url"]: r["text"] for r in html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
     assert out == {u: "\n".join(["Home" if i else "Start", *(f"Text {i} {k}" for k in range(1 + i % 3))]) for i, (u, _) in enumerate(rows)}
+
+
+def test_versions_of_one_article_keep_it(spark):
+    article = "".join(f"<p>Paragraph {k} of the article that all versions share.</p>" for k in range(6))
+    for mark in ("<article>{}</article>", "<div>{}</div>"):
+        rows = [(f"http://a.example/{i}", "<nav>Menu</nav>" + mark.format(f"<p>Changed on day {i}</p>{article}")) for i in range(10)]
+        out = html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+        assert all(r["text"].count("\n") == 6 and r["text"].startswith("Changed on day") for r in out)
+
+
+def test_parts_of_an_article_that_are_none_are_left_out():
+    for name in ("comment-section", "reader-comments", "ad-slot", "promo-box", "sidebar-left", "related-links"):
+        assert html_wrappers.main_text(f'<article><p>Text</p><div class="{name}"><p>Else</p></div></article>', set()) == "Text"
+    for name in ("has-sidebar", "no-header", "section-header", "text-block"):
+        assert html_wrappers.main_text(f'<article><p>Text</p><div class="{name}"><p>More</p></div></article>', set()) == "Text\nMore"
+
+
+def test_generated_pages_give_the_texts_put_into_them(spark):
+    rng, rows, expected = random.Random(12), [], {}
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    sentence = lambda: " ".join(rng.choices(words, k=rng.randint(8, 30)))
+    for host in range(6):
+        region = rng.choice(["<main>{}</main>", "<article>{}</article>", "<div class='post content'>{}</div>", "<div id=x>{}</div>"])
+        asides = rng.sample(["<nav>Home</nav>", "<div class='cookie-bar'>Cookies</div>", "<footer>Us</footer>", "<ul class=menu><li>One<li>Two</ul>",
+                             "<div class='widget'>Most read</div>", "<form>Mail</form>"], k=3)
+        for page in range(rng.choice([1, 2, 15])):
+            texts = [sentence() for _ in range(rng.randint(1, 8))]
+            body = "".join(rng.choice(["<p>{}</p>", "<h2>{}</h2>", "<blockquote><p>{}</p></blockquote>"]).format(t.replace(" ", " \n ", 1)) for t in texts)
+            url = f"http://h{host}.example/{page}"
+            rows.append((url, f"<html><head><title>T</title></head><body>{asides[0]}{region.format(body)}{asides[1]}{asides[2]}</body></html>"))
+            expected[url] = "\n".join(texts)
+    out = html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r["url"]: r["text"] for r in out} == expected
