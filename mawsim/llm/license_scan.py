@@ -21,8 +21,8 @@ Blocks are twice as long as the template and start at every half of its length,
 so a notice with up to half as many words inserted lies in one wherever it starts.
 
 Defined results: null or wordless text has no words, places or labels and a
-score of 0; equal rows get equal results; input columns named like a result are
-replaced.
+score of 0; texts are read whole, however long; equal rows get equal results; an
+empty table gives an empty result; input columns named like a result are replaced.
 """
 
 from __future__ import annotations
@@ -49,8 +49,11 @@ TEMPLATES = (
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                 "or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met."),
+    ("BSD-2-Clause", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+                     "and the following disclaimer in the documentation and/or other materials provided with the "
+                     "distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation; either version 2 of the License, "
                 "or (at your option) any later version."),
@@ -78,6 +81,7 @@ TEMPLATES = (
 )
 # Consecutive words that tell relatives apart: a notice that holds one of its template's must hold it too.
 TELLING = ("gnu general", "lesser general", "affero general", "version 2 of", "version 2 1", "version 3",
+           "distribution this software is",
            *(f"{kind} 4 0" for kind in ("cc by", "by sa", "by nd", "by nc", "nc sa", "nc nd", "commons attribution",
                                         "attribution sharealike", "attribution noderivatives", "attribution noncommercial",
                                         "noncommercial sharealike", "noncommercial noderivatives")))
