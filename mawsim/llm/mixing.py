@@ -7,7 +7,7 @@ Whole passes repeat every document; the fractional pass takes documents in the
 order of a seeded hash until the source's target is reached.
 
 Defined results: a document with null or blank text has size 0 and nothing is
-taken from it; a null source is a source of its own, ranked last; equal rows
+taken from it; texts are read whole; a null source is a source of its own, ranked last; equal rows
 are taken or left together; an empty table gives an empty mix; input columns
 named like a result are replaced.
 """
@@ -24,6 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The hash order of a source is cut into this many equal ranges; only the range
 # in which the target is reached is ordered document by document.
 RANGE_BITS = 10
+# The table of sources is broadcast up to this size; beyond it, the documents of a source are dealt into parts.
+FEW_SOURCES, FEW_CHARACTERS, PARTS = 10_000, 1_000_000, 64
 
 
 def word_count(text: Column) -> Column:
@@ -96,7 +98,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     cuts = plan.join(last, same(plan, last), "left").select(
         plan["_source"], "source_size", "target", "_whole", F.when(F.col("_part") > 0, edge).alias("_edge"))
     extra = F.coalesce((F.col("_spot") <= F.col("_edge")).cast("long"), F.lit(0))
-    return (sized.join(cuts, sized[source_col].eqNullSafe(cuts["_source"]))
-            .withColumn("repeats", F.col("_whole") + extra)
+    known = plan.agg(F.count("*").alias("rows"), F.sum(F.length("_source")).alias("characters")).first()
+    if known["rows"] <= FEW_SOURCES and (known["characters"] or 0) <= FEW_CHARACTERS:
+        met = sized.join(F.broadcast(cuts), sized[source_col].eqNullSafe(cuts["_source"]))
+    else:
+        parts = cuts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        met = sized.join(parts, sized[source_col].eqNullSafe(parts["_source"])
+                         & (F.pmod("_spot", F.lit(PARTS)).cast("int") == parts["_part"])).drop("_part")
+    return (met.withColumn("repeats", F.col("_whole") + extra)
             .withColumn("taken", F.col("repeats") * F.col("size"))
             .drop("_source", "_whole", "_edge", "_spot"))
