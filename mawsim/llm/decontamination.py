@@ -1,7 +1,8 @@
 """Benchmark decontamination: passages within a few edits of a test item, by pigeonhole pieces.
 
-Texts are compared as lower-case words with single spaces.  An item of length m
-may differ in ``k = error_rate x m`` characters.  It is cut into k + 1 pieces, so
+Texts are compared as lower-case words with single spaces, one also before the
+first and after the last word, so that an item is not found inside a longer word.
+An item of length m may differ in ``k = error_rate x m`` characters.  It is cut into k + 1 pieces, so
 any passage within k edits holds at least one piece unchanged.  One automaton
 finds the exact hits of all pieces; around each hit the bit-parallel edit
 distance of Myers decides.
@@ -10,8 +11,9 @@ Items are read in blocks of bounded size.  Each block costs one pass over the
 documents, whose result is stored before the next block is read, so a benchmark
 of any size is searched in full with the memory of one block.
 
-Defined results: null or empty texts and items match nothing; equal rows get
-equal results; of several places of one item in a text the closest is
+Defined results: null or empty texts and items match nothing; texts are read
+whole, however long; an empty table of items leaves every text without leaks; an
+input column named ``leaks`` is replaced; equal rows get equal results; of several places of one item in a text the closest is
 reported, the first among equals.
 """
 
@@ -35,7 +37,9 @@ LEAK = "item_id bigint, start bigint, stop bigint, distance bigint"
 
 
 def normal(text: str) -> str:
-    return " ".join(WORD.findall(text)).lower()
+    """Lower-case words with a space around each; empty without words."""
+    words = " ".join(WORD.findall(text)).lower()
+    return words and f" {words} "
 
 
 def closest(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
@@ -109,9 +113,10 @@ class Items:
     def _in_text(text: str, found: list[tuple[int, tuple[int, int, int]]]) -> list[dict]:
         """Translate places in the plain text to whole words of the original."""
         words = list(WORD.finditer(text))
+        # A word starts with the space before it; the last space belongs to the last word.
         starts = [0, *accumulate(len(w.group().lower()) + 1 for w in words)]
         at = lambda place: words[min(bisect_right(starts, place) - 1, len(words) - 1)]
-        return [{"item_id": i, "start": at(start).start(), "stop": at(stop - 1).end(), "distance": d}
+        return [{"item_id": i, "start": at(start).start(), "stop": at(max(stop - 2, start)).end(), "distance": d}
                 for i, (start, stop, d) in sorted(found)]
 
 
