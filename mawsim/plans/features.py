@@ -41,14 +41,25 @@ class DemandPanel:
         """
         return reports.daily_demand(self.wh.fact_sales, self.wh.dim_product, tuple(self.keys)).checkpoint()
 
+    def before(self, day: dt.date) -> DemandPanel:
+        """The panel as it was on the morning of ``day``: nothing in it depends on later sales."""
+        past = DemandPanel(self.spark, self.source_dir, tuple(self.keys), self.days)
+        past.wh, past.daily = self.wh, self.daily.filter(F.col("date") < F.lit(day))
+        return past
+
     @cached_property
     def dense(self) -> DataFrame:
         return dem.densify(self.daily, self.keys, days=self.days)
 
     @cached_property
     def codes(self) -> DataFrame:
-        # The sparse series has the same keys in far fewer rows.
-        return dem.dense_index(self.daily.dropna(subset=self.keys), self.keys[0], "category_code")
+        """Code of each series' category (-1 without one).  Series within a category share its code."""
+        if "category" in self.keys:
+            # The sparse series has the same keys in far fewer rows.
+            return dem.dense_index(self.daily.dropna(subset=self.keys), "category", "category_code")
+        products = self.wh.dim_product.select(*self.keys, "category").dropna(subset=self.keys).dropDuplicates(self.keys)
+        code = F.coalesce("category_code", F.lit(-1)).alias("category_code")
+        return products.join(dem.encode_category(products), "category", "left").select(*self.keys, code)
 
     @cached_property
     def calendar(self) -> DataFrame:

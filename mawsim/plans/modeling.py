@@ -5,7 +5,9 @@ root.  Every trained version gets its own folder (model, category codes,
 validation metrics) and a snapshot of its training frame, so a rejected
 candidate never overwrites anything.  An append-only event log records each
 retrain; the current model is the newest promoted event, so promotion is one
-atomic append.  Retention is a flag; nothing is deleted.
+atomic append.  After each decision, versions that are neither current nor among
+the newest five promoted ones are retired: they are listed with their folders and
+can't be loaded any more, and the storage's own expiry may remove them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from mawsim.operators import forecast as fc
 from mawsim.operators import monitoring as mon
+from mawsim.operators.attribution import read_trees
 from mawsim.operators.runlog import merge_run_records
 from mawsim.plans.features import DemandPanel
 from mawsim.plans.monitoring import window_panel
@@ -32,6 +36,9 @@ HOLDOUT_DAYS = 30
 METRICS_SCHEMA = "category string, n bigint, mape double, smape double, rmse double"
 RETRAIN_SCHEMA = SOURCE_SCHEMAS["retrain_events"]
 MONITOR_SCHEMA = SOURCE_SCHEMAS["model_metrics"]
+RETIRED_SCHEMA = "model_version string, folder string, retired_at timestamp"
+# Series of single products are many and noisy: fewer, larger steps than for whole categories.
+SKU_PARAMS = {"maxIter": 100, "stepSize": 0.1}
 
 
 def _now() -> dt.datetime:
@@ -39,11 +46,11 @@ def _now() -> dt.datetime:
 
 
 class Registry:
-    """Model versions of one source folder."""
+    """Model versions of one source folder and one kind of model."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, name: str = "registry"):
         self.spark = spark
-        self.root = work_dir(spark, source_dir, "registry")
+        self.root = work_dir(spark, source_dir, name)
 
     def version_dir(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
@@ -65,7 +72,25 @@ class Registry:
             row = ev.orderBy(*order).select("model_version").first()
         return row["model_version"] if row else None
 
+    def retired(self) -> DataFrame:
+        return sinks.read_or_empty(self.spark, f"{self.root}/retired", RETIRED_SCHEMA)
+
+    def retire(self, keep: int = 5) -> None:
+        """List the versions that are not retained any more."""
+        gone = (self.versions(keep).filter(~F.col("retained") & ~F.col("is_current") & F.col("model_version").isNotNull())
+                .join(self.retired(), "model_version", "left_anti"))
+        # A version that was never promoted is still used as long as none was.
+        if self.current_version(fallback_to_latest=False) is not None:
+            folder = F.concat(F.lit(f"{self.root}/versions/"), "model_version")
+            sinks.append(gone.select("model_version", folder.alias("folder"), F.lit(_now()).alias("retired_at")).coalesce(1),
+                         f"{self.root}/retired")
+
+    def trees(self, version: str) -> list[dict]:
+        return read_trees(self.spark, f"{self.version_dir(version)}/model")
+
     def load(self, version: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+        if self.retired().filter(F.col("model_version") == version).limit(1).count():
+            raise LookupError(f"model version {version} is retired")
         base = self.version_dir(version)
         model = PipelineModel.load(f"{base}/model")
         codes = self.spark.read.parquet(f"{base}/codes")
@@ -81,6 +106,12 @@ class Registry:
         sinks.overwrite(frame, f"{self.root}/snapshots/version={version}")
         holdout_model.write().overwrite().save(f"{base}/holdout_model")
 
+    def current_mape(self) -> float | None:
+        """Holdout error of the model promoted last, or None before the first."""
+        promoted = self.events().filter(F.coalesce("promoted", F.lit(False)))
+        row = promoted.orderBy(F.desc("occurred_at"), F.desc("event_id")).select("new_mape").first()
+        return row["new_mape"] if row else None
+
     def record(self, row: tuple) -> None:
         sinks.append(self.spark.createDataFrame([row], RETRAIN_SCHEMA), self.events_path)
 
@@ -94,35 +125,43 @@ def _validation_metrics(model: PipelineModel, valid: DataFrame, keys: list[str])
     return mon.error_metrics(scored, keys).select(F.col(keys[0]).alias("category"), "n", "mape", "smape", "rmse")
 
 
-def _current_mape(spark: SparkSession, source_events: DataFrame, registry: Registry) -> float | None:
-    events = source_events.unionByName(registry.events())
-    row = (events.filter(F.coalesce(F.col("promoted"), F.lit(False)))
-           .orderBy(F.col("occurred_at").desc(), F.col("event_id").desc()).select("new_mape").first())
-    return None if row is None else row["new_mape"]
+@dataclass
+class Fitted:
+    """A model of all rows, its twin that was fitted without the holdout, and the twin's errors on it."""
 
+    model: PipelineModel
+    twin: PipelineModel
+    metrics: DataFrame
 
-def train_version(spark: SparkSession, source_dir: str, params: dict | None = None,
-                  source_events: DataFrame | None = None, check_gate: bool = True) -> DataFrame:
-    """Gate, train, evaluate on the holdout, store the version and decide promotion."""
+
+def fit(panel: DemandPanel, params: dict | None = None) -> Fitted:
+    frame = panel.stored_frame
+    train, valid, _ = fc.time_split(frame, HOLDOUT_DAYS)
+    if not train.limit(1).count():
+        train = frame  # too short a history for a holdout
+    # The holdout fit and the all-rows fit are independent; boosting runs
+    # many small jobs, so submitting both at once roughly halves the wait.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        twin, model = pool.map(lambda rows: fc.train_forecaster(rows, params), (train, frame))
+    return Fitted(model, twin, _validation_metrics(twin, valid, panel.keys).checkpoint())
+
+
+def _new_version() -> str:
+    return f"v{_now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}"
+
+
+def train_version(spark: SparkSession, source_dir: str, params: dict | None = None, check_gate: bool = True) -> DataFrame:
+    """Gate, train, evaluate on the holdout, store the version, decide promotion and retire old versions."""
     panel = DemandPanel(spark, source_dir)
     out_schema = "model_version string, current_mape double, new_mape double, promoted boolean, reason string"
     if check_gate:
         gate = mon.training_gate(merge_run_records(panel.wh.src.pipeline_runs), panel.wh.fact_sales).first()
         if not gate["allowed"]:
             return spark.createDataFrame([], out_schema)
-    frame = panel.stored_frame
     registry = Registry(spark, source_dir)
-    train, valid, _ = fc.time_split(frame, HOLDOUT_DAYS)
-    # The holdout fit and the all-rows fit are independent; boosting runs
-    # many small jobs, so submitting both at once roughly halves the wait.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        candidate_fit = pool.submit(fc.train_forecaster, train, params)
-        final_fit = pool.submit(fc.train_forecaster, frame, params)
-        candidate, final = candidate_fit.result(), final_fit.result()
-    metrics = _validation_metrics(candidate, valid, panel.keys).checkpoint()
-    new_mape = metrics.filter(F.col("category").isNull()).first()["mape"]
-    events = source_events if source_events is not None else panel.wh.src.retrain_events
-    current = _current_mape(spark, events, registry)
+    fitted = fit(panel, params)
+    new_mape = fitted.metrics.filter(F.col("category").isNull()).first()["mape"]
+    current = registry.current_mape()
     if new_mape is None:
         promoted, reason = False, "held: no validation metric"
     elif current is None:
@@ -131,11 +170,10 @@ def train_version(spark: SparkSession, source_dir: str, params: dict | None = No
         promoted, reason = True, "promoted: within 5% of the current model"
     else:
         promoted, reason = False, "held: worse than the current model by more than 5%"
-    now = _now()
-    version = f"v{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}"
-    registry.save(version, final, panel.codes, metrics, frame, candidate)
-    event_id = int(now.timestamp() * 1000)
-    registry.record((event_id, now, version, current, new_mape, promoted, reason))
+    version, now = _new_version(), _now()
+    registry.save(version, fitted.model, panel.codes, fitted.metrics, panel.stored_frame, fitted.twin)
+    registry.record((int(now.timestamp() * 1000), now, version, current, new_mape, promoted, reason))
+    registry.retire()
     return spark.createDataFrame([(version, current, new_mape, promoted, reason)], out_schema)
 
 
@@ -167,17 +205,78 @@ def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 30, tod
         daily, dense = (df.filter(F.col(panel.keys[0]) == category) for df in (daily, dense))
         if daily.limit(1).count() == 0:
             raise ValueError(f"category {category!r} has no sales history")
-    _, model, codes, metrics = current_model(spark, source_dir, params)
-    if codes.limit(1).count() == 0:
-        raise ValueError("no category has sales history")
-    preds = fc.recursive_forecast(model, dense, codes, panel.wh.src.calendar_events, panel.keys,
-                                  horizon, today, daily)
+    version, _, codes, metrics = current_model(spark, source_dir, params)
+    return _banded_forecast(panel, Registry(spark, source_dir).trees(version), codes, metrics, dense, horizon, today, daily)
+
+
+def _banded_forecast(panel: DemandPanel, trees: list[dict], codes: DataFrame, metrics: DataFrame, dense: DataFrame,
+                     horizon: int, today: dt.date | None, daily: DataFrame | None = None) -> DataFrame:
+    """The recursive forecast with a band of each series' own validation error, else the global one."""
+    preds = fc.recursive_forecast(trees, dense, codes, panel.wh.src.calendar_events, panel.keys, horizon, today, daily)
     per_key = metrics.filter(F.col("category").isNotNull()).withColumnRenamed("category", panel.keys[0])
-    global_row = metrics.filter(F.col("category").isNull()).first()
-    banded = fc.prediction_band(preds, per_key, panel.keys, global_row["rmse"] if global_row else None)
+    everything = metrics.filter(F.col("category").isNull()).first()
+    banded = fc.prediction_band(preds, per_key, panel.keys, everything["rmse"] if everything else None)
     return banded.select(*panel.keys, "date", "prediction", "lower", "upper")
 
 
+def sku_demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 30, today: dt.date | None = None,
+                        params: dict | None = None) -> DataFrame:
+    """Recursive daily forecast per product SKU from ``today`` (default: the day after the last sale).
+
+    One model learns from the series of all SKUs before that day and is stored
+    as a version of its own.
+    """
+    panel = DemandPanel(spark, source_dir, ("sku",))
+    last = panel.daily.agg(F.max("date").alias("day")).first()["day"]
+    today = today or (last + dt.timedelta(days=1) if last else dt.date.max)
+    panel = panel.before(today)
+    if panel.daily.dropna(subset=panel.keys).limit(1).count() == 0:
+        return spark.createDataFrame([], "sku string, date date, prediction double, lower double, upper double")
+    registry, version = Registry(spark, source_dir, "sku_registry"), _new_version()
+    fitted = fit(panel, {**SKU_PARAMS, **(params or {})})
+    registry.save(version, fitted.model, panel.codes, fitted.metrics, panel.stored_frame, fitted.twin)
+    return _banded_forecast(panel, registry.trees(version), panel.codes, fitted.metrics, panel.dense, horizon, today)
+
+
+def backtest_origins(last: dt.date, count: int = 3, days: int = 30) -> list[dt.date]:
+    """The latest firsts of a month from which ``days`` full days lie on or before ``last``."""
+    day, found = (last - dt.timedelta(days=days - 1)).replace(day=1), []
+    while len(found) < count:
+        found.append(day)
+        day = (day - dt.timedelta(days=1)).replace(day=1)
+    return found
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str, params: dict | None = None, origins: int = 3) -> DataFrame:
+    """What the 30-day forecast would have said on past starting days, against what was then sold.
+
+    Each starting day has a model of its own that has seen nothing later.
+    """
+    panel = DemandPanel(spark, source_dir)
+    schema = "origin date, category string, actual_units double, forecast_units double, mape double, band_coverage double"
+    bounds = panel.daily.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    days = backtest_origins(bounds["last"], origins) if bounds["last"] else []
+    registry = Registry(spark, source_dir, "backtests")
+
+    def one(origin: dt.date) -> DataFrame:
+        past, version = panel.before(origin), f"{origin}-{_new_version()}"
+        fitted = fit(past, params)
+        registry.save(version, fitted.model, past.codes, fitted.metrics, past.stored_frame, fitted.twin)
+        forecast = _banded_forecast(past, registry.trees(version), past.codes, fitted.metrics, past.dense, HOLDOUT_DAYS, origin)
+        sold = forecast.join(panel.daily, [*panel.keys, "date"], "left").withColumn("units", F.coalesce("units", F.lit(0.0)))
+        error = F.abs((F.col("units") - F.col("prediction")) / F.nullif("units", F.lit(0.0)))
+        return sold.groupBy(F.lit(origin).alias("origin"), *panel.keys).agg(
+            F.sum("units").alias("actual_units"), F.sum("prediction").alias("forecast_units"), F.round(F.avg(error), 4).alias("mape"),
+            F.avg(F.col("units").between(F.col("lower"), F.col("upper")).cast("int")).alias("band_coverage"))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(days))) as pool:
+        parts = list(pool.map(one, [day for day in days if day > bounds["first"]]))
+    result = spark.createDataFrame([], schema)
+    for part in parts:
+        result = result.unionByName(part)
+    return result
+
+
 def one_step_backtest(spark: SparkSession, source_dir: str, params: dict | None = None) -> DataFrame:
     """Accuracy on the newest 30 days of the current model's twin that was fitted without its holdout."""
     version, _, _, _ = current_model(spark, source_dir, params)
@@ -236,11 +335,10 @@ def stock_signal_report(spark: SparkSession, source_dir: str, lead_time: int = 2
 
 def feature_attribution(spark: SparkSession, source_dir: str, params: dict | None = None) -> DataFrame:
     """Mean absolute Shapley contribution per feature of the current model over the feature frame."""
-    from mawsim.operators.attribution import mean_abs_shap, read_trees
+    from mawsim.operators.attribution import mean_abs_shap
     from mawsim.operators.demand import FEATURE_COLUMNS
 
     version, _, _, _ = current_model(spark, source_dir, params)
     registry = Registry(spark, source_dir)
-    trees = read_trees(spark, f"{registry.version_dir(version)}/model")
     panel = DemandPanel(spark, source_dir)
-    return mean_abs_shap(panel.stored_frame, trees, FEATURE_COLUMNS)
+    return mean_abs_shap(panel.stored_frame, registry.trees(version), FEATURE_COLUMNS)

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mawsim.operators import reports
+from mawsim.operators.catalogue import catalogue, describe
 from mawsim.operators.runlog import RUN_LOG_COLUMNS, RUN_UPDATE_COLUMNS, merge_run_records, upsert
 from mawsim.plans.quality import quality_checks
 from mawsim.plans.warehouse import Warehouse
-from mawsim.session import work_dir
+from mawsim.session import fresh_dir, work_dir
 from mawsim.sources import sinks
 from mawsim.sources.schemas import SOURCE_SCHEMAS
 from mawsim.sources.tables import Sources
@@ -50,13 +51,13 @@ def _now() -> dt.datetime:
 def publish_gold(wh: Warehouse, root: str) -> dict[str, DataFrame]:
     """Write dimensions, fact and views under ``root``; return the published frames.
 
-    Views are computed from the published fact, so the fact's joins run once.
+    Descriptions and tags of the columns are stored with each table.  Views are computed from the published fact, so the fact's joins run once.
     """
     spark = wh.spark
     published: dict[str, DataFrame] = {}
     for name in DIMENSIONS + ["fact_sales"]:
         path = f"{root}/{name}"
-        sinks.overwrite(getattr(wh, name), path)
+        sinks.overwrite(describe(getattr(wh, name), name), path)
         published[name] = spark.read.parquet(path)
     fact, dim_date = published["fact_sales"], published["dim_date"]
     views = {
@@ -67,7 +68,7 @@ def publish_gold(wh: Warehouse, root: str) -> dict[str, DataFrame]:
     }
     for name, df in views.items():
         path = f"{root}/{name}"
-        sinks.overwrite(df, path)
+        sinks.overwrite(describe(df, name), path)
         published[name] = spark.read.parquet(path)
     return published
 
@@ -182,6 +183,12 @@ def lake_export(spark: SparkSession, source_dir: str, root: str | None = None) -
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def gold_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each column of the gold tables means, how it is classified and how completely it is filled."""
+    written = publish_gold(Warehouse(spark, source_dir), fresh_dir(spark, source_dir, "catalogue"))
+    return catalogue(spark, written)
+
+
 def run_log_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per run from the raw run-status records."""
     return merge_run_records(Sources(spark, source_dir).pipeline_runs)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mawsim.operators import dimensions as dims
 from mawsim.operators import fact as fact_ops
@@ -149,6 +150,14 @@ def marketing_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return marketing.funnel(Sources(spark, source_dir).marketing_events)
 
 
+def campaign_attribution(spark: SparkSession, source_dir: str, window: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
+    """Orders and revenue per marketing source and campaign that the customer clicked last before ordering."""
+    wh = Warehouse(spark, source_dir)
+    revenue = wh.fact_sales.groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    orders = wh.staged_orders_in_range().select("order_id", "customer_id", "order_date")
+    return marketing.campaign_attribution(orders.join(revenue, "order_id"), wh.src.marketing_events, window)
+
+
 def shipment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered share, transit days and impossible dates per carrier."""
     return marketing.carrier_performance(Sources(spark, source_dir).shipments)

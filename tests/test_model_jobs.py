@@ -31,6 +31,65 @@ def test_model_jobs_train_score_and_forecast(spark, sf_small):
         modeling.demand_forecast(spark, sf_small, params=FEW, category="no such category")
 
 
+def test_promotion_follows_the_registry_and_retires_old_versions(spark, sf_small, tmp_path):
+    folder = _copy(sf_small, tmp_path)  # a folder of its own has no models yet
+    first = modeling.model_retrain(spark, folder, FEW).first()
+    assert first["current_mape"] is None and first["promoted"]
+    registry = modeling.Registry(spark, folder)
+    now = dt.datetime.now(dt.timezone.utc)
+    for k in range(1, 6):
+        later = now + dt.timedelta(seconds=k)
+        registry.record((int(later.timestamp() * 1000), later, f"made-up-{k}", None, 0.5, True, "promoted"))
+        registry.retire()
+        assert {r["model_version"] for r in registry.retired().collect()} == ({first["model_version"]} if k == 5 else set())
+    assert registry.current_mape() == 0.5
+    with pytest.raises(LookupError, match="retired"):
+        registry.load(first["model_version"])
+
+
+def test_new_category_is_forecast_without_training_again(spark, sf_small, tmp_path):
+    folder = _copy(sf_small, tmp_path)
+    modeling.model_retrain(spark, folder, FEW)
+    groups = spark.read.parquet(f"{sf_small}/product_categories.parquet")
+    renamed = groups.withColumn("category_name", F.when(F.col("category_name") == groups.first()["category_name"], "Brand new")
+                                .otherwise(F.col("category_name")))
+    (tmp_path / "product_categories.parquet").unlink()
+    renamed.write.parquet(f"{folder}/product_categories.parquet")
+    counts = modeling.demand_forecast(spark, folder, params=FEW).groupBy("category").count().collect()
+    assert "Brand new" in {r["category"] for r in counts} and {r["count"] for r in counts} == {30}
+
+
+def _copy(source_dir, folder) -> str:
+    for table in SOURCE_SCHEMAS:
+        os.symlink(os.path.join(source_dir, f"{table}.parquet"), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def test_sku_forecast_ignores_later_sales(spark, sf_small, tmp_path):
+    today, folder = dt.date(2025, 6, 1), _copy(sf_small, tmp_path)
+    out = modeling.sku_demand_forecast(spark, folder, 7, today, FEW).collect()
+    sold = features.DemandPanel(spark, folder, ("sku",)).before(today).daily.select("sku").distinct().count()
+    assert len(out) == 7 * sold and {r["date"] for r in out} == {today + dt.timedelta(days=k) for k in range(7)}
+    assert all(0 <= r["lower"] <= r["prediction"] + 0.01 and r["prediction"] <= r["upper"] + 0.01 for r in out)
+    orders = spark.read.parquet(f"{sf_small}/shop_orders.parquet")
+    (tmp_path / "shop_orders.parquet").unlink()
+    orders.filter(F.col("order_date") < F.lit(dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc))).write.parquet(f"{folder}/shop_orders.parquet")
+    again = modeling.sku_demand_forecast(spark, folder, 7, today, FEW).collect()
+    key = lambda r: (r["sku"], r["date"])
+    assert [tuple(r) for r in sorted(again, key=key)] == [tuple(r) for r in sorted(out, key=key)]
+
+
+def test_backtest_compares_three_starting_days_with_sales(spark, sf_small):
+    assert modeling.backtest_origins(dt.date(2025, 12, 31)) == [dt.date(2025, 12, 1), dt.date(2025, 11, 1), dt.date(2025, 10, 1)]
+    assert modeling.backtest_origins(dt.date(2025, 12, 29))[0] == dt.date(2025, 11, 1)
+    out = modeling.forecast_backtest(spark, sf_small, FEW).collect()
+    daily = features.DemandPanel(spark, sf_small).daily.collect()
+    assert len({r["origin"] for r in out}) == 3
+    for r in out:
+        days = [d for d in daily if d["category"] == r["category"] and 0 <= (d["date"] - r["origin"]).days < 30]
+        assert r["actual_units"] == sum(d["units"] for d in days) and 0 <= r["band_coverage"] <= 1
+
+
 def test_guard_reports_columns_the_files_really_have(spark, sf_small, tmp_path):
     for table in SOURCE_SCHEMAS:
         df = spark.read.parquet(os.path.join(sf_small, f"{table}.parquet")).limit(1)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mawsim.operators import attribution, calendar, demand, forecast, monitoring, segments
+from mawsim.operators.trees import TreeTable
 
 FEATURES = demand.FEATURE_COLUMNS
 
@@ -51,8 +52,15 @@ def test_model_beats_lag7_on_holdout(panel, model):
     assert ours["rmse"] < naive["rmse"]
 
 
-def test_recursive_forecast_shape_and_band(spark, panel, model):
-    preds = forecast.recursive_forecast(model, panel["dense"], panel["codes"], panel["events"], ["category"], 999)
+@pytest.fixture(scope="module")
+def trees(spark, model, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("model") / "stored")
+    model.write().save(path)
+    return attribution.read_trees(spark, path)
+
+
+def test_recursive_forecast_shape_and_band(spark, panel, trees):
+    preds = forecast.recursive_forecast(trees, panel["dense"], panel["codes"], panel["events"], ["category"], 999)
     rmse = spark.createDataFrame([("alpha", 2.0)], "category string, rmse double")
     banded = forecast.prediction_band(preds, rmse, ["category"], 3.0).collect()
     assert len(banded) == 180
@@ -62,14 +70,45 @@ def test_recursive_forecast_shape_and_band(spark, panel, model):
         assert all((b - a).days == 1 for a, b in zip(dates, dates[1:]))
     for r in banded:
         assert 0.0 <= r["lower"] <= round(r["prediction"], 2) + 0.01 and r["prediction"] <= r["upper"] + 0.01
-    assert len(forecast.recursive_forecast(model, panel["dense"], panel["codes"], panel["events"],
+    assert len(forecast.recursive_forecast(trees, panel["dense"], panel["codes"], panel["events"],
                                            ["category"], 14).collect()) == 84
 
 
-def test_shap_values_add_up_to_predictions(spark, panel, model, tmp_path):
-    path = str(tmp_path / "model")
-    model.write().overwrite().save(path)
-    trees = attribution.read_trees(spark, path)
+def test_one_pass_equals_a_job_per_day(spark, panel, model, trees):
+    start, days = dt.date(2025, 7, 25), 4
+    out = forecast.recursive_forecast(trees, panel["dense"], panel["codes"], panel["events"], ["category"], days, start).collect()
+    units = {(r["category"], r["date"]): r["units"] for r in panel["dense"].collect()}
+    codes = {r["category"]: r["category_code"] for r in panel["codes"].collect()}
+    events = {r["date"]: r.asDict() for r in calendar.calendar_features(spark, panel["events"], start, start + dt.timedelta(days=days)).collect()}
+    for k in range(days):
+        day, rows = start + dt.timedelta(days=k), []
+        past = lambda cat, n: units.get((cat, day - dt.timedelta(days=n)), 0.0)
+        for cat, code in codes.items():
+            lags = {f"lag_{n}": past(cat, n) for n in demand.LAGS}
+            means = {f"rolling_{n}d": sum(past(cat, i) for i in range(1, n + 1)) / n for n in demand.ROLLING}
+            rows.append({"category": cat, "category_code": code, **lags, **means, **{c: events[day][c] for c in calendar.CALENDAR_FEATURES}})
+        for r in forecast.score(model, spark.createDataFrame(rows)).collect():
+            units[r["category"], day] = r["prediction"]
+    assert len(out) == 6 * days
+    assert all(r["prediction"] == pytest.approx(units[r["category"], r["date"]], abs=1e-9) for r in out)
+
+
+def test_series_without_a_code_is_forecast_too(panel, trees):
+    codes = panel["codes"].filter("category <> 'beta'")
+    out = forecast.recursive_forecast(trees, panel["dense"], codes, panel["events"], ["category"]).collect()
+    assert len(out) == 180
+    new = [r["prediction"] for r in out if r["category"] == "beta"]
+    assert 15 < sum(new) / 30 < 45
+
+
+def test_missing_number_takes_both_branches():
+    leaves = [(1.0, [(0, 5.0, True, 0.25)]), (3.0, [(0, 5.0, False, 0.75), (1, 2.0, True, 0.5)]), (5.0, [(0, 5.0, False, 0.75), (1, 2.0, False, 0.5)])]
+    table = TreeTable([{"weight": 2.0, "leaves": leaves}, {"weight": 1.0, "leaves": [(10.0, [])]}])
+    rows = np.array([[5.0, 9.0], [6.0, 2.0], [6.0, 3.0], [np.nan, 3.0], [np.nan, np.nan]])
+    assert table.predict(rows).tolist() == [12.0, 16.0, 20.0, 10 + 2 * (0.25 + 0.75 * 5), 10 + 2 * (0.25 + 0.75 * 4)]
+
+
+def test_shap_values_add_up_to_predictions(panel, model, trees):
     pdf = model.transform(panel["frame"]).select(*FEATURES, "raw_prediction").limit(300).toPandas()
     phi, base = attribution.shap_values(pdf[FEATURES].to_numpy(float), attribution._leaf_terms(trees))
     assert np.abs(phi.sum(axis=1) + base - pdf["raw_prediction"].to_numpy()).max() < 1e-9
