@@ -27,8 +27,12 @@ def stg_orders(orders: DataFrame) -> DataFrame:
 
     Replayed rows are exact copies, so keeping any row per order_id is exact.
     """
-    staged = _lower(orders, "order_id", "customer_id").dropDuplicates(["order_id"])
-    return staged.select(
+    return clean_orders(orders).dropDuplicates(["order_id"])
+
+
+def clean_orders(orders: DataFrame) -> DataFrame:
+    """Staged order columns, row by row: replays stay."""
+    return _lower(orders, "order_id", "customer_id").select(
         "order_id", "customer_id", "order_date",
         utc_day("order_date").alias("order_day"),
         "total_amount", "discount_amount", "shipping_cost",
@@ -47,8 +51,12 @@ def stg_order_lines(lines: DataFrame) -> DataFrame:
     their order headers and for per-order line counts: one shuffle of the
     largest table serves all three steps.
     """
-    staged = _lower(lines, "order_item_id", "order_id", "product_id")
-    return staged.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    return clean_order_lines(lines).repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+
+
+def clean_order_lines(lines: DataFrame) -> DataFrame:
+    """Staged order lines, row by row: replays stay."""
+    return _lower(lines, "order_item_id", "order_id", "product_id")
 
 
 def stg_products(products: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Report jobs: each reads a source folder and returns one report DataFrame.
 
 Default date ranges are the shop's standing reporting windows; pass other
-dates to report on any range.
+dates to report on any range.  Sales reports build the fact from the sources
+unless ``published`` asks for the published one, of which a date range reads only
+its months.
 """
 
 from __future__ import annotations
@@ -14,10 +16,18 @@ from pyspark.sql import functions as F
 from mawsim.operators import dimensions as dims
 from mawsim.operators import fact as fact_ops
 from mawsim.operators import marketing, reports
+from mawsim.plans.publishing import published_fact
 from mawsim.plans.warehouse import Warehouse
 from mawsim.sources.tables import Sources, source_path
 
 
+def _warehouse(spark: SparkSession, source_dir: str, published: bool, *days: dt.date) -> Warehouse:
+    wh = Warehouse(spark, source_dir, *days)
+    if published:
+        wh.fact_sales = published_fact(spark, source_dir, *days)
+    return wh
+
+
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged customers: one row per customer, ids and email lower-cased."""
     return Warehouse(spark, source_dir).stg_customers
@@ -67,53 +77,53 @@ def actual_cost_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_ops.actual_cost_margin(lines)
 
 
-def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Daily sales totals with calendar parts."""
-    wh = Warehouse(spark, source_dir)
+    wh = _warehouse(spark, source_dir, published)
     return reports.daily_revenue(wh.fact_sales, wh.dim_date)
 
 
-def sales_by_calendar_event(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_by_calendar_event(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Sales per calendar event and year."""
-    wh = Warehouse(spark, source_dir)
+    wh = _warehouse(spark, source_dir, published)
     return reports.sales_by_calendar_event(wh.fact_sales, wh.dim_calendar_event, wh.dim_date)
 
 
-def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """All sold products ranked by revenue."""
-    wh = Warehouse(spark, source_dir)
+    wh = _warehouse(spark, source_dir, published)
     return reports.top_products(wh.fact_sales, wh.dim_product)
 
 
 def sales_kpis(spark: SparkSession, source_dir: str, start=dt.date(2025, 1, 1),
-               end=dt.date(2025, 3, 31)) -> DataFrame:
+               end=dt.date(2025, 3, 31), published: bool = False) -> DataFrame:
     """Headline KPIs of a date range (default: first quarter of 2025)."""
-    return reports.sales_kpis(Warehouse(spark, source_dir, start, end).fact_sales, start, end)
+    return reports.sales_kpis(_warehouse(spark, source_dir, published, start, end).fact_sales, start, end)
 
 
 def revenue_by_day(spark: SparkSession, source_dir: str, start=dt.date(2024, 11, 1),
-                   end=dt.date(2024, 12, 31)) -> DataFrame:
+                   end=dt.date(2024, 12, 31), published: bool = False) -> DataFrame:
     """Daily revenue and units of a date range (default: the 2024 holiday season)."""
-    return reports.revenue_by_day(Warehouse(spark, source_dir, start, end).fact_sales, start, end)
+    return reports.revenue_by_day(_warehouse(spark, source_dir, published, start, end).fact_sales, start, end)
 
 
 def top_categories(spark: SparkSession, source_dir: str, start=dt.date(2025, 1, 1),
-                   end=dt.date(2025, 6, 30)) -> DataFrame:
+                   end=dt.date(2025, 6, 30), published: bool = False) -> DataFrame:
     """Category ranking of a date range (default: first half of 2025)."""
-    wh = Warehouse(spark, source_dir, start, end)
+    wh = _warehouse(spark, source_dir, published, start, end)
     return reports.top_categories(wh.fact_sales, wh.dim_product, start, end)
 
 
 def top_channels(spark: SparkSession, source_dir: str, start=dt.date(2025, 1, 1),
-                 end=dt.date(2025, 6, 30)) -> DataFrame:
+                 end=dt.date(2025, 6, 30), published: bool = False) -> DataFrame:
     """Channel ranking of a date range (default: first half of 2025)."""
-    wh = Warehouse(spark, source_dir, start, end)
+    wh = _warehouse(spark, source_dir, published, start, end)
     return reports.top_channels(wh.fact_sales, wh.dim_channel, start, end)
 
 
-def revenue_by_event(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_event(spark: SparkSession, source_dir: str, published: bool = False) -> DataFrame:
     """Revenue per event name, with 'Baseline' for sales outside events."""
-    wh = Warehouse(spark, source_dir)
+    wh = _warehouse(spark, source_dir, published)
     return reports.revenue_by_event(wh.fact_sales, wh.dim_calendar_event)
 
 

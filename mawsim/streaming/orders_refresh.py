@@ -1,30 +1,28 @@
 """Keep the sales fact current from order and order-line streams.
 
-Design (exactly-once result from at-least-once micro-batches):
-
-* Both feeds are read with Structured Streaming (declared schemas, file
-  sources, checkpointed offsets).  Each micro-batch is landed as raw rows
-  under ``landing/<feed>/bucket=<b>/batch=<id>`` with dynamic partition
-  overwrite, so replaying a batch rewrites the same folders.
-* ``bucket`` is a hash of the lower-cased order id, so an order header and
-  all its lines share a bucket.  After landing, every bucket touched by the
-  batch is rebuilt from *all* landed rows of that bucket (replays collapse,
-  late headers join lines that came earlier, a late line changes its
-  siblings' shipping share) and written with dynamic partition overwrite
-  into ``fact/bucket=<b>``.  The fact therefore never depends on batch
-  boundaries and no row is dropped for lateness (no event-time watermark).
-* One run-log record is appended per batch.
+Both feeds are read as one stream that is grouped by order.  The state of an
+order holds its header and its lines as they arrived, each once, so lines wait
+there for a late header and replays add nothing.  Whatever arrives for an order,
+the whole order is passed on: a late line changes its siblings' shipping share.
+
+Each micro-batch writes the orders it touched, their fact rows and one run-log
+row into folders named after the batch.  A replayed batch rewrites the same
+folders.  Readers take the rows that the newest batch wrote for each order.  The
+work of a batch thus follows its own size, and its boundaries don't matter.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mawsim.operators import fact as fact_ops
 from mawsim.operators import staging
@@ -34,15 +32,8 @@ from mawsim.sources import sinks
 from mawsim.sources.schemas import SOURCE_SCHEMAS
 from mawsim.sources.tables import source_path
 
-DEFAULT_BUCKETS = 64
-# Buckets per shuffle partition when the count is derived from the session: a
-# micro-batch of N orders touches at most N buckets, so more buckets keep each
-# rebuild closer to the size of the batch.
-BUCKETS_PER_PARTITION = 4
-
-
-def bucket_of(order_id_col, buckets: int):
-    return F.pmod(F.xxhash64(F.lower(order_id_col)), F.lit(buckets)).cast("int")
+# ``header`` and ``line`` are rows as JSON; ``arrived`` counts the rows that the batch brought for the order.
+TOUCHED = "order_id string, arrived bigint, header string, line string"
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,122 +47,89 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_t
     return reader.parquet(path)
 
 
+def _collector() -> Callable:
+    """Adds arriving rows to the state of their order and emits all that is known of it."""
+    def collect(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        held, arrived = json.loads(state.get[0]) if state.exists else {}, 0
+        for batch in batches:
+            arrived += len(batch)
+            for item, row in zip(batch["item"], batch["row"]):
+                held.setdefault(item, row)  # later copies of a row are replays
+        state.update((json.dumps(held),))
+        header = held.get("")
+        lines = [row for item, row in held.items() if item] if header else []
+        yield pd.DataFrame({"order_id": key[0], "arrived": [arrived, *[0] * len(lines)], "header": header, "line": [None, *lines]})
+
+    return collect
+
+
 class StreamingFact:
-    """Landing folders, the bucketed fact and the per-batch rebuild."""
+    """The stream, the orders that each batch touched, and the fact rows written for them."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root.rstrip("/")
-        self.buckets = self._bucket_count(buckets)
         self.wh = Warehouse(spark, source_dir)
-
-    def _bucket_count(self, requested: int | None) -> int:
-        """The bucket count of this state folder: stored on first use, fixed afterwards.
-
-        Landed rows are partitioned by bucket, so the count cannot change
-        once data has landed; a different explicit request is refused.
-        """
-        path = f"{self.root}/_settings"
-        schema = T.StructType([T.StructField("buckets", T.IntegerType())])
-        row = sinks.read_or_empty(self.spark, path, schema).first()
-        if row is not None:
-            if requested is not None and requested != row["buckets"]:
-                raise ValueError(f"state folder uses {row['buckets']} buckets, not {requested}")
-            return row["buckets"]
-        if requested is None and self._has_landed_rows():
-            # Rows landed before the count was stored used the fixed default.
-            requested = DEFAULT_BUCKETS
-        if requested is None:
-            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            requested = max(DEFAULT_BUCKETS, BUCKETS_PER_PARTITION * partitions)
-        sinks.overwrite(self.spark.createDataFrame([(int(requested),)], schema), path)
-        return int(requested)
-
-    def _has_landed_rows(self) -> bool:
-        try:
-            return any(self.spark.read.parquet(self.landing(feed)).limit(1).count() > 0
-                       for feed in ("orders", "lines"))
-        except AnalysisException:
-            return False
-
-    def landing(self, feed: str) -> str:
-        return f"{self.root}/landing/{feed}"
+        # Schemas of the staged rows that travel as JSON.
+        empty = lambda name: spark.createDataFrame([], SOURCE_SCHEMAS[name])
+        self.order_schema = staging.clean_orders(empty("shop_orders")).schema
+        self.line_schema = staging.clean_order_lines(empty("order_lines")).schema
 
     @property
     def fact_path(self) -> str:
         return f"{self.root}/fact"
 
+    @property
+    def touched_path(self) -> str:
+        return f"{self.root}/touched"
+
     @property
     def run_log_path(self) -> str:
         return f"{self.root}/run_records"
 
-    def _landed(self, feed: str, name: str, buckets: list[int]) -> DataFrame:
-        schema = SOURCE_SCHEMAS[name]
-        stored = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType()),
-                                               T.StructField("batch", T.LongType())])
-        df = sinks.read_or_empty(self.spark, self.landing(feed), stored)
-        return df.filter(F.col("bucket").isin(*buckets)).select(*schema.fieldNames())
-
-    def rebuild(self, buckets: list[int]) -> None:
-        """Recompute the fact rows of whole buckets from everything landed so far."""
-        if not buckets:
-            return
-        orders = staging.stg_orders(fact_ops.orders_in_day_range(
-            self._landed("orders", "shop_orders", buckets), self.wh.start, self.wh.end))
-        lines = staging.stg_order_lines(self._landed("lines", "order_lines", buckets))
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the touched orders, recompute their fact rows and log the batch."""
+        started, folder = dt.datetime.now(dt.timezone.utc), f"batch={batch_id}"
+        # The state is read once; everything else starts from the written rows.
+        sinks.overwrite(batch, f"{self.touched_path}/{folder}")
+        touched = self.spark.read.schema(TOUCHED).parquet(f"{self.touched_path}/{folder}")
+        rows = lambda column, schema: (touched.filter(F.col(column).isNotNull())
+                                       .select(F.from_json(column, schema).alias("_row")).select("_row.*"))
+        orders = rows("header", self.order_schema).dropDuplicates(["order_id"])
         customers = self.wh.src.shop_customers.select(F.lower("customer_id").alias("customer_id"))
         products = self.wh.src.products.select(F.lower("product_id").alias("product_id"))
-        fact = fact_ops.fact_sales(lines, orders, customers, products, self.wh.stg_calendar_events,
-                                   self.wh.start, self.wh.end)
-        (fact.withColumn("bucket", bucket_of(F.col("order_id"), self.buckets))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.fact_path))
-
-    def handler(self, feed: str):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            started = dt.datetime.now(dt.timezone.utc)
-            landed = (batch.withColumn("bucket", bucket_of(F.col("order_id"), self.buckets))
-                      .withColumn("batch", F.lit(batch_id).cast("long")))
-            (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket", "batch").parquet(self.landing(feed)))
-            stored = self.spark.read.parquet(self.landing(feed)).filter(F.col("batch") == batch_id)
-            touched = [r["bucket"] for r in stored.select("bucket").distinct().collect()]
-            rows = stored.count()
-            self.rebuild(sorted(touched))
-            ended = dt.datetime.now(dt.timezone.utc)
-            record = self.spark.createDataFrame(
-                [(f"orders_stream_refresh__{feed}__{batch_id}", "orders_stream_refresh", "success", rows,
-                  started, ended, None, started, ended)], SOURCE_SCHEMAS["pipeline_runs"])
-            sinks.append(record, self.run_log_path)
-        return handle
+        fact = fact_ops.fact_sales(rows("line", self.line_schema), orders, customers, products,
+                                   self.wh.stg_calendar_events, self.wh.start, self.wh.end)
+        sinks.overwrite(fact, f"{self.fact_path}/{folder}")
+        arrived, ended = touched.agg(F.sum("arrived")).first()[0] or 0, dt.datetime.now(dt.timezone.utc)
+        record = (f"orders_stream_refresh__{batch_id}", "orders_stream_refresh", "success", arrived, started, ended, None, started, ended)
+        sinks.overwrite(self.spark.createDataFrame([record], SOURCE_SCHEMAS["pipeline_runs"]), f"{self.run_log_path}/{folder}")
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
-        """Drain both feeds (orders first, then lines) from their checkpoints."""
-        for feed, name in (("orders", "shop_orders"), ("lines", "order_lines")):
-            stream = read_stream(self.spark, self.source_dir, name, max_files_per_trigger)
-            query = (stream.writeStream.foreachBatch(self.handler(feed))
-                     .option("checkpointLocation", f"{self.root}/checkpoints/{feed}")
-                     .trigger(availableNow=True).start())
-            query.awaitTermination()
+        """Read both feeds from the last checkpoint to their end."""
+        feed = lambda name: read_stream(self.spark, self.source_dir, name, max_files_per_trigger)
+        as_json = lambda df: F.to_json(F.struct(*df.columns)).alias("row")
+        orders, lines = staging.clean_orders(feed("shop_orders")), staging.clean_order_lines(feed("order_lines"))
+        rows = (orders.select("order_id", F.lit("").alias("item"), as_json(orders))
+                .unionByName(lines.select("order_id", F.col("order_item_id").alias("item"), as_json(lines))))
+        touched = rows.groupBy("order_id").applyInPandasWithState(
+            _collector(), TOUCHED, "held string", "update", GroupStateTimeout.NoTimeout)
+        (touched.writeStream.outputMode("update").foreachBatch(self.write_batch)
+         .option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
 
     def fact(self) -> DataFrame:
-        cols = fact_ops.FACT_COLUMNS
-        try:
-            return self.spark.read.parquet(self.fact_path).select(*cols)
-        except AnalysisException:
-            return self.wh.fact_sales.limit(0)
+        """The rows that the newest batch wrote for each order."""
+        stored = T.StructType([*self.wh.fact_sales.schema.fields, T.StructField("batch", T.LongType())])
+        rows = sinks.read_or_empty(self.spark, self.fact_path, stored)
+        newest = F.max("batch").over(Window.partitionBy("order_id"))
+        return rows.withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest")).select(*fact_ops.FACT_COLUMNS)
 
 
 def orders_stream_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
-                          buckets: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the streaming refresh until both feeds are drained; return the published fact.
-
-    ``buckets`` defaults to a count derived from the shuffle partitions on
-    first use of the state folder and is kept from then on.
-    """
-    root = root or work_dir(spark, source_dir, "orders_stream")
-    job = StreamingFact(spark, source_dir, root, buckets)
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the streaming refresh until both feeds are drained; return the published fact."""
+    job = StreamingFact(spark, source_dir, root or work_dir(spark, source_dir, "orders_stream_by_order"))
     job.run(max_files_per_trigger)
     return job.fact()
 

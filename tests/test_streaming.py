@@ -47,24 +47,43 @@ def _rows(df):
 def test_stream_equals_full_rebuild_and_survives_restart(spark, split_sources):
     root = tempfile.mkdtemp(prefix="mawsim-stream-")
     expected = _rows(reporting.fact_sales(spark, split_sources))
-    job = StreamingFact(spark, split_sources, root, buckets=8)
+    job = StreamingFact(spark, split_sources, root)
     job.run(max_files_per_trigger=1)
     assert _rows(job.fact()) == expected
     # A restart from the checkpoints finds nothing new and changes nothing.
-    StreamingFact(spark, split_sources, root, buckets=8).run(max_files_per_trigger=1)
+    StreamingFact(spark, split_sources, root).run(max_files_per_trigger=1)
     assert _rows(job.fact()) == expected
     runs = spark.read.parquet(job.run_log_path)
-    assert runs.count() >= 8 and runs.filter(F.col("rows_processed") > 0).count() >= 8
+    arrived = sum(read_source(spark, split_sources, name).count() for name in STREAMED)
+    assert runs.count() >= 4 and runs.agg(F.sum("rows_processed")).first()[0] == arrived
 
 
 def test_batch_boundaries_do_not_matter(spark, split_sources):
-    a = jobs.orders_stream_refresh(spark, split_sources, root=tempfile.mkdtemp(), buckets=4,
-                                   max_files_per_trigger=3)
-    b = jobs.orders_stream_refresh(spark, split_sources, root=tempfile.mkdtemp(), buckets=16,
-                                   max_files_per_trigger=1)
+    a = jobs.orders_stream_refresh(spark, split_sources, root=tempfile.mkdtemp(), max_files_per_trigger=3)
+    b = jobs.orders_stream_refresh(spark, split_sources, root=tempfile.mkdtemp(), max_files_per_trigger=1)
     assert _rows(a) == _rows(b)
 
 
+def test_a_late_line_recomputes_its_order_only(spark, split_sources, tmp_path):
+    source = str(tmp_path / "source")
+    shutil.copytree(split_sources, source)
+    root = str(tmp_path / "state")
+    job = StreamingFact(spark, source, root)
+    job.run()
+    line = next(r for r in read_source(spark, source, "order_lines").collect()
+                if r["order_id"] == r["order_id"].lower() and job.fact().filter(F.col("order_id") == r["order_id"]).count())
+    late = spark.createDataFrame([line, (*("made-up-line", line["order_id"]), *line[2:])], read_source(spark, source, "order_lines").schema)
+    late.coalesce(1).write.mode("append").parquet(f"{source}/order_lines.parquet")
+    job.run()
+    newest = spark.read.parquet(job.touched_path).filter("batch = 1")
+    assert {r["order_id"] for r in newest.collect()} == {line["order_id"]}
+    assert _rows(job.fact()) == _rows(reporting.fact_sales(spark, source))
+    # The same batch once more, as after a failure between writing and committing it.
+    before, logged = _rows(job.fact()), spark.read.parquet(job.run_log_path).count()
+    job.write_batch(newest.drop("batch").checkpoint(), 1)
+    assert _rows(job.fact()) == before and spark.read.parquet(job.run_log_path).count() == logged == 2
+
+
 def test_landing_catch_up_adds_each_order_once(spark, sf_small):
     feed = read_source(spark, sf_small, "shop_orders")
     table = LandingTable(spark, tempfile.mkdtemp(prefix="mawsim-landing-"))
@@ -108,12 +127,3 @@ def test_landing_job_matches_reference_sql(spark, sf_small):
     from tests.oracle import assert_frames_match
     landed = jobs.order_landing_catch_up(spark, sf_small, root=tempfile.mkdtemp(prefix="mawsim-landing-"))
     assert_frames_match(landed, ORDER_LANDING_CATCH_UP_SQL, sf_small)
-
-
-def test_bucket_count_is_fixed_per_state_folder(spark, sf_small):
-    root = tempfile.mkdtemp(prefix="mawsim-buckets-")
-    first = StreamingFact(spark, sf_small, root)
-    assert first.buckets >= 64
-    assert StreamingFact(spark, sf_small, root).buckets == first.buckets
-    with pytest.raises(ValueError):
-        StreamingFact(spark, sf_small, root, buckets=first.buckets + 1)
