@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mawsim.operators import governance, quality
-from mawsim.operators.quality import ORDER_STATUSES, PAYMENT_STATUSES, SHIPMENT_STATUSES
+from mawsim.operators.quality import ORDER_STATUSES, PAYMENT_STATUSES, SHIPMENT_STATUSES, TableChecks
 from mawsim.plans.warehouse import Warehouse
 from mawsim.sources.schemas import ID_COLUMNS, SOURCE_SCHEMAS
 from mawsim.sources.tables import Sources, source_path
@@ -86,10 +86,12 @@ def accepted_value_violations(spark: SparkSession, source_dir: str) -> DataFrame
     """Rows whose status lies outside its accepted set (a replayed row appears once)."""
     src = Sources(spark, source_dir)
     parts = []
-    for t, c, accepted in ACCEPTED_VALUES:
-        bad = quality.outside_values(src[t], c, accepted)
-        parts.append(bad.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                                F.lower(ID_COLUMNS[t]).alias("row_id"), F.col(c).alias("value")))
+    for t in dict.fromkeys(t for t, _, _ in ACCEPTED_VALUES):
+        sets = {c: accepted for name, c, accepted in ACCEPTED_VALUES if name == t}
+        bad = quality.failed(src[t], {c: F.col(c).isin(*accepted) for c, accepted in sets.items()})
+        value = F.coalesce(*[F.when(F.col("failed") == c, F.col(c)) for c in sets])
+        parts.append(bad.select(F.lit(t).alias("table_name"), F.col("failed").alias("column_name"),
+                                F.lower(ID_COLUMNS[t]).alias("row_id"), value.alias("value")))
     return quality.union_all(parts).distinct()
 
 
@@ -108,12 +110,9 @@ def orphan_reference_violations(spark: SparkSession, source_dir: str) -> DataFra
 def row_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking the declared row rules (NULL operands pass)."""
     src = Sources(spark, source_dir)
-    parts = []
-    for t, rules in ROW_RULES.items():
-        for rule in rules:
-            parts.append(quality.failing_rule(src[t], rule).select(
-                F.lit(t).alias("table_name"), F.lit(rule).alias("rule"),
-                F.lower(ID_COLUMNS[t]).alias("row_id")))
+    parts = [quality.failed(src[t], {rule: F.expr(rule) for rule in rules})
+             .select(F.lit(t).alias("table_name"), F.col("failed").alias("rule"), F.lower(ID_COLUMNS[t]).alias("row_id"))
+             for t, rules in ROW_RULES.items()]
     return quality.union_all(parts).distinct()
 
 
@@ -153,65 +152,24 @@ def pii_column_guard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_checks(wh: Warehouse) -> DataFrame:
     """The declared suite over staged and gold tables: one result row per check."""
-    results = []
-
-    def add(kind: str, table: str, column: str, violations: DataFrame):
-        results.append(violations.select(F.lit(kind).alias("kind"), F.lit(table).alias("table_name"),
-                                         F.lit(column).alias("column_name"),
-                                         F.col("violations").cast("bigint").alias("violations")))
-
-    staged = {
-        "shop_customers": (wh.stg_customers, "customer_id"),
-        "shop_orders": (wh.stg_orders, "order_id"),
-        "order_lines": (wh.stg_order_lines, "order_item_id"),
-        "products": (wh.stg_products, "product_id"),
-        "product_categories": (wh.stg_categories, "category_id"),
-        "shipments": (wh.stg_shipments, "shipment_id"),
-        "marketing_events": (wh.stg_marketing_events, "event_id"),
-        "calendar_events": (wh.stg_calendar_events, "calendar_event_id"),
-    }
-    gold_keys = {
-        "dim_customer": (wh.dim_customer, ["customer_key", "customer_id"]),
-        "dim_product": (wh.dim_product, ["product_key", "product_id"]),
-        "dim_date": (wh.dim_date, ["date_key", "date"]),
-        "dim_channel": (wh.dim_channel, ["channel_key", "channel_name"]),
-        "dim_calendar_event": (wh.dim_calendar_event, ["calendar_event_key", "calendar_event_id"]),
-        "fact_sales": (wh.fact_sales, ["sale_key"]),
-    }
-    unique_sets: list[tuple[str, DataFrame, list[str]]] = []
-    not_null_only = {
-        "shop_customers": ["email"], "shop_orders": ["customer_id"],
-        "order_lines": ["order_id", "product_id"],
-        "fact_sales": ["order_id", "customer_key", "product_key", "date_key"],
+    staged = {"shop_customers": wh.stg_customers, "shop_orders": wh.stg_orders, "order_lines": wh.stg_order_lines,
+              "products": wh.stg_products, "product_categories": wh.stg_categories, "shipments": wh.stg_shipments,
+              "marketing_events": wh.stg_marketing_events, "calendar_events": wh.stg_calendar_events}
+    required = {"shop_customers": ["email"], "shop_orders": ["customer_id"], "order_lines": ["order_id", "product_id"]}
+    tables = {t: TableChecks(df, [ID_COLUMNS[t], *UNIQUE_TEXT_COLUMNS.get(t, [])], required.get(t, []),
+                             {c: accepted for name, c, accepted in ACCEPTED_VALUES if name == t}) for t, df in staged.items()}
+    tables |= {
+        "dim_customer": TableChecks(wh.dim_customer, ["customer_key", "customer_id"]),
+        "dim_product": TableChecks(wh.dim_product, ["product_key", "product_id"]),
+        "dim_date": TableChecks(wh.dim_date, ["date_key", "date"]),
+        "dim_channel": TableChecks(wh.dim_channel, ["channel_key", "channel_name"]),
+        "dim_calendar_event": TableChecks(wh.dim_calendar_event, ["calendar_event_key", "calendar_event_id"]),
+        "fact_sales": TableChecks(
+            wh.fact_sales, ["sale_key"], ["order_id", "customer_key", "product_key", "date_key"], rules={"revenue": "revenue >= 0"},
+            references={"customer_key": (wh.dim_customer, "customer_key"), "product_key": (wh.dim_product, "product_key"),
+                        "date_key": (wh.dim_date, "date_key")}),
     }
-    for table, (df, key) in staged.items():
-        extra = UNIQUE_TEXT_COLUMNS.get(table, [])
-        unique_sets.append((table, df, [key] + extra))
-    for table, (df, keys) in gold_keys.items():
-        unique_sets.append((table, df, keys))
-
-    for table, df, keys in unique_sets:
-        nn_cols = keys + not_null_only.get(table, [])
-        nulls = quality.null_counts(df, nn_cols)
-        for c in nn_cols:
-            add("not_null", table, c, nulls.filter(F.col("column_name") == c)
-                .select(F.col("null_rows").alias("violations")))
-        for c in keys:
-            dups = quality.duplicate_values(df, F.col(c)).agg(F.count("*").alias("violations"))
-            add("unique", table, c, dups)
-    for table, col, accepted in ACCEPTED_VALUES:
-        df = staged[table][0]
-        add("accepted_values", table, col,
-            quality.outside_values(df, col, accepted).agg(F.count("*").alias("violations")))
-    for col, dim, dim_key in [("customer_key", wh.dim_customer, "customer_key"),
-                              ("product_key", wh.dim_product, "product_key"),
-                              ("date_key", wh.dim_date, "date_key")]:
-        add("relationship", "fact_sales", col,
-            quality.orphans(wh.fact_sales, F.col(col), dim, F.col(dim_key)).agg(F.count("*").alias("violations")))
-    add("expression", "fact_sales", "revenue",
-        quality.failing_rule(wh.fact_sales, "revenue >= 0").agg(F.count("*").alias("violations")))
-    out = quality.union_all(results)
-    return out.withColumn("passed", F.col("violations") == 0)
+    return quality.run_suite(tables)
 
 
 def quality_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +22,7 @@ from mawsim.operators.catalogue import catalogue, describe
 from mawsim.operators.runlog import RUN_LOG_COLUMNS, RUN_UPDATE_COLUMNS, merge_run_records, upsert
 from mawsim.plans.quality import quality_checks
 from mawsim.plans.warehouse import Warehouse
-from mawsim.session import fresh_dir, work_dir
+from mawsim.session import checkpoint_root, fresh_dir, work_dir
 from mawsim.sources import sinks
 from mawsim.sources.schemas import SOURCE_SCHEMAS
 from mawsim.sources.tables import Sources
@@ -141,13 +140,14 @@ def _logged_run(spark: SparkSession, source_dir: str, job: str, started: dt.date
 
 def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the declared checks on freshly built gold tables, which are not kept; one row per check."""
-    wh = Warehouse(spark, source_dir)
-    fact = wh.fact_sales.persist(StorageLevel.DISK_ONLY)
-    try:
-        _, logged, _ = _logged_run(spark, source_dir, "quality_check_suite", _now(),
-                                   lambda: _use_published(wh, {**{n: getattr(wh, n) for n in DIMENSIONS}, "fact_sales": fact}))
-    finally:
-        fact.unpersist()
+    checkpoint_root(spark)
+
+    def build() -> Warehouse:
+        wh = Warehouse(spark, source_dir)
+        wh.fact_sales = wh.fact_sales.checkpoint()
+        return wh
+
+    _, logged, _ = _logged_run(spark, source_dir, "quality_check_suite", _now(), build)
     return logged.select("kind", "table_name", "column_name", "violations", "passed")
 
 
