@@ -11,6 +11,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mawsim.operators.calendar import classify_events
+from mawsim.operators.intervals import explode_days
+from mawsim.operators.monitoring import side_by_side
+
 DEFAULT_LEAD_TIME = 21
 DORMANT_MIN_DAYS = 45
 SALES_DROP_PCT = -15.0
@@ -116,3 +120,40 @@ def forecast_snapshot(history: DataFrame, forecast: DataFrame, upcoming: DataFra
         F.coalesce(F.bround("_fm", 2), F.lit(0.0)).cast("double").alias("forecast_mean"),
         F.coalesce(F.bround("_fp", 1), F.lit(0.0)).cast("double").alias("forecast_peak"),
         "events")
+
+
+def event_stock_plan(events: DataFrame, daily: DataFrame, dense: DataFrame, stock: DataFrame, today: dt.date,
+                     days: int = 60) -> DataFrame:
+    """Stock against the units that each category should sell in each event of the next ``days`` days.
+
+    Expected daily units are the mean over all past days that an event of the
+    same kind covered; ``uplift`` compares them with the days without any event.
+    ``daily`` holds the days with sales and ``dense`` all days; only those before
+    ``today`` count.
+    """
+    kinds = classify_events(events).filter(F.col("kind").isNotNull())
+    past = dense.filter(F.col("date") < F.lit(today))
+    sold = daily.filter((F.col("date") < F.lit(today)) & F.col("category").isNotNull()).select("category").distinct()
+    bounds = past.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    if bounds["lo"] is None:
+        bounds = {"lo": today, "hi": today}
+    # At most one row per day and kind.
+    covered = explode_days(kinds.select("kind", "start_date", "end_date"), "start_date", "end_date", bounds["lo"], bounds["hi"],
+                           "date").select("date", "kind").distinct()
+    means = past.join(F.broadcast(covered), "date", "left").groupBy("category", "kind").agg(F.avg("units").alias("_mean"))
+    in_events = means.filter(F.col("kind").isNotNull()).withColumnRenamed("_mean", "event_daily_units")
+    normal = means.filter(F.col("kind").isNull()).select("category", F.col("_mean").alias("normal_daily_units"))
+    upcoming = kinds.filter(F.col("start_date").between(F.lit(today), F.date_add(F.lit(today), days)))
+    # A few events for every category.
+    planned = upcoming.agg(F.collect_list(F.struct(F.lower("calendar_event_id").alias("calendar_event_id"), "event_name", "start_date",
+                                                   "end_date", "kind")).alias("_events"))
+    expected = F.col("event_daily_units") * F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0))
+    return (side_by_side(sold, planned).select("category", F.inline("_events"))
+            .join(in_events, ["category", "kind"], "left").join(normal, "category", "left")
+            .join(stock.select("category", "stock_units"), "category", "left")
+            .withColumns({"stock_units": F.coalesce("stock_units", F.lit(0).cast("long")), "expected_units": expected})
+            .select("calendar_event_id", "event_name", "start_date", "category", "event_daily_units", "normal_daily_units",
+                    F.when(F.col("normal_daily_units") > 0, F.col("event_daily_units") / F.col("normal_daily_units")).alias("uplift"),
+                    "expected_units", "stock_units",
+                    F.when(F.col("expected_units").isNotNull(), F.greatest(F.lit(0.0), F.col("expected_units") - F.col("stock_units")))
+                    .alias("shortfall")))

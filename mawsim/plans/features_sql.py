@@ -188,3 +188,26 @@ SELECT calendar_event_id, event_name, event_type, start_date,
 FROM calendar_events
 WHERE start_date BETWEEN DATE '2025-05-01' AND DATE '2025-05-01' + 60
 """
+
+EVENT_STOCK_PLAN_SQL = _with(_CLASSIFIED, PANEL_CTES, """past AS (SELECT * FROM dense WHERE date < DATE '2025-02-01'),
+kinds AS (SELECT * FROM classified WHERE kind IS NOT NULL),
+stock AS (
+    SELECT p.category, sum(s.stock_quantity) AS stock_units
+    FROM stock_levels s JOIN dim_product p ON p.product_id = lower(s.product_id) GROUP BY p.category
+),
+planned AS (
+    SELECT lower(e.calendar_event_id) AS calendar_event_id, e.event_name, e.start_date, c.category,
+           greatest(e.end_date - e.start_date + 1, 0) AS length,
+           (SELECT avg(d.units) FROM past d WHERE d.category = c.category AND EXISTS (
+                SELECT 1 FROM kinds k WHERE k.kind = e.kind AND d.date BETWEEN k.start_date AND k.end_date)) AS event_daily_units,
+           (SELECT avg(d.units) FROM past d WHERE d.category = c.category AND NOT EXISTS (
+                SELECT 1 FROM kinds k WHERE d.date BETWEEN k.start_date AND k.end_date)) AS normal_daily_units
+    FROM kinds e CROSS JOIN (SELECT DISTINCT category FROM sparse WHERE date < DATE '2025-02-01') c
+    WHERE e.start_date BETWEEN DATE '2025-02-01' AND DATE '2025-02-01' + 60
+)""", body="""
+SELECT calendar_event_id, event_name, start_date, category, event_daily_units, normal_daily_units,
+       CASE WHEN normal_daily_units > 0 THEN event_daily_units / normal_daily_units END AS uplift,
+       event_daily_units * length AS expected_units, CAST(coalesce(stock_units, 0) AS BIGINT) AS stock_units,
+       CASE WHEN event_daily_units IS NOT NULL THEN greatest(0, event_daily_units * length - coalesce(stock_units, 0)) END AS shortfall
+FROM planned LEFT JOIN stock USING (category)
+""")

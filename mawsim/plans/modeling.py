@@ -25,6 +25,7 @@ from mawsim.operators import forecast as fc
 from mawsim.operators import monitoring as mon
 from mawsim.operators.attribution import read_trees
 from mawsim.operators.runlog import merge_run_records
+from mawsim.plans import monitoring
 from mawsim.plans.features import DemandPanel
 from mawsim.plans.monitoring import window_panel
 from mawsim.session import work_dir
@@ -309,6 +310,10 @@ def model_monitoring(spark: SparkSession, source_dir: str, params: dict | None =
               "rmse double, breached boolean, action string")
     return spark.createDataFrame([row], schema)
 
+def drift_profile(spark: SparkSession, source_dir: str, params: dict | None = None) -> DataFrame:
+    """Drift of every feature, the target and the current model's prediction between the two newest windows."""
+    _, model, _, _ = current_model(spark, source_dir, params)
+    return monitoring.drift_profile(spark, source_dir, fc.score(model, window_panel(spark, source_dir).stored_frame))
 
 
 def stock_signal_report(spark: SparkSession, source_dir: str, lead_time: int = 21,

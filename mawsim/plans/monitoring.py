@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mawsim.operators import demand as dem
+from mawsim.operators import drift_sketches as sketches
 from mawsim.operators import monitoring as mon
 from mawsim.operators.runlog import merge_run_records
 from mawsim.plans.features import DemandPanel
 from mawsim.plans.warehouse import Warehouse
+from mawsim.session import fresh_dir
+from mawsim.sources import sinks
 from mawsim.sources.tables import Sources
 
 KS_COLUMNS = mon.MONITORED_FEATURES + [mon.TARGET]
@@ -66,6 +69,13 @@ def model_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return mon.model_health(drift, mon.error_metrics(current))
 
 
+def store_sketches(spark: SparkSession, source_dir: str, scored: DataFrame) -> DataFrame:
+    """Store the daily sketches of a scored feature frame; returns the stored table."""
+    folder = fresh_dir(spark, source_dir, "drift_sketches")
+    sinks.overwrite(sketches.daily_sketches(scored, dem.FEATURE_COLUMNS + [mon.TARGET, "prediction"]), folder)
+    return spark.read.parquet(folder)
+
+
 def drift_profile(spark: SparkSession, source_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Drift of every feature, the target and the prediction, with errors per window.
 
@@ -74,20 +84,11 @@ def drift_profile(spark: SparkSession, source_dir: str, scored: DataFrame | None
     both means, the drift flag, and the prediction error of each window.
     """
     frame = scored if scored is not None else lag7_scored(window_panel(spark, source_dir).stored_frame)
-    windows = mon.drift_windows(frame)
-    cols = dem.FEATURE_COLUMNS + [mon.TARGET, "prediction"]
-    ks = mon.ks_two_sample(windows, cols)
-    errors = windows.groupBy("window_label").agg(
-        F.bround(F.avg(F.when(F.col("units") != 0, F.abs((F.col("units") - F.col("prediction")) / F.col("units")))), 4)
-        .alias("mape"),
-        F.bround(F.sqrt(F.avg((F.col("units") - F.col("prediction")) ** 2)), 4).alias("rmse"))
-    err_row = errors.agg(
-        F.max(F.when(F.col("window_label") == "reference", F.col("mape"))).alias("mape_reference"),
-        F.max(F.when(F.col("window_label") == "current", F.col("mape"))).alias("mape_current"),
-        F.max(F.when(F.col("window_label") == "reference", F.col("rmse"))).alias("rmse_reference"),
-        F.max(F.when(F.col("window_label") == "current", F.col("rmse"))).alias("rmse_current"))
-    profile = ks.withColumn("drifted", mon.drifted(ks))
-    return mon.side_by_side(profile, err_row)
+    stored = store_sketches(spark, source_dir, frame)
+    last = stored.agg(F.max("date").alias("day")).first()["day"] or dt.date(1970, 1, 1)
+    back = lambda days: last - dt.timedelta(days=days)
+    return sketches.compare_windows(stored, (back(mon.CURRENT_DAYS + mon.REFERENCE_DAYS - 1), back(mon.CURRENT_DAYS)),
+                                    (back(mon.CURRENT_DAYS - 1), last))
 
 
 def retrain_decision(spark: SparkSession, source_dir: str) -> DataFrame:

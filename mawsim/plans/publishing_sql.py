@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the published fact, attribution, retention and event stock."""
+"""Reference SQL (DuckDB dialect) for the published fact, attribution and retention."""
 
 from mawsim.plans.warehouse_sql import _with
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from mawsim.operators import baseline, briefing, demand as dem, reports, stock
 from mawsim.operators.governance import assert_no_pii
 from mawsim.plans.features import DemandPanel
+from mawsim.plans.warehouse import Warehouse
+from mawsim.session import checkpoint_root
 
 
 def _stock(p: DemandPanel) -> DataFrame:
@@ -70,8 +72,21 @@ def forecast_snapshot(spark: SparkSession, source_dir: str, today=dt.date(2026,
 def executive_snapshot(spark: SparkSession, source_dir: str, start=dt.date(2025, 10, 3),
                        end=dt.date(2025, 12, 31)) -> DataFrame:
     """KPIs, category and channel rankings for a range as one nested record."""
+    return _snapshot(spark, source_dir, start, end)
+
+
+def _snapshot(spark: SparkSession, source_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """The snapshot of a range; only its orders are read, and its part of the fact is built once."""
+    checkpoint_root(spark)
+    wh = Warehouse(spark, source_dir, start, end)
+    fact = wh.fact_sales.select("order_id", "product_key", "channel_key", "date_key", "quantity", "revenue").checkpoint()
+    return briefing.executive_snapshot(fact, wh.dim_product, wh.dim_channel, start, end)
+
+
+def event_stock_plan(spark: SparkSession, source_dir: str, today: dt.date = dt.date(2025, 2, 1), days: int = 60) -> DataFrame:
+    """Stock against expected sales in each calendar event of the next ``days`` days."""
     p = DemandPanel(spark, source_dir)
-    return briefing.executive_snapshot(p.wh.fact_sales, p.wh.dim_product, p.wh.dim_channel, start, end)
+    return stock.event_stock_plan(p.wh.src.calendar_events, p.daily, p.dense, _stock(p), today, days)
 
 
 def executive_data_overview(spark: SparkSession, source_dir: str, days: int = 90,
@@ -84,13 +99,14 @@ def executive_data_overview(spark: SparkSession, source_dir: str, days: int = 90
     (``fallback`` without sales).
     """
     p = DemandPanel(spark, source_dir)
-    today = reports.data_frontier(p.wh.fact_sales, fallback).first()["today"]
+    last = p.daily.agg(F.max("date").alias("day")).first()["day"]
+    today = last + dt.timedelta(days=1) if last else fallback
     start = today - dt.timedelta(days=days)
-    snap = briefing.executive_snapshot(p.wh.fact_sales, p.wh.dim_product, p.wh.dim_channel, start, today)
-    signals = _signals(p, lead_time).select(*p.keys, "stock_units", "stock_value", "trend_pct",
-                                             "forecast_total", "days_of_cover", "dormant", "sales_drop")
+    snap = _snapshot(spark, source_dir, start, today)
+    found = _signals(p, lead_time).checkpoint()
+    signals = found.select(*p.keys, "stock_units", "stock_value", "trend_pct", "forecast_total", "days_of_cover", "dormant", "sales_drop")
     sig_row = signals.agg(F.sort_array(F.collect_list(F.struct(*signals.columns))).alias("stock_signals"))
-    summary = stock.dormant_stock_summary(_signals(p, lead_time)).select(
+    summary = stock.dormant_stock_summary(found).select(
         F.struct("dormant_value", "dormant_categories", "falling_categories").alias("dormant_stock"))
     upcoming = stock.events_within(p.wh.src.calendar_events, today, 60).withColumnRenamed(
         "events", "upcoming_events")
