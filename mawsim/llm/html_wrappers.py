@@ -41,6 +41,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mawsim.session import checkpoint_root
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*+>|\Z)"
@@ -80,6 +82,8 @@ LEAST_LEFT = 0.25
 CONSTANT_SHARE, CONSTANT_PAGES = 0.9, 3
 # Parts into which the pages of each host are dealt.
 PARTS = 32
+# Wrappers up to this many characters in all are sent to every task; beyond it, pages move to their host's wrapper.
+FEW_CHARACTERS = 20_000_000
 
 
 def _names_aside(names: str) -> bool:
@@ -376,11 +380,17 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     """Adds ``text``, the main text of each page."""
     kept = [f for f in pages.schema.fields if f.name.lower() != "text" and (keep is None or f.name in keep)]
     names = [f.name for f in kept]
-    wrappers = infer_wrappers(pages, url_col, html_col).withColumnRenamed("host", "__host").withColumnRenamed("wrapper", "__wrapper")
-    # Pages meet their wrapper in many parts, so that no task gets all pages of a large host.
-    wrappers = wrappers.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    joined = pages.select(*names, F.col(html_col).alias("__html"), host(F.col(url_col)).alias("__host"),
-                          F.pmod(F.xxhash64(html_col), F.lit(PARTS)).cast("int").alias("__part")).join(wrappers, ["__host", "__part"], "left")
+    checkpoint_root(pages.sparkSession)
+    wrappers = infer_wrappers(pages, url_col, html_col).select(F.col("host").alias("__host"), F.col("wrapper").alias("__wrapper")).checkpoint()
+    size = wrappers.agg(F.sum(F.length("__host") + F.length("__wrapper"))).first()[0] or 0
+    named = pages.select(*names, F.col(html_col).alias("__html"), host(F.col(url_col)).alias("__host"))
+    if size <= FEW_CHARACTERS:
+        joined = named.join(F.broadcast(wrappers), "__host", "left")
+    else:
+        # In many parts, so that no task gets all pages of a large host.
+        wrappers = wrappers.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        part = F.pmod(F.xxhash64("__html"), F.lit(PARTS)).cast("int")
+        joined = named.withColumn("__part", part).join(wrappers, ["__host", "__part"], "left")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[set, frozenset]] = {}

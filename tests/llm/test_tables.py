@@ -227,3 +227,10 @@ def test_generated_pages_give_the_texts_put_into_them(spark):
             expected[url] = "\n".join(texts)
     out = html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
     assert {r["url"]: r["text"] for r in out} == expected
+
+
+def test_wrappers_too_large_to_send_give_the_same_texts(spark, monkeypatch):
+    rows = [(f"http://h{i % 3}.example/{i}", f"<nav>Menu</nav><article><p>Text {i}</p></article>") for i in range(40)]
+    monkeypatch.setattr(html_wrappers, "FEW_CHARACTERS", 0)
+    out = html_wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r["url"]: r["text"] for r in out} == {u: f"Text {i}" for i, (u, _) in enumerate(rows)}
