@@ -10,8 +10,9 @@ from mawsim.session import fresh_dir, work_dir
 from mawsim.sources.tables import Sources
 from mawsim.streaming.landing import LandingTable, daily_manifest, read_manifests, write_manifests
 from mawsim.streaming.orders_refresh import orders_stream_refresh
+from mawsim.streaming.stock_levels import live_stock_levels
 
-__all__ = ["orders_stream_refresh", "order_landing_catch_up", "bronze_daily_manifest", "read_manifests"]
+__all__ = ["orders_stream_refresh", "live_stock_levels", "order_landing_catch_up", "bronze_daily_manifest", "read_manifests"]
 
 # A run sequence exercising first-use backfill, a repeated run and a later catch-up.
 DEFAULT_RUNS = (dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),

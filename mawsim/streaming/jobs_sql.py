@@ -31,3 +31,21 @@ LEFT JOIN LATERAL (
     LIMIT 1
 ) x ON true
 """
+
+LIVE_STOCK_LEVELS_SQL = """
+WITH orders AS (SELECT DISTINCT ON (lower(order_id)) lower(order_id) AS order_id, created_at, lower(order_status) AS status FROM shop_orders),
+lines AS (SELECT DISTINCT ON (lower(order_item_id)) lower(order_id) AS order_id, lower(product_id) AS product_id, quantity FROM order_lines),
+stock AS (
+    SELECT DISTINCT ON (lower(product_id)) lower(product_id) AS product_id, stock_quantity, reorder_threshold, last_updated
+    FROM stock_levels ORDER BY lower(product_id), last_updated DESC, lower(inventory_id) DESC
+),
+sold AS (
+    SELECT s.product_id, sum(l.quantity) AS units
+    FROM lines l JOIN orders o USING (order_id) JOIN stock s USING (product_id)
+    WHERE o.status <> 'cancelled' AND o.created_at > s.last_updated GROUP BY s.product_id
+)
+SELECT s.product_id, s.stock_quantity, CAST(coalesce(units, 0) AS BIGINT) AS ordered_since,
+       CAST(s.stock_quantity - coalesce(units, 0) AS BIGINT) AS available, s.reorder_threshold,
+       s.stock_quantity - coalesce(units, 0) <= s.reorder_threshold AS reorder
+FROM stock s LEFT JOIN sold USING (product_id)
+"""

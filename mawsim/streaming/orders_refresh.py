@@ -32,8 +32,9 @@ from mawsim.sources import sinks
 from mawsim.sources.schemas import SOURCE_SCHEMAS
 from mawsim.sources.tables import source_path
 
-# ``header`` and ``line`` are rows as JSON; ``arrived`` counts the rows that the batch brought for the order.
-TOUCHED = "order_id string, arrived bigint, header string, line string"
+# ``header`` and ``line`` are rows as JSON; ``arrived`` counts the rows that the batch brought for the order.  A line is
+# ``fresh`` in the batch that first knows both it and its header.
+TOUCHED = "order_id string, arrived bigint, header string, line string, fresh boolean"
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,20 +52,24 @@ def _collector() -> Callable:
     """Adds arriving rows to the state of their order and emits all that is known of it."""
     def collect(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         held, arrived = json.loads(state.get[0]) if state.exists else {}, 0
+        before = set(held) if "" in held else set()
         for batch in batches:
             arrived += len(batch)
             for item, row in zip(batch["item"], batch["row"]):
                 held.setdefault(item, row)  # later copies of a row are replays
         state.update((json.dumps(held),))
         header = held.get("")
-        lines = [row for item, row in held.items() if item] if header else []
-        yield pd.DataFrame({"order_id": key[0], "arrived": [arrived, *[0] * len(lines)], "header": header, "line": [None, *lines]})
+        items = [item for item in held if item] if header else []
+        yield pd.DataFrame({"order_id": key[0], "arrived": [arrived, *[0] * len(items)], "header": header,
+                            "line": [None, *(held[item] for item in items)], "fresh": [False, *(item not in before for item in items)]})
 
     return collect
 
 
-class StreamingFact:
-    """The stream, the orders that each batch touched, and the fact rows written for them."""
+class OrderStream:
+    """Both feeds as one stream with a state per order; subclasses say what a batch of touched orders changes."""
+
+    job = ""
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str):
         self.spark = spark
@@ -76,10 +81,6 @@ class StreamingFact:
         self.order_schema = staging.clean_orders(empty("shop_orders")).schema
         self.line_schema = staging.clean_order_lines(empty("order_lines")).schema
 
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fact"
-
     @property
     def touched_path(self) -> str:
         return f"{self.root}/touched"
@@ -88,22 +89,19 @@ class StreamingFact:
     def run_log_path(self) -> str:
         return f"{self.root}/run_records"
 
+    def apply(self, touched: DataFrame, batch_id: int) -> None:
+        """Bring the job's result up to date with the touched orders; must be repeatable."""
+        raise NotImplementedError
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the touched orders, recompute their fact rows and log the batch."""
+        """Store the touched orders, apply them and log the batch."""
         started, folder = dt.datetime.now(dt.timezone.utc), f"batch={batch_id}"
         # The state is read once; everything else starts from the written rows.
         sinks.overwrite(batch, f"{self.touched_path}/{folder}")
         touched = self.spark.read.schema(TOUCHED).parquet(f"{self.touched_path}/{folder}")
-        rows = lambda column, schema: (touched.filter(F.col(column).isNotNull())
-                                       .select(F.from_json(column, schema).alias("_row")).select("_row.*"))
-        orders = rows("header", self.order_schema).dropDuplicates(["order_id"])
-        customers = self.wh.src.shop_customers.select(F.lower("customer_id").alias("customer_id"))
-        products = self.wh.src.products.select(F.lower("product_id").alias("product_id"))
-        fact = fact_ops.fact_sales(rows("line", self.line_schema), orders, customers, products,
-                                   self.wh.stg_calendar_events, self.wh.start, self.wh.end)
-        sinks.overwrite(fact, f"{self.fact_path}/{folder}")
+        self.apply(touched, batch_id)
         arrived, ended = touched.agg(F.sum("arrived")).first()[0] or 0, dt.datetime.now(dt.timezone.utc)
-        record = (f"orders_stream_refresh__{batch_id}", "orders_stream_refresh", "success", arrived, started, ended, None, started, ended)
+        record = (f"{self.job}__{batch_id}", self.job, "success", arrived, started, ended, None, started, ended)
         sinks.overwrite(self.spark.createDataFrame([record], SOURCE_SCHEMAS["pipeline_runs"]), f"{self.run_log_path}/{folder}")
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
@@ -118,6 +116,26 @@ class StreamingFact:
         (touched.writeStream.outputMode("update").foreachBatch(self.write_batch)
          .option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
 
+
+class StreamingFact(OrderStream):
+    """The sales fact: each batch rewrites the rows of the orders that it touched."""
+
+    job = "orders_stream_refresh"
+
+    @property
+    def fact_path(self) -> str:
+        return f"{self.root}/fact"
+
+    def apply(self, touched: DataFrame, batch_id: int) -> None:
+        rows = lambda column, schema: (touched.filter(F.col(column).isNotNull())
+                                       .select(F.from_json(column, schema).alias("_row")).select("_row.*"))
+        orders = rows("header", self.order_schema).dropDuplicates(["order_id"])
+        customers = self.wh.src.shop_customers.select(F.lower("customer_id").alias("customer_id"))
+        products = self.wh.src.products.select(F.lower("product_id").alias("product_id"))
+        fact = fact_ops.fact_sales(rows("line", self.line_schema), orders, customers, products,
+                                   self.wh.stg_calendar_events, self.wh.start, self.wh.end)
+        sinks.overwrite(fact, f"{self.fact_path}/batch={batch_id}")
+
     def fact(self) -> DataFrame:
         """The rows that the newest batch wrote for each order."""
         stored = T.StructType([*self.wh.fact_sales.schema.fields, T.StructField("batch", T.LongType())])

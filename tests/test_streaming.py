@@ -84,6 +84,36 @@ def test_a_late_line_recomputes_its_order_only(spark, split_sources, tmp_path):
     assert _rows(job.fact()) == before and spark.read.parquet(job.run_log_path).count() == logged == 2
 
 
+def test_stock_levels_follow_the_stream_and_new_counts(spark, split_sources, tmp_path):
+    from mawsim.streaming.jobs_sql import LIVE_STOCK_LEVELS_SQL
+    from tests.oracle import assert_frames_match
+    source, root = str(tmp_path / "source"), str(tmp_path / "state")
+    shutil.copytree(split_sources, source)
+    # An earlier count for all products, so that many orders come after it.
+    stock = spark.read.parquet(f"{split_sources}/stock_levels.parquet")
+    os.remove(f"{source}/stock_levels.parquet")
+    old = F.lit(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+    stock.withColumn("last_updated", old).toPandas().to_parquet(f"{source}/stock_levels.parquet", coerce_timestamps="us")
+    levels = jobs.live_stock_levels(spark, source, root, max_files_per_trigger=1)
+    whole = tmp_path / "whole"
+    whole.mkdir()
+    for name in os.listdir(source):
+        table = spark.read.parquet(f"{source}/{name}")
+        pq.write_table(table.toArrow(), str(whole / name))
+    assert_frames_match(levels, LIVE_STOCK_LEVELS_SQL, str(whole))
+    assert levels.filter("ordered_since > 0").count() > 5
+    # Half of the products are counted anew; one more order line arrives.
+    again = stock.withColumn("last_updated", F.when(F.crc32("product_id") % 2 == 0, F.lit(dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc))).otherwise(old))
+    for folder in (source, str(whole)):
+        again.toPandas().to_parquet(f"{folder}/stock_levels.parquet", coerce_timestamps="us")
+    lines = read_source(spark, source, "order_lines")
+    late = spark.createDataFrame([("made-up-line", *lines.first()[1:])], lines.schema).toArrow()
+    pq.write_table(late, f"{source}/order_lines.parquet/part-999.parquet")
+    pq.write_table(spark.read.parquet(f"{source}/order_lines.parquet").toArrow(), str(whole / "order_lines.parquet"))
+    spark.catalog.clearCache()
+    assert_frames_match(jobs.live_stock_levels(spark, source, root), LIVE_STOCK_LEVELS_SQL, str(whole))
+
+
 def test_landing_catch_up_adds_each_order_once(spark, sf_small):
     feed = read_source(spark, sf_small, "shop_orders")
     table = LandingTable(spark, tempfile.mkdtemp(prefix="mawsim-landing-"))
