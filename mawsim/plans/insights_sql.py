@@ -94,3 +94,16 @@ SELECT sku_a, sku_b, orders_together, x.n AS orders_a, y.n AS orders_b,
        orders_together * (SELECT count(DISTINCT order_id) FROM held) / (x.n * y.n) AS lift
 FROM pairs JOIN single x ON x.sku = sku_a JOIN single y ON y.sku = sku_b
 """)
+
+REFUND_IMPACT_SQL = _with("""
+, lost AS (
+    SELECT CAST(date_trunc('month', o.order_day) AS DATE) AS month, p.category, o.acquisition_channel AS channel, f.revenue,
+           CASE WHEN lower(trim(o.payment_status)) = 'refunded' THEN f.revenue ELSE 0 END AS refunded,
+           CASE WHEN lower(trim(o.order_status)) = 'cancelled' THEN f.revenue ELSE 0 END AS cancelled,
+           CASE WHEN lower(trim(o.payment_status)) = 'refunded' OR lower(trim(o.order_status)) = 'cancelled' THEN f.revenue ELSE 0 END AS lost
+    FROM fact_sales f JOIN stg_orders o USING (order_id) JOIN dim_product p USING (product_key)
+)
+SELECT month, category, channel, sum(revenue) AS revenue, sum(refunded) AS refunded_revenue, sum(cancelled) AS cancelled_revenue,
+       sum(lost) AS lost_revenue, CASE WHEN sum(revenue) <> 0 THEN CAST(sum(lost) AS DOUBLE) / CAST(sum(revenue) AS DOUBLE) END AS lost_share
+FROM lost GROUP BY ALL
+""")

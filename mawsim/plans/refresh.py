@@ -39,7 +39,7 @@ CHECK_LOG_SCHEMA = T.StructType([
 ])
 
 
-# Which of the two gold folders readers use: the newest row counts.
+# The gold folders that passed their checks: readers use the newest.
 PUBLISHED_SCHEMA = T.StructType([T.StructField("folder", T.StringType()), T.StructField("published_at", T.TimestampType())])
 
 
@@ -154,21 +154,22 @@ def run_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, source_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Full rebuild of silver and gold, with checks and a run-log entry; returns the new fact.
 
-    Two gold folders take turns.  The new tables go to the one that is not
-    published, and become the published ones (see ``published_gold``) only when
-    every check passes.  Otherwise the run is marked 'failed', readers keep the
-    former tables, and the new ones stay for inspection until the next run.
+    Every run writes a gold folder of its own, so that no later run changes
+    files under a reader.  The new tables become the published ones (see
+    ``published_gold``) only when every check passes.  Otherwise the run is
+    marked 'failed', readers keep the former tables, and the new ones stay for
+    inspection.
     """
-    root = work_dir(spark, source_dir, "gold")
-    folder = "b" if published_gold(spark, source_dir) == f"{root}/a" else "a"
+    folder = fresh_dir(spark, source_dir, "gold")
+    root, name = folder.rsplit("/", 1)
 
     def build() -> Warehouse:
         wh = Warehouse(spark, source_dir)
-        return _use_published(wh, publish_gold(wh, f"{root}/{folder}"))
+        return _use_published(wh, publish_gold(wh, folder))
 
     wh, _, passed = _logged_run(spark, source_dir, "warehouse_refresh", now or _now(), build)
     if passed:
-        sinks.append(spark.createDataFrame([(folder, _now())], PUBLISHED_SCHEMA), f"{root}/published")
+        sinks.append(spark.createDataFrame([(name, _now())], PUBLISHED_SCHEMA), f"{root}/published")
     return wh.fact_sales
 
 

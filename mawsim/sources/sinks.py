@@ -93,4 +93,4 @@ def materialize(df: DataFrame, root: str, layer: str, name: str, kind: str = "ta
 
 def insert_if_absent(target: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``new`` (one per key) whose keys are not in ``target``: appending them is replay-safe."""
-    return new.dropDuplicates(keys).join(target.select(*keys).distinct(), keys, "left_anti")
+    return new.dropDuplicates(keys).join(target.select(*keys), keys, "left_anti")

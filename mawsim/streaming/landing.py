@@ -69,9 +69,8 @@ class LandingTable:
         window = arrived <= F.lit(now_us)
         if watermark is not None:
             window = window & (arrived > F.lit(watermark))
-        fresh = (feed.filter(window).withColumn("order_id", F.lower("order_id"))
-                 .dropDuplicates(["order_id"]))
-        new = fresh.join(self.rows().select("order_id"), "order_id", "left_anti")
+        fresh = feed.filter(window).withColumn("order_id", F.lower("order_id"))
+        new = sinks.insert_if_absent(self.rows(), fresh, ["order_id"])
         batch = last_batch + 1
         (new.select(*self.schema.fieldNames()).withColumn("batch", F.lit(batch).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -92,7 +91,7 @@ def daily_manifest(orders: DataFrame, events: DataFrame) -> DataFrame:
     """
     days = orders.select(utc_day("order_date").alias("date"), F.lower("order_id").alias("order_id"))
     per_day = days.groupBy("date").agg(F.sort_array(F.collect_set("order_id")).alias("order_ids"))
-    bounds = per_day.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    bounds = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     if bounds["lo"] is None:
         labels = per_day.sparkSession.createDataFrame([], "date date, label string")
     else:

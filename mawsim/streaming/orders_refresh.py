@@ -9,6 +9,8 @@ Each micro-batch writes the orders it touched, their fact rows and one run-log
 row into folders named after the batch.  A replayed batch rewrites the same
 folders.  Readers take the rows that the newest batch wrote for each order.  The
 work of a batch thus follows its own size, and its boundaries don't matter.
+Once many batches have piled up, their newest rows are stored as one table, and
+readers merge only what came later into it.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from mawsim.sources.tables import source_path
 # ``fresh`` in the batch that first knows both it and its header.
 TOUCHED = "order_id string, arrived bigint, header string, line string, fresh boolean"
 
+COMPACTIONS = T.StructType([T.StructField("last_batch", T.LongType()), T.StructField("compacted_at", T.TimestampType())])
+
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over one table: a folder of files, or a single exported file."""
@@ -121,11 +125,17 @@ class StreamingFact(OrderStream):
     """The sales fact: each batch rewrites the rows of the orders that it touched."""
 
     job = "orders_stream_refresh"
+    # Batches that may pile up before they are merged into one table.
+    compact_after = 32
 
     @property
     def fact_path(self) -> str:
         return f"{self.root}/fact"
 
+    def run(self, max_files_per_trigger: int | None = None) -> None:
+        super().run(max_files_per_trigger)
+        self.compact(self.compact_after)
+
     def apply(self, touched: DataFrame, batch_id: int) -> None:
         rows = lambda column, schema: (touched.filter(F.col(column).isNotNull())
                                        .select(F.from_json(column, schema).alias("_row")).select("_row.*"))
@@ -136,12 +146,40 @@ class StreamingFact(OrderStream):
                                    self.wh.stg_calendar_events, self.wh.start, self.wh.end)
         sinks.overwrite(fact, f"{self.fact_path}/batch={batch_id}")
 
+    def _compacted(self) -> int:
+        """The last batch that the compacted table holds; -1 without one."""
+        last = sinks.read_or_empty(self.spark, f"{self.root}/compactions", COMPACTIONS).agg(F.max("last_batch")).first()[0]
+        return -1 if last is None else last
+
+    def _rows_since(self, batch: int) -> DataFrame:
+        stored = T.StructType([*self.wh.fact_sales.schema.fields, T.StructField("batch", T.LongType())])
+        return sinks.read_or_empty(self.spark, self.fact_path, stored).filter(F.col("batch") > batch)
+
+    def compact(self, least: int = 1) -> bool:
+        """Store the current fact as one table if ``least`` batches or more came after the last such table.
+
+        The table counts once its row is in the log of compactions, so a run that
+        breaks off before leaves readers what they had.
+        """
+        before = self._compacted()
+        last = self._rows_since(before).agg(F.max("batch")).first()[0]
+        if last is None or last - before < least:
+            return False
+        sinks.overwrite(self.fact(), f"{self.root}/compacted/{last}")
+        sinks.append(self.spark.createDataFrame([(last, dt.datetime.now(dt.timezone.utc))], COMPACTIONS), f"{self.root}/compactions")
+        return True
+
     def fact(self) -> DataFrame:
         """The rows that the newest batch wrote for each order."""
-        stored = T.StructType([*self.wh.fact_sales.schema.fields, T.StructField("batch", T.LongType())])
-        rows = sinks.read_or_empty(self.spark, self.fact_path, stored)
+        before = self._compacted()
         newest = F.max("batch").over(Window.partitionBy("order_id"))
-        return rows.withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest")).select(*fact_ops.FACT_COLUMNS)
+        later = (self._rows_since(before).withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest"))
+                 .select(*fact_ops.FACT_COLUMNS))
+        if before < 0:
+            return later
+        # Only orders that were touched since are looked up in the compacted table, which isn't shuffled for few of them.
+        whole = self.spark.read.schema(self.wh.fact_sales.schema).parquet(f"{self.root}/compacted/{before}")
+        return whole.join(later.select("order_id"), "order_id", "left_anti").select(*fact_ops.FACT_COLUMNS).unionByName(later)
 
 
 def orders_stream_refresh(spark: SparkSession, source_dir: str, root: str | None = None,

@@ -129,9 +129,12 @@ def test_gold_that_fails_its_checks_is_not_published(spark, sf_small, monkeypatc
     good = refresh.published_gold(spark, sf_small)
     assert _last_run(spark, sf_small)["status"] == "success"
     monkeypatch.setattr(refresh, "quality_checks", checks(3))
+    failed = []
     for _ in range(2):
-        refresh.warehouse_refresh(spark, sf_small)
+        failed.append(refresh.warehouse_refresh(spark, sf_small))
         assert _last_run(spark, sf_small)["status"] == "failed"
+    # Later runs leave the files of earlier ones alone, published or not.
+    assert [f.count() for f in failed] == [rows, rows] and len({f.inputFiles()[0].rsplit("/", 2)[0] for f in failed}) == 2
     assert refresh.published_gold(spark, sf_small) == good
     assert spark.read.parquet(f"{good}/fact_sales").count() == rows > 0
 

@@ -84,6 +84,28 @@ def test_a_late_line_recomputes_its_order_only(spark, split_sources, tmp_path):
     assert _rows(job.fact()) == before and spark.read.parquet(job.run_log_path).count() == logged == 2
 
 
+def test_compacted_batches_give_the_same_fact(spark, split_sources, tmp_path):
+    source = str(tmp_path / "source")
+    shutil.copytree(split_sources, source)
+    job = StreamingFact(spark, source, str(tmp_path / "state"))
+    assert not job.compact()
+    job.compact_after = 3
+    job.run(max_files_per_trigger=1)
+    before = _rows(job.fact())
+    assert before == _rows(reporting.fact_sales(spark, source))
+    assert spark.read.parquet(f"{job.root}/compactions").count() == 1 and not job.compact()
+    # A table whose compaction never got into the log isn't read.
+    spark.createDataFrame([("broken",)], "sale_key string").write.parquet(f"{job.root}/compacted/99")
+    lines = read_source(spark, source, "order_lines")
+    known = job.fact().select("order_id").limit(1)
+    late = lines.join(known, "order_id").limit(1).withColumn("order_item_id", F.lit("made-up-line")).select(*lines.columns)
+    spark.createDataFrame(late.collect(), lines.schema).coalesce(1).write.mode("append").parquet(f"{source}/order_lines.parquet")
+    job.run()
+    after = _rows(job.fact())
+    assert len(after) == len(before) + 1 and after == _rows(reporting.fact_sales(spark, source))
+    assert job.compact() and _rows(job.fact()) == after
+
+
 def test_stock_levels_follow_the_stream_and_new_counts(spark, split_sources, tmp_path):
     from mawsim.streaming.jobs_sql import LIVE_STOCK_LEVELS_SQL
     from tests.oracle import assert_frames_match
