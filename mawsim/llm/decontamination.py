@@ -8,8 +8,8 @@ finds the exact hits of all pieces; around each hit the bit-parallel edit
 distance of Myers decides.
 
 Items are read in blocks of bounded size.  Each block costs one pass over the
-documents, whose result is stored before the next block is read, so a benchmark
-of any size is searched in full with the memory of one block.
+texts, of which only those with leaks are stored before the next block is read.
+A benchmark of any size is thus searched in full with the memory of one block.
 
 Defined results: null or empty texts and items match nothing; texts are read
 whole, however long; an empty table of items leaves every text without leaks; an
@@ -22,7 +22,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, chain
 
 import ahocorasick
 import pyarrow as pa
@@ -33,7 +34,8 @@ from mawsim.llm import arrow_text
 from mawsim.session import checkpoint_root
 
 WORD = re.compile(r"[^\W_]+")
-LEAK = "item_id bigint, start bigint, stop bigint, distance bigint"
+LEAK = "item_id: bigint, start: bigint, stop: bigint, distance: bigint"
+LEAKS = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "start", "stop", "distance")]))
 
 
 def normal(text: str) -> str:
@@ -136,27 +138,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
                item_id_col: str = "item_id", item_text_col: str = "text", keep: list[str] | None = None,
                block_chars: int = 4_000_000) -> DataFrame:
     """Adds ``leaks``: for each benchmark item found in the text its id, place (code points) and edit distance."""
-    spark, kind = docs.sparkSession, pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()),
-                                                         ("stop", pa.int64()), ("distance", pa.int64())]))
+    spark = docs.sparkSession
+    kept = [c for c in (keep or docs.columns) if c.lower() != "leaks"]
 
-    def search_in(shared, name, frame, kept):
-        cache = []
+    def search_in(frame: DataFrame, block: list[tuple[int, str]], names: list[str]) -> DataFrame:
+        shared, cache = spark.sparkContext.broadcast(block), []
 
         def search(texts: pa.Array) -> list[pa.Array]:
             if not cache:
                 cache.append(Items(shared.value, error_rate))
-            return [pa.array([cache[0].search(t or "") for t in texts.to_pylist()], kind)]
-
-        return arrow_text.add_columns(frame, text_col, f"{name} array<struct<{LEAK.replace(' ', ':').replace(',:', ',')}>>",
-                                      search, kept)
-
-    kept = [c for c in (keep or docs.columns) if c.lower() != "leaks"]
-    parts: list[str] = []
-    for block in _blocks(benchmark, item_id_col, item_text_col, block_chars):
-        if parts:
-            checkpoint_root(spark)
-            docs = docs.checkpoint()  # else the automata of all blocks would be in memory at once
-        parts.append(f"__leaks_{len(parts)}")
-        docs = search_in(spark.sparkContext.broadcast(block), parts[-1], docs, [*kept, text_col, *parts[:-1]])
-    none = F.array().cast(f"array<struct<{LEAK.replace(' ', ':').replace(',:', ',')}>>")
-    return docs.select(*kept, (F.concat(*parts) if parts else none).alias("leaks"))
+            return [pa.array([cache[0].search(t or "") for t in texts.to_pylist()], LEAKS)]
+
+        return arrow_text.add_columns(frame, text_col, f"leaks array<struct<{LEAK}>>", search, names)
+
+    blocks = _blocks(benchmark, item_id_col, item_text_col, block_chars)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        return search_in(docs, first, kept)
+    # What a text holds depends on the text alone, so only texts with leaks are stored, under their digest.
+    checkpoint_root(spark)
+    digest, found = F.sha2(F.col(text_col), 256), []
+    for block in chain([first, second], blocks):
+        hits = search_in(docs.select(text_col), block, [text_col]).filter(F.size("leaks") > 0)
+        found.append(hits.select(digest.alias("__digest"), "leaks").dropDuplicates(["__digest"]).checkpoint())
+    leaks = reduce(DataFrame.unionAll, found).groupBy("__digest").agg(
+        F.array_sort(F.flatten(F.collect_list("leaks"))).alias("__leaks"))
+    none = F.array().cast(f"array<struct<{LEAK}>>")
+    return docs.withColumn("__digest", digest).join(leaks, "__digest", "left").select(
+        *kept, F.coalesce("__leaks", none).alias("leaks"))
