@@ -107,3 +107,26 @@ SELECT month, category, channel, sum(revenue) AS revenue, sum(refunded) AS refun
        sum(lost) AS lost_revenue, CASE WHEN sum(revenue) <> 0 THEN CAST(sum(lost) AS DOUBLE) / CAST(sum(revenue) AS DOUBLE) END AS lost_share
 FROM lost GROUP BY ALL
 """)
+
+PRODUCT_CLASSES_SQL = _with("""
+, weekly AS (
+    SELECT f.product_key, CAST(date_trunc('week', d.date) AS DATE) AS week, sum(f.quantity) AS units, sum(f.revenue) AS revenue
+    FROM fact_sales f JOIN dim_date d USING (date_key) GROUP BY ALL
+),
+sold AS (
+    SELECT product_key, CAST(sum(units) AS DOUBLE) AS units, CAST(sum(units * units) AS DOUBLE) AS squares, sum(revenue) AS revenue,
+           date_diff('day', min(week), (SELECT max(week) FROM weekly)) // 7 + 1 AS weeks
+    FROM weekly GROUP BY product_key
+),
+ranked AS (
+    SELECT p.sku, p.category, s.units, s.squares, s.weeks, coalesce(s.revenue, 0) AS revenue, sum(coalesce(s.revenue, 0)) OVER () AS total,
+           sum(coalesce(s.revenue, 0)) OVER (ORDER BY coalesce(s.revenue, 0) DESC, p.sku, p.product_key ROWS UNBOUNDED PRECEDING) AS running
+    FROM dim_product p LEFT JOIN sold s USING (product_key)
+),
+measured AS (SELECT *, CASE WHEN units > 0 THEN sqrt(weeks * squares - units * units) / units END AS variation FROM ranked)
+SELECT sku, category, revenue, CASE WHEN total <> 0 THEN CAST(running AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+       CASE WHEN 100 * (running - revenue) < 80 * total THEN 'A' WHEN 100 * (running - revenue) < 95 * total THEN 'B' ELSE 'C' END AS revenue_class,
+       units / weeks AS weekly_units, variation,
+       CASE WHEN variation <= 0.5 THEN 'X' WHEN variation <= 1 THEN 'Y' WHEN variation > 1 THEN 'Z' END AS demand_class
+FROM measured
+""")

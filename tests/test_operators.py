@@ -184,6 +184,28 @@ def test_personal_fields_are_rejected(spark):
     governance.assert_no_pii(df.select("event_name"))
 
 
+def test_product_classes_by_revenue_and_steadiness(spark):
+    from mawsim.operators import insights
+    week = lambda i: int((D(2024, 1, 1) + dt.timedelta(weeks=i)).strftime("%Y%m%d"))
+    sales = [("steady", week(i), 1, 20) for i in range(4)] + [("once", week(0), 4, 15), ("late", week(3), 2, 5), ("back", week(1), -1, 0)]
+    fact = spark.createDataFrame(sales, "product_key string, date_key int, quantity int, revenue int").withColumn("revenue", F.col("revenue").cast("decimal(10,2)"))
+    products = spark.createDataFrame([(k, k, "c") for k in ("steady", "once", "late", "back", "unsold")], "product_key string, sku string, category string")
+    found = {r["sku"]: (r["revenue_class"], r["demand_class"], r["weekly_units"]) for r in insights.product_classes(fact, products).collect()}
+    # The first two make up 80% and 95% exactly, so the next one starts the next class.
+    assert found == {"steady": ("A", "X", 1.0), "once": ("B", "Z", 1.0), "late": ("C", "X", 2.0), "back": ("C", None, -1 / 3), "unsold": ("C", None, None)}
+    assert insights.product_classes(fact.limit(0), products.limit(0)).count() == 0
+
+
+def test_sum_before_over_several_ranges(spark):
+    from mawsim.operators.insights import add_sum_before
+    values = [(i, i * 7 % 50) for i in range(500)]
+    rows = add_sum_before(spark.createDataFrame(values, "id long, v long"), "v", [F.desc("v"), F.col("id")], "before").collect()
+    running, expected = 0, {}
+    for i, v in sorted(values, key=lambda r: (-r[1], r[0])):
+        expected[i], running = running, running + v
+    assert {r["id"]: r["before"] for r in rows} == expected
+
+
 def test_generic_sources_and_sinks(spark, tmp_path):
     from mawsim.sources import sinks, tables
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
