@@ -1,14 +1,16 @@
 """Keep the sales fact current from order and order-line streams.
 
-Both feeds are read as one stream that is grouped by order.  The state of an
-order holds its header and its lines as they arrived, each once, so lines wait
-there for a late header and replays add nothing.  Whatever arrives for an order,
-the whole order is passed on: a late line changes its siblings' shipping share.
-
-Each micro-batch writes the orders it touched, their fact rows and one run-log
-row into folders named after the batch.  A replayed batch rewrites the same
-folders.  Readers take the rows that the newest batch wrote for each order.  The
-work of a batch thus follows its own size, and its boundaries don't matter.
+Both feeds are read as one stream.  Each micro-batch first stores the rows that
+it brought, as they came.  Everything known of an order is then found among the
+stored rows: lines wait there for a late header, and replays are dropped as they
+are in the warehouse.  Whatever arrives for an order, the whole order is taken
+up again: a late line changes its siblings' shipping share.
+
+Each micro-batch writes its rows, the fact rows of the orders it touched and one
+run-log row into folders named after the batch.  A replayed batch rewrites the
+same folders.  Readers take the rows that the newest batch wrote for each order.
+Batch boundaries thus don't matter.  No state is held in memory: a batch reads the
+stored rows of its orders with an ordinary join, which Spark spreads and spills.
 Once many batches have piled up, their newest rows are stored as one table, and
 readers merge only what came later into it.
 """
@@ -16,15 +18,11 @@ readers merge only what came later into it.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
-from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mawsim.operators import fact as fact_ops
 from mawsim.operators import staging
@@ -34,9 +32,9 @@ from mawsim.sources import sinks
 from mawsim.sources.schemas import SOURCE_SCHEMAS
 from mawsim.sources.tables import source_path
 
-# ``header`` and ``line`` are rows as JSON; ``arrived`` counts the rows that the batch brought for the order.  A line is
-# ``fresh`` in the batch that first knows both it and its header.
-TOUCHED = "order_id string, arrived bigint, header string, line string, fresh boolean"
+# Rows as the feeds brought them, with the lower-case id of their order: either a ``header`` or a ``line``.
+ARRIVED = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("header", SOURCE_SCHEMAS["shop_orders"]),
+                        T.StructField("line", SOURCE_SCHEMAS["order_lines"]), T.StructField("batch", T.LongType())])
 
 COMPACTIONS = T.StructType([T.StructField("last_batch", T.LongType()), T.StructField("compacted_at", T.TimestampType())])
 
@@ -52,26 +50,18 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_t
     return reader.parquet(path)
 
 
-def _collector() -> Callable:
-    """Adds arriving rows to the state of their order and emits all that is known of it."""
-    def collect(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        held, arrived = json.loads(state.get[0]) if state.exists else {}, 0
-        before = set(held) if "" in held else set()
-        for batch in batches:
-            arrived += len(batch)
-            for item, row in zip(batch["item"], batch["row"]):
-                held.setdefault(item, row)  # later copies of a row are replays
-        state.update((json.dumps(held),))
-        header = held.get("")
-        items = [item for item in held if item] if header else []
-        yield pd.DataFrame({"order_id": key[0], "arrived": [arrived, *[0] * len(items)], "header": header,
-                            "line": [None, *(held[item] for item in items)], "fresh": [False, *(item not in before for item in items)]})
+def staged_orders(rows: DataFrame) -> DataFrame:
+    """The order headers among stored rows, each once."""
+    return staging.stg_orders(rows.filter(F.col("header").isNotNull()).select("header.*"))
 
-    return collect
+
+def staged_lines(rows: DataFrame) -> DataFrame:
+    """The order lines among stored rows, each once."""
+    return staging.stg_order_lines(rows.filter(F.col("line").isNotNull()).select("line.*"))
 
 
 class OrderStream:
-    """Both feeds as one stream with a state per order; subclasses say what a batch of touched orders changes."""
+    """Both feeds as one stream of stored rows; subclasses say what a batch of touched orders changes."""
 
     job = ""
 
@@ -80,10 +70,6 @@ class OrderStream:
         self.source_dir = source_dir
         self.root = root.rstrip("/")
         self.wh = Warehouse(spark, source_dir)
-        # Schemas of the staged rows that travel as JSON.
-        empty = lambda name: spark.createDataFrame([], SOURCE_SCHEMAS[name])
-        self.order_schema = staging.clean_orders(empty("shop_orders")).schema
-        self.line_schema = staging.clean_order_lines(empty("order_lines")).schema
 
     @property
     def touched_path(self) -> str:
@@ -93,31 +79,34 @@ class OrderStream:
     def run_log_path(self) -> str:
         return f"{self.root}/run_records"
 
+    def touched(self, batch_id: int) -> DataFrame:
+        """All rows known up to a batch of the orders for which it brought any."""
+        rows = sinks.read_or_empty(self.spark, self.touched_path, ARRIVED).filter(F.col("batch") <= batch_id)
+        if batch_id == 0:
+            return rows
+        return rows.join(rows.filter(F.col("batch") == batch_id).select("order_id").distinct(), "order_id", "left_semi")
+
     def apply(self, touched: DataFrame, batch_id: int) -> None:
         """Bring the job's result up to date with the touched orders; must be repeatable."""
         raise NotImplementedError
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the touched orders, apply them and log the batch."""
+        """Store the rows that arrived, apply their orders and log the batch."""
         started, folder = dt.datetime.now(dt.timezone.utc), f"batch={batch_id}"
-        # The state is read once; everything else starts from the written rows.
         sinks.overwrite(batch, f"{self.touched_path}/{folder}")
-        touched = self.spark.read.schema(TOUCHED).parquet(f"{self.touched_path}/{folder}")
-        self.apply(touched, batch_id)
-        arrived, ended = touched.agg(F.sum("arrived")).first()[0] or 0, dt.datetime.now(dt.timezone.utc)
+        self.apply(self.touched(batch_id), batch_id)
+        arrived, ended = self.spark.read.parquet(f"{self.touched_path}/{folder}").count(), dt.datetime.now(dt.timezone.utc)
         record = (f"{self.job}__{batch_id}", self.job, "success", arrived, started, ended, None, started, ended)
         sinks.overwrite(self.spark.createDataFrame([record], SOURCE_SCHEMAS["pipeline_runs"]), f"{self.run_log_path}/{folder}")
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
         """Read both feeds from the last checkpoint to their end."""
-        feed = lambda name: read_stream(self.spark, self.source_dir, name, max_files_per_trigger)
-        as_json = lambda df: F.to_json(F.struct(*df.columns)).alias("row")
-        orders, lines = staging.clean_orders(feed("shop_orders")), staging.clean_order_lines(feed("order_lines"))
-        rows = (orders.select("order_id", F.lit("").alias("item"), as_json(orders))
-                .unionByName(lines.select("order_id", F.col("order_item_id").alias("item"), as_json(lines))))
-        touched = rows.groupBy("order_id").applyInPandasWithState(
-            _collector(), TOUCHED, "held string", "update", GroupStateTimeout.NoTimeout)
-        (touched.writeStream.outputMode("update").foreachBatch(self.write_batch)
+        def feed(name: str, column: str) -> DataFrame:
+            rows = read_stream(self.spark, self.source_dir, name, max_files_per_trigger)
+            return rows.select(F.lower("order_id").alias("order_id"), F.struct(*rows.columns).alias(column))
+
+        rows = feed("shop_orders", "header").unionByName(feed("order_lines", "line"), allowMissingColumns=True)
+        (rows.writeStream.foreachBatch(self.write_batch)
          .option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
 
 
@@ -137,12 +126,9 @@ class StreamingFact(OrderStream):
         self.compact(self.compact_after)
 
     def apply(self, touched: DataFrame, batch_id: int) -> None:
-        rows = lambda column, schema: (touched.filter(F.col(column).isNotNull())
-                                       .select(F.from_json(column, schema).alias("_row")).select("_row.*"))
-        orders = rows("header", self.order_schema).dropDuplicates(["order_id"])
         customers = self.wh.src.shop_customers.select(F.lower("customer_id").alias("customer_id"))
         products = self.wh.src.products.select(F.lower("product_id").alias("product_id"))
-        fact = fact_ops.fact_sales(rows("line", self.line_schema), orders, customers, products,
+        fact = fact_ops.fact_sales(staged_lines(touched), staged_orders(touched), customers, products,
                                    self.wh.stg_calendar_events, self.wh.start, self.wh.end)
         sinks.overwrite(fact, f"{self.fact_path}/batch={batch_id}")
 
@@ -172,9 +158,12 @@ class StreamingFact(OrderStream):
     def fact(self) -> DataFrame:
         """The rows that the newest batch wrote for each order."""
         before = self._compacted()
-        newest = F.max("batch").over(Window.partitionBy("order_id"))
-        later = (self._rows_since(before).withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest"))
-                 .select(*fact_ops.FACT_COLUMNS))
+        later = self._rows_since(before)
+        span = later.agg(F.min("batch").alias("first"), F.max("batch").alias("last")).first()
+        if span["first"] != span["last"]:  # rows of a single batch have nothing newer
+            newest = F.max("batch").over(Window.partitionBy("order_id"))
+            later = later.withColumn("_newest", newest).filter(F.col("batch") == F.col("_newest"))
+        later = later.select(*fact_ops.FACT_COLUMNS)
         if before < 0:
             return later
         # Only orders that were touched since are looked up in the compacted table, which isn't shuffled for few of them.
@@ -185,7 +174,7 @@ class StreamingFact(OrderStream):
 def orders_stream_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming refresh until both feeds are drained; return the published fact."""
-    job = StreamingFact(spark, source_dir, root or work_dir(spark, source_dir, "orders_stream_by_order"))
+    job = StreamingFact(spark, source_dir, root or work_dir(spark, source_dir, "orders_stream_by_row"))
     job.run(max_files_per_trigger)
     return job.fact()
 

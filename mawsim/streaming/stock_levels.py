@@ -1,9 +1,9 @@
 """Available stock per product, kept current while orders stream in.
 
 Every order line counts once: in the batch that first knows both the line and its
-order.  A batch adds its lines to the levels that the batch before it published,
-so its work doesn't grow with the history.  Only products that were counted anew
-in stock since then are added up again, from the stored lines.
+order.  A batch adds its lines to the levels that the batch before it published.
+Only products that were counted anew in stock since then are added up again, from
+the stored lines.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from mawsim.session import work_dir
 from mawsim.sources import sinks
-from mawsim.streaming.orders_refresh import OrderStream
+from mawsim.streaming.orders_refresh import OrderStream, staged_lines, staged_orders
 
 SOLD = "product_id string, created_at timestamp, quantity int, batch bigint"
 LEVELS = "product_id string, last_updated timestamp, ordered_since bigint, batch bigint"
@@ -41,10 +41,12 @@ class StockLevels(OrderStream):
         return levels.filter(F.col("batch") == (-1 if last is None else last)).drop("batch")
 
     def apply(self, touched: DataFrame, batch_id: int) -> None:
-        order, line = F.from_json("header", self.order_schema), F.from_json("line", self.line_schema)
-        fresh = touched.filter("fresh").select(order.alias("o"), line.alias("l"))
-        sold = fresh.filter(F.coalesce(F.lower("o.order_status") != "cancelled", F.lit(True)))
-        sinks.overwrite(sold.select("l.product_id", "o.created_at", "l.quantity"), f"{self.root}/sold/batch={batch_id}")
+        ordered = lambda rows: staged_lines(rows).join(staged_orders(rows).select("order_id", "order_status", "created_at"), "order_id")
+        fresh = ordered(touched)
+        if batch_id > 0:
+            fresh = fresh.join(ordered(touched.filter(F.col("batch") < batch_id)).select("order_item_id"), "order_item_id", "left_anti")
+        sold = fresh.filter(F.coalesce(F.lower("order_status") != "cancelled", F.lit(True)))
+        sinks.overwrite(sold.select("product_id", "created_at", "quantity"), f"{self.root}/sold/batch={batch_id}")
         lines = self._stored("sold", SOLD).filter(F.col("batch") <= batch_id)
 
         stock, known = self.stock().select("product_id", "last_updated"), self._newest(batch_id)
@@ -72,6 +74,6 @@ class StockLevels(OrderStream):
 
 def live_stock_levels(spark: SparkSession, source_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the order feeds to their end and return the stock levels published last."""
-    job = StockLevels(spark, source_dir, root or work_dir(spark, source_dir, "stock_stream"))
+    job = StockLevels(spark, source_dir, root or work_dir(spark, source_dir, "stock_stream_by_row"))
     job.run(max_files_per_trigger)
     return job.levels()

@@ -106,6 +106,11 @@ def test_compacted_batches_give_the_same_fact(spark, split_sources, tmp_path):
     assert job.compact() and _rows(job.fact()) == after
 
 
+def test_the_fact_stream_holds_no_state_in_memory(spark, sf_small, tmp_path):
+    jobs.orders_stream_refresh(spark, sf_small, root=str(tmp_path / "state"))
+    assert (tmp_path / "state/checkpoint/commits").exists() and not (tmp_path / "state/checkpoint/state").exists()
+
+
 def test_stock_levels_follow_the_stream_and_new_counts(spark, split_sources, tmp_path):
     from mawsim.streaming.jobs_sql import LIVE_STOCK_LEVELS_SQL
     from tests.oracle import assert_frames_match
