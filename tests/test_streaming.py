@@ -111,6 +111,11 @@ def test_the_fact_stream_holds_no_state_in_memory(spark, sf_small, tmp_path):
     assert (tmp_path / "state/checkpoint/commits").exists() and not (tmp_path / "state/checkpoint/state").exists()
 
 
+def test_the_stock_stream_holds_no_state_in_memory(spark, sf_small, tmp_path):
+    jobs.live_stock_levels(spark, sf_small, root=str(tmp_path / "state"))
+    assert (tmp_path / "state/checkpoint/commits").exists() and not (tmp_path / "state/checkpoint/state").exists()
+
+
 def test_stock_levels_follow_the_stream_and_new_counts(spark, split_sources, tmp_path):
     from mawsim.streaming.jobs_sql import LIVE_STOCK_LEVELS_SQL
     from tests.oracle import assert_frames_match
