@@ -156,7 +156,8 @@ def train_version(spark: SparkSession, source_dir: str, params: dict | None = No
     panel = DemandPanel(spark, source_dir)
     out_schema = "model_version string, current_mape double, new_mape double, promoted boolean, reason string"
     if check_gate:
-        gate = mon.training_gate(merge_run_records(panel.wh.src.pipeline_runs), panel.wh.fact_sales).first()
+        # The stored series has rows exactly if the fact has, which is thus built only once.
+        gate = mon.training_gate(merge_run_records(panel.wh.src.pipeline_runs), panel.daily).first()
         if not gate["allowed"]:
             return spark.createDataFrame([], out_schema)
     registry = Registry(spark, source_dir)

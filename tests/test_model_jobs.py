@@ -31,6 +31,13 @@ def test_model_jobs_train_score_and_forecast(spark, sf_small):
         modeling.demand_forecast(spark, sf_small, params=FEW, category="no such category")
 
 
+def test_the_training_gate_reads_the_stored_series(spark, sf_small, monkeypatch):
+    seen, gate = [], mon.training_gate
+    monkeypatch.setattr(mon, "training_gate", lambda runs, sold: seen.append(sold.inputFiles()) or gate(runs, sold))
+    assert modeling.model_retrain(spark, sf_small, FEW).count() == 1
+    assert seen == [[]]  # no source table is read again
+
+
 def test_promotion_follows_the_registry_and_retires_old_versions(spark, sf_small, tmp_path):
     folder = _copy(sf_small, tmp_path)  # a folder of its own has no models yet
     first = modeling.model_retrain(spark, folder, FEW).first()
