@@ -151,9 +151,10 @@ def _new_version() -> str:
     return f"v{_now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}"
 
 
-def train_version(spark: SparkSession, source_dir: str, params: dict | None = None, check_gate: bool = True) -> DataFrame:
+def train_version(spark: SparkSession, source_dir: str, params: dict | None = None, check_gate: bool = True,
+                  panel: DemandPanel | None = None) -> DataFrame:
     """Gate, train, evaluate on the holdout, store the version, decide promotion and retire old versions."""
-    panel = DemandPanel(spark, source_dir)
+    panel = panel or DemandPanel(spark, source_dir)
     out_schema = "model_version string, current_mape double, new_mape double, promoted boolean, reason string"
     if check_gate:
         # The stored series has rows exactly if the fact has, which is thus built only once.
@@ -184,12 +185,12 @@ def model_retrain(spark: SparkSession, source_dir: str, params: dict | None = No
     return train_version(spark, source_dir, params)
 
 
-def current_model(spark: SparkSession, source_dir: str, params: dict | None = None):
+def current_model(spark: SparkSession, source_dir: str, params: dict | None = None, panel: DemandPanel | None = None):
     """Load the current model of this source folder, training a first version if there is none."""
     registry = Registry(spark, source_dir)
     version = registry.current_version()
     if version is None:
-        train_version(spark, source_dir, params, check_gate=False)
+        train_version(spark, source_dir, params, check_gate=False, panel=panel)
         version = registry.current_version()
     model, codes, metrics = registry.load(version)
     return version, model, codes, metrics
@@ -207,7 +208,7 @@ def demand_forecast(spark: SparkSession, source_dir: str, horizon: int = 30, tod
         daily, dense = (df.filter(F.col(panel.keys[0]) == category) for df in (daily, dense))
         if daily.limit(1).count() == 0:
             raise ValueError(f"category {category!r} has no sales history")
-    version, _, codes, metrics = current_model(spark, source_dir, params)
+    version, _, codes, metrics = current_model(spark, source_dir, params, panel)
     return _banded_forecast(panel, Registry(spark, source_dir).trees(version), codes, metrics, dense, horizon, today, daily)
 
 
@@ -281,9 +282,9 @@ def forecast_backtest(spark: SparkSession, source_dir: str, params: dict | None
 
 def one_step_backtest(spark: SparkSession, source_dir: str, params: dict | None = None) -> DataFrame:
     """Accuracy on the newest 30 days of the current model's twin that was fitted without its holdout."""
-    version, _, _, _ = current_model(spark, source_dir, params)
-    model = PipelineModel.load(f"{Registry(spark, source_dir).version_dir(version)}/holdout_model")
     panel = DemandPanel(spark, source_dir)
+    version, _, _, _ = current_model(spark, source_dir, params, panel)
+    model = PipelineModel.load(f"{Registry(spark, source_dir).version_dir(version)}/holdout_model")
     _, valid, _ = fc.time_split(panel.stored_frame, HOLDOUT_DAYS)
     return _validation_metrics(model, valid, panel.keys)
 

@@ -38,6 +38,13 @@ def test_the_training_gate_reads_the_stored_series(spark, sf_small, monkeypatch)
     assert seen == [[]]  # no source table is read again
 
 
+def test_a_first_backtest_builds_the_series_once(spark, sf_small, tmp_path, monkeypatch):
+    built, daily = [], features.reports.daily_demand
+    monkeypatch.setattr(features.reports, "daily_demand", lambda *args: built.append(1) or daily(*args))
+    assert modeling.one_step_backtest(spark, _copy(sf_small, tmp_path), FEW).count() > 1
+    assert len(built) == 1
+
+
 def test_promotion_follows_the_registry_and_retires_old_versions(spark, sf_small, tmp_path):
     folder = _copy(sf_small, tmp_path)  # a folder of its own has no models yet
     first = modeling.model_retrain(spark, folder, FEW).first()
