@@ -93,6 +93,13 @@ def test_sku_forecast_ignores_later_sales(spark, sf_small, tmp_path):
     assert [tuple(r) for r in sorted(again, key=key)] == [tuple(r) for r in sorted(out, key=key)]
 
 
+def test_sku_model_learns_from_merged_rows(spark, sf_small, tmp_path, monkeypatch):
+    seen, merge = [], modeling.fc.merge_equal_rows
+    monkeypatch.setattr(modeling.fc, "merge_equal_rows", lambda frame, *args: seen.append((frame.count(), merge(frame, *args).count())) or merge(frame, *args))
+    modeling.sku_demand_forecast(spark, _copy(sf_small, tmp_path), 1, params=FEW)
+    assert len(seen) == 2 and all(merged < rows for rows, merged in seen)
+
+
 def test_backtest_compares_three_starting_days_with_sales(spark, sf_small):
     assert modeling.backtest_origins(dt.date(2025, 12, 31)) == [dt.date(2025, 12, 1), dt.date(2025, 11, 1), dt.date(2025, 10, 1)]
     assert modeling.backtest_origins(dt.date(2025, 12, 29))[0] == dt.date(2025, 11, 1)

@@ -52,6 +52,21 @@ def test_model_beats_lag7_on_holdout(panel, model):
     assert ours["rmse"] < naive["rmse"]
 
 
+def test_merged_equal_rows_train_the_same_model(spark):
+    """Made-up counts: 15 different feature rows, 20 times each, just enough for a leaf."""
+    rnd = random.Random(7)
+    rows = [(float(i % 5), float(i % 3), float(rnd.randint(0, 4) + i % 5)) for i in range(300)]
+    frame = spark.createDataFrame(rows, "a double, b double, units double")
+    merged = forecast.merge_equal_rows(frame, ["a", "b"])
+    assert {r["weight"] for r in merged.collect()} == {20.0} and merged.count() == 15
+    found = []
+    for merge in (False, True):
+        model = forecast.train_forecaster(frame, {"maxIter": 8, "stepSize": 0.5}, ["a", "b"], merge=merge)
+        scored = forecast.score(model, frame.select("a", "b").distinct()).orderBy("a", "b").collect()
+        found.append([r["prediction"] for r in scored])
+    assert found[1] == pytest.approx(found[0], abs=1e-9) and len(set(found[0])) == 15
+
+
 @pytest.fixture(scope="module")
 def trees(spark, model, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("model") / "stored")
